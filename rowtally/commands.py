@@ -20,7 +20,10 @@ from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, ntz
 from rowtally.operators import audit as audit_ops
 from rowtally.operators import control as control_ops
 from rowtally.operators import counts as count_ops
+from rowtally.operators import diagnostics as diag_ops
+from rowtally.operators import filters as filter_ops
 from rowtally.operators import manifest as manifest_ops
+from rowtally.operators import requests as request_ops
 from rowtally.plans.reconcile import Reconciler, ReconInputs
 from rowtally.session import new_work_dir, persist_table
 from rowtally.sources import config as config_src
@@ -42,8 +45,9 @@ def _cfg(spark, folder):
 
 def _manifest(spark, folder):
     t = load_tables(spark, folder)
-    cfg = manifest_ops.parse_config(t.config_lines)
-    m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), new_work_dir(spark, "manifest"))
+    work = new_work_dir(spark, "manifest")
+    cfg = manifest_ops.materialize_config(manifest_ops.parse_config(t.config_lines), f"{work}/config")
+    m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), f"{work}/manifest")
     return t, cfg, m
 
 
@@ -141,3 +145,301 @@ def audit_record(spark: SparkSession, folder: str) -> DataFrame:
 # -- jobs --------------------------------------------------------------------
 def reconcile_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return reconciler(spark, folder).reconcile_cutoff(DEFAULT_TASK, DEFAULT_STEP_MINUTES, DEFAULT_JOB_START)
+
+
+def reconcile_range(spark: SparkSession, folder: str) -> DataFrame:
+    lower, upper = DEFAULT_RANGE
+    return reconciler(spark, folder).reconcile_range(DEFAULT_TASK, lower, upper, DEFAULT_JOB_START).select(
+        "task_name", "table_name", "cutoff", "source_count", "target_count", "diff_count", "recon_status",
+        "run_status")
+
+
+def reconcile_mixed_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).reconcile_mixed_targets(DEFAULT_STEP_MINUTES, DEFAULT_JOB_START)
+
+
+def reconcile_all_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).reconcile_all_tasks(DEFAULT_STEP_MINUTES, DEFAULT_JOB_START).select(
+        "task_name", "table_name", "cutoff", "source_count", "target_count", "diff_count", "recon_status",
+        "run_status")
+
+
+def reconcile_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).reconcile_requests(read_table(spark, folder, "run_requests"))
+
+
+def reconcile_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).reconcile_series(DEFAULT_TASK, 12, DEFAULT_STEP_MINUTES)
+
+
+def cutoff_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).cutoff_catchup(DEFAULT_TASK, DEFAULT_STEP_MINUTES, DEFAULT_NOW)
+
+
+def first_divergent_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).first_divergent_cutoff(DEFAULT_STEP_MINUTES)
+
+
+def audit_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the default run's audit rows (twice, to show a retry adds nothing) and return the table."""
+    rec = reconciler(spark, folder)
+    t = load_tables(spark, folder)
+    scopes = count_ops.cutoff_scopes(rec.manifest(), rec.store.control())
+    verdicts = count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes))
+    rows = rec.store.snapshot_counts(audit_ops.audit_record(verdicts, rec.cfg.profiles, ntz(DEFAULT_JOB_START)),
+                                     "audit-append")
+    rec.store.append_audit(rows)
+    rec.store.append_audit(rows)
+    return rec.store.audit().select("recon_id", "source_table", "job_start", "source_count", "target_count",
+                                    "diff_count", "run_status", "recon_status")
+
+
+def control_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each configured task's next cut-off for the default run time (twice: the second adds nothing)."""
+    rec = reconciler(spark, folder)
+    for _ in range(2):
+        control = rec.store.control()
+        rec.store.append_control(control_ops.next_control_rows(control, rec.cfg.profiles, DEFAULT_STEP_MINUTES,
+                                                               DEFAULT_JOB_START))
+    return rec.store.control().select("task_name", "version", "last_upd_value", "recon_datetime",
+                                      "source_db_type", "audit_col_type").distinct()
+
+
+def count_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the source counts under the default run id (twice: the second replaces) and read them back."""
+    from rowtally.functions.timestamps import as_datetime
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    run_id = as_datetime(DEFAULT_JOB_START).strftime("%Y%m%d%H%M%S")
+    store = ReconStore(spark, new_work_dir(spark, "snapshot"))
+    counts = count_ops.source_counts_union(t.source_rows, scopes).select("task_name", "table_name", "source_count")
+    store.snapshot_counts(counts, run_id)
+    return store.snapshot_counts(counts, run_id).select(F.col("snapshot_id").alias("run_id"), "task_name",
+                                                        "table_name", "source_count")
+
+
+def reconcile_restart(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciler(spark, folder).reconcile_restart(DEFAULT_TASK, DEFAULT_STEP_MINUTES, DEFAULT_JOB_START)
+
+
+# -- filters -----------------------------------------------------------------
+def cutoff_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.cutoff_filter(read_table(spark, folder, "source_rows"), DEFAULT_CUTOFF)
+
+
+def cutoff_filter_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.cutoff_filter_seconds(read_table(spark, folder, "source_rows"), DEFAULT_CUTOFF)
+
+
+def cutoff_filter_date(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.cutoff_filter_date(read_table(spark, folder, "source_rows"), DEFAULT_CUTOFF)
+
+
+def cutoff_filter_key(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.cutoff_filter_key(read_table(spark, folder, "source_rows"), DEFAULT_CUTOFF)
+
+
+def range_filter(spark: SparkSession, folder: str) -> DataFrame:
+    lower, upper = DEFAULT_RANGE
+    return filter_ops.range_filter(read_table(spark, folder, "source_rows"), lower, upper)
+
+
+def dsn_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.dsn_filter(read_table(spark, folder, "replica_rows"), DEFAULT_DSN)
+
+
+def soft_delete_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_ops.soft_delete_filter(read_table(spark, folder, "replica_rows"))
+
+
+def target_scope_filter(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return count_ops.target_scope_filter(t.replica_rows, scopes)
+
+
+def filtered_count(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return count_ops.filtered_count(t.catalog, t.source_rows, DEFAULT_CUTOFF)
+
+
+def unfiltered_count(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return count_ops.unfiltered_count(t.catalog, t.source_rows, t.replica_rows)
+
+
+def lake_table_count(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return count_ops.lake_table_count(t.replica_rows, scopes)
+
+
+def count_label(spark: SparkSession, folder: str) -> DataFrame:
+    from rowtally.functions.ids import count_label as label, label_count, label_table
+    counts = source_counts_union(spark, folder)
+    lab = label(F.col("table_name"), F.col("source_count"))
+    return counts.select("task_name", "table_name", lab.alias("label")).select(
+        "task_name", "table_name", "label", label_table(F.col("label")).alias("decoded_table"),
+        label_count(F.col("label")).alias("decoded_count"))
+
+
+def grain_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return count_ops.grain_comparison(t.source_rows, scopes)
+
+
+def null_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return count_ops.null_audit_rows(t.source_rows, t.replica_rows, m)
+
+
+# -- diagnostics -------------------------------------------------------------
+def missing_in_replica(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return diag_ops.missing_in_replica(t.source_rows, t.replica_rows, scopes)
+
+
+def extra_in_replica(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return diag_ops.extra_in_replica(t.source_rows, t.replica_rows, scopes)
+
+
+def replica_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return diag_ops.replica_duplicate_keys(read_table(spark, folder, "replica_rows"))
+
+
+def soft_delete_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return diag_ops.soft_delete_breakdown(read_table(spark, folder, "replica_rows"))
+
+
+def dsn_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return diag_ops.dsn_breakdown(read_table(spark, folder, "replica_rows"))
+
+
+def daily_count_diff(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return diag_ops.daily_count_diff(t.source_rows, t.replica_rows, scopes)
+
+
+def replica_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return diag_ops.replica_lag_profile(read_table(spark, folder, "replica_rows"))
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return diag_ops.approx_distinct_keys(t.source_rows, t.replica_rows)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return diag_ops.late_arrivals(t.replica_rows, t.control, m)
+
+
+def row_value_diff(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return diag_ops.row_value_diff(t.source_rows, t.replica_rows, m)
+
+
+# -- requests and control history ----------------------------------------------
+def run_request_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return request_ops.run_request_parse(read_table(spark, folder, "run_requests"),
+                                         read_table(spark, folder, "recon_config_lines"))
+
+
+def run_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    requests = read_table(spark, folder, "run_requests")
+    lines = read_table(spark, folder, "recon_config_lines")
+    parsed = request_ops.run_request_parse(requests, lines)
+    return request_ops.run_identifiers(parsed, requests, config_src.manifest_scan(lines))
+
+
+def task_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return control_ops.task_inventory(t.config_lines, t.control, t.requests, config_src.manifest_scan(t.config_lines))
+
+
+def control_history_check(spark: SparkSession, folder: str) -> DataFrame:
+    return control_ops.control_history_check(read_table(spark, folder, "recon_control"))
+
+
+def stale_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = _cfg(spark, folder)
+    return control_ops.stale_tasks(read_table(spark, folder, "recon_control"), cfg.profiles, DEFAULT_NOW, 6)
+
+
+# -- audit history -----------------------------------------------------------
+def audit_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.audit_dedup(read_table(spark, folder, "recon_audit"))
+
+
+def audit_verdict_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.audit_verdict_recheck(read_table(spark, folder, "recon_audit"))
+
+
+def latest_verdict_per_table(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.latest_verdict_per_table(read_table(spark, folder, "recon_audit"))
+
+
+def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.failure_streaks(read_table(spark, folder, "recon_audit"), 2)
+
+
+def audit_count_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.audit_count_trend(read_table(spark, folder, "recon_audit"))
+
+
+def task_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.task_health_daily(read_table(spark, folder, "recon_audit"))
+
+
+def audit_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    cfg = _cfg(spark, folder)
+    control = read_table(spark, folder, "recon_control")
+    return audit_ops.audit_gap_check(read_table(spark, folder, "recon_audit"),
+                                     control_ops.schema_steps(control, cfg.profiles))
+
+
+def audit_id_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.audit_id_check(read_table(spark, folder, "recon_audit"))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_ops.run_summary(read_table(spark, folder, "recon_audit"))
+
+
+def error_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return audit_ops.error_tables(t.audit, m)
+
+
+def audit_vs_current(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return count_ops.audit_vs_current(t.source_rows, t.replica_rows, m, t.audit)
+
+
+# -- streams -----------------------------------------------------------------
+def _stream_schema(spark, folder, name):
+    return read_table(spark, folder, name).schema
+
+
+def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both row tables from the folder into grid counts and return the published verdicts."""
+    from rowtally.plans.series import grid_scopes
+    from rowtally.streaming.counts import file_stream, start_reconcile_stream
+    rec = reconciler(spark, folder)
+    scopes = grid_scopes(rec.manifest().where(F.col("task_name") == DEFAULT_TASK), rec.store.control(),
+                         DEFAULT_STEP_MINUTES)
+    src = file_stream(spark, folder, _stream_schema(spark, folder, "source_rows"), "source_rows.parquet")
+    rep = file_stream(spark, folder, _stream_schema(spark, folder, "replica_rows"), "replica_rows.parquet")
+    out = f"{rec.work_dir}/stream-verdicts"
+    q = start_reconcile_stream(src, rep, scopes, 12, f"{rec.work_dir}/stream-checkpoint", out)
+    q.awaitTermination()
+    return spark.read.parquet(out).select("task_name", "table_name", "cutoff", "source_count", "target_count",
+                                          "diff_count", "recon_status")
+
+
+def replica_freshness_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream replica_rows from the folder and return each relation's freshness after the last batch."""
+    from rowtally.streaming.counts import file_stream, start_freshness_stream
+    work = new_work_dir(spark, "freshness")
+    rep = file_stream(spark, folder, _stream_schema(spark, folder, "replica_rows"), "replica_rows.parquet")
+    q = start_freshness_stream(rep, f"{work}/checkpoint", f"{work}/out")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/out")

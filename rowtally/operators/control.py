@@ -139,3 +139,17 @@ def task_inventory(config_lines: DataFrame, control: DataFrame, requests: DataFr
                       has_control.alias("has_control"), n_req.cast("bigint").alias("requests"),
                       F.coalesce(F.col("listed_tables"), F.lit(0)).cast("bigint").alias("listed_tables"),
                       status.alias("status"))
+
+
+def schema_steps(control: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The cut-off step of each source schema's task: its current frequency, one day for AS400 DB2.
+
+    Columns: source_schema, step_minutes; schemas without a configured task are absent.
+    """
+    cur = control_read(control).select("task_name", "frequency_minutes", "source_db_type")
+    p = profiles.select("task_name", "source_schema", "source_engine").where(F.col("source_schema").isNotNull())
+    j = p.join(cur, "task_name", "left")
+    engine = F.coalesce(F.upper(F.col("source_db_type")), F.col("source_engine"))
+    freq = F.coalesce(F.col("frequency_minutes"), F.lit(DEFAULT_STEP_MINUTES))
+    return (j.select("source_schema", step_minutes(engine, freq).alias("step_minutes"))
+            .groupBy("source_schema").agg(F.min("step_minutes").alias("step_minutes")))

@@ -116,20 +116,31 @@ def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune:
     return join_small(rows, sc, cond)
 
 
-def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune: bool = True) -> DataFrame:
+def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune: bool = True,
+                with_values: bool = False) -> DataFrame:
     """The rows of each scope's relation that its count includes, tagged with the scope keys.
 
     ``scopes`` carries, per key, the manifest columns plus ``lower`` and
     ``upper``.  Replica rows of database replicas must also come from the
     configured system (dsn) and not be flagged deleted.  A row of a relation
-    that several scopes name is kept once per scope.
+    that several scopes name is kept once per scope.  ``with_values`` adds
+    the resolved audit value as ``audit_time`` / ``audit_key``.
     """
-    joined = scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune)
-    time_v, key_v = resolve_columns(rows, F.col("_audit"))
+    joined = with_audit_values(scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune), rows)
+    time_v, key_v = F.col("_tv"), F.col("_kv")
     pred = scope_predicate(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_lo"), F.col("_hi"))
     if side is REPLICA:
         pred = pred & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"))
-    return _restore_keys(joined.where(pred), rows, keys)
+    kept = joined.where(pred)
+    if with_values:
+        kept = kept.withColumns({"audit_time": time_v, "audit_key": key_v})
+    return _restore_keys(kept.drop("_tv", "_kv"), rows, keys)
+
+
+def with_audit_values(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``_tv`` / ``_kv``: each row's audit value, resolved once by the scope's column name."""
+    time_v, key_v = resolve_columns(rows, F.col("_audit"))
+    return joined.withColumns({"_tv": time_v, "_kv": key_v})
 
 
 def replica_filters(rows: DataFrame, kind: Column, dsn_value: Column, delete_col: Column) -> Column:
@@ -264,3 +275,21 @@ __all__ = ["SOURCE", "REPLICA", "KEYS", "cutoff_scopes", "range_scopes", "scope_
            "side_counts", "source_counts_union", "target_counts_union", "count_pairing", "with_verdict",
            "filtered_count", "unfiltered_count", "lake_table_count", "target_scope_filter", "null_audit_rows",
            "grain_comparison", "scope_bucket"]
+
+
+def audit_vs_current(source_rows: DataFrame, replica_rows: DataFrame, manifest: DataFrame,
+                     audit: DataFrame) -> DataFrame:
+    """Recount each table at its latest audited cut-off and show how far both sides moved since."""
+    from rowtally.operators.audit import latest_verdict_per_table
+    latest = latest_verdict_per_table(audit).select(
+        F.col("source_schema").alias("source_system"), F.col("source_table").alias("table_name"),
+        F.col("last_upd_value").alias("cutoff"), F.col("source_count").alias("audited_source"),
+        F.col("target_count").alias("audited_target"))
+    scopes = (manifest.join(latest, ["source_system", "table_name"])
+              .withColumns({"lower": F.lit(None).cast("timestamp_ntz"), "upper": F.col("cutoff")}))
+    pairs = count_pairing(source_rows, replica_rows, scopes)
+    return pairs.select(
+        "task_name", "table_name", "cutoff",
+        F.col("source_count").alias("now_source"), F.col("target_count").alias("now_target"),
+        (F.col("source_count") - F.col("audited_source")).alias("source_moved"),
+        (F.col("target_count") - F.col("audited_target")).alias("target_moved"))

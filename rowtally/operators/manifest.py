@@ -40,10 +40,23 @@ class ConfigViews:
 
 
 def parse_config(config_lines: DataFrame) -> ConfigViews:
+    """Lazy parsed views of the raw config lines."""
     lookups = lookup_scan(config_lines)
     return ConfigViews(manifest_scan(config_lines), lookups, profile_scan(config_lines, lookups))
 
 
+def materialize_config(cfg: ConfigViews, folder: str) -> ConfigViews:
+    """Write the parsed views once as small tables under ``folder`` and read them back.
+
+    Every manifest step reads the lookups; reading them from a table keeps
+    later plans small instead of re-parsing the raw lines in each branch.
+    """
+    from rowtally.session import persist_table
+    return ConfigViews(persist_table(cfg.tables, f"{folder}/tables"),
+                       persist_table(cfg.lookups, f"{folder}/lookups"),
+                       persist_table(cfg.profiles, f"{folder}/profiles"))
+
+
 def audit_column_lookup(cfg: ConfigViews) -> DataFrame:
     """Each listed table's audit column; NULL (count whole) when absent or empty."""
     audit = lookup_values(cfg.lookups, AUDIT_COLS_FILE, "value")

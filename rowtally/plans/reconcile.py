@@ -25,7 +25,7 @@ from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, add_minutes, as_
 from rowtally.operators.audit import audit_record
 from rowtally.operators.control import control_read
 from rowtally.operators.counts import count_pairing, with_verdict
-from rowtally.operators.manifest import ConfigViews, manifest_build, parse_config
+from rowtally.operators.manifest import ConfigViews, manifest_build, materialize_config, parse_config
 from rowtally.sources.config import TABLE_LIST_FILE
 from rowtally.sources.store import ReconStore
 from rowtally.session import persist_table
@@ -58,7 +58,7 @@ class Reconciler:
         self.inputs = inputs
         self.store = store
         self.work_dir = work_dir.rstrip("/")
-        self.cfg: ConfigViews = parse_config(inputs.config_lines)
+        self.cfg: ConfigViews = materialize_config(parse_config(inputs.config_lines), f"{self.work_dir}/config")
         self._manifest: DataFrame | None = None
 
     # -- manifest ---------------------------------------------------------
@@ -237,3 +237,93 @@ class Reconciler:
         return (manifest_ids.join(before.withColumn("_found", F.lit(True)), "recon_id", "left")
                 .select("task_name", "table_name", "recon_id",
                         F.col("_found").isNull().alias("written_now")))
+
+    # -- grids of cut-offs ------------------------------------------------
+    def reconcile_series(self, task: str, n: int = 12, minutes: int = DEFAULT_STEP_MINUTES) -> DataFrame:
+        """Verdicts of n successive cut-off runs of ``task`` on today's data; writes nothing."""
+        from rowtally.plans.series import reconcile_series
+        self._check_task(task)
+        return reconcile_series(self.inputs.source_rows, self.inputs.replica_rows, self.manifest(),
+                                self.store.control(), task, n, minutes)
+
+    def first_divergent_cutoff(self, minutes: int = DEFAULT_STEP_MINUTES) -> DataFrame:
+        """Per failing table, where on the step grid its counts started to differ."""
+        from rowtally.plans.series import first_divergent_cutoff
+        return first_divergent_cutoff(self.inputs.source_rows, self.inputs.replica_rows, self.manifest(),
+                                      self.store.control(), minutes)
+
+    def cutoff_catchup(self, task: str, minutes: int = DEFAULT_STEP_MINUTES, until=None) -> DataFrame:
+        """Run successive cut-off reconciliations of ``task`` while the cut-off is at or before ``until``.
+
+        The runs are computed together from one scan per side (the grid of
+        cut-offs), then each run's audit rows and control row are appended as
+        the individual runs would have written them: run k starts at its
+        cut-off plus the step and stores the cut-off one step on.
+        """
+        from rowtally.plans.series import grid_scopes, series_counts
+        self._check_task(task)
+        control = self.store.control()
+        scopes = grid_scopes(self.manifest().where(F.col("task_name") == task), control, minutes)
+        head = (control_read(control).where(F.col("task_name") == task)
+                .join(self.cfg.profiles.select("task_name", "source_engine", "audit_col_type"), "task_name", "left")
+                .select("version", "cutoff", F.coalesce("source_engine", F.upper("source_db_type")).alias("engine"),
+                        "audit_col_type", step_minutes(F.coalesce("source_engine", F.upper("source_db_type")),
+                                                       minutes).alias("step"))
+                .first())
+        limit = as_datetime(until)
+        runs = 0
+        if head.cutoff <= limit:
+            span = (limit - head.cutoff).total_seconds() / 60.0
+            runs = int(span // head.step) + 1
+        if runs == 0:
+            return (self.spark.createDataFrame([], "task_name string, table_name string, cutoff timestamp_ntz, "
+                                               "source_count bigint, target_count bigint, diff_count bigint, "
+                                               "recon_status string"))
+        counts = series_counts(self.inputs.source_rows, self.inputs.replica_rows, scopes, runs)
+        detail = scopes.select("task_name", "table_name", "replica_kind", "target_system", "target_table",
+                               "audit_col")
+        rows = (counts.join(detail, ["task_name", "table_name"])
+                .withColumn("job_start", add_minutes(F.col("cutoff"), F.col("step")))
+                .withColumn("run_status", F.when(F.col("source_count").isNull() | F.col("target_count").isNull(),
+                                                 F.lit("ERROR")).otherwise(F.lit("SUCCESS"))))
+        snap = self.store.snapshot_counts(rows, f"catchup-{task}-{head.version}-{runs}")
+        self.store.append_audit(audit_record(snap, self.cfg.profiles, F.col("job_start")))
+        ctl = (snap.select("k", "cutoff", "job_start").distinct()
+               .select(F.lit(task).alias("task_name"),
+                       (F.lit(head.version) + F.col("k") + 1).cast("bigint").alias("version"),
+                       add_minutes(F.col("cutoff"), F.lit(head.step)).alias("last_upd_value"),
+                       F.col("job_start").alias("recon_datetime"),
+                       F.lit(head.engine).alias("source_db_type"),
+                       F.lit(head.audit_col_type).alias("audit_col_type"),
+                       F.lit(int(minutes)).alias("recon_frequency_in_mins")))
+        self.store.append_control(ctl)
+        return snap.select("task_name", "table_name", "cutoff", "source_count", "target_count", "diff_count",
+                           "recon_status")
+
+    # -- requests ---------------------------------------------------------
+    def request_runs(self, requests: DataFrame) -> DataFrame:
+        """Valid requests with their run: resubmissions (same task, args, start) share one run id."""
+        from rowtally.operators.requests import run_request_parse
+        parsed = run_request_parse(requests, self.inputs.config_lines)
+        valid = parsed.where(F.col("valid")).join(requests.select("request_id", "args", "job_start"), "request_id")
+        run_id = F.concat_ws("#", job_id(F.col("task_name"), F.col("job_start")), F.col("args"))
+        return valid.withColumn("run_id", run_id)
+
+    def rejected_requests(self, requests: DataFrame) -> DataFrame:
+        """Requests that fail validation, with the reason; they run nothing."""
+        from rowtally.operators.requests import run_request_parse
+        return run_request_parse(requests, self.inputs.config_lines).where(~F.col("valid")).select(
+            "request_id", "task_name", "reason")
+
+    def reconcile_requests(self, requests: DataFrame) -> DataFrame:
+        """Execute every valid request as its own run, all evaluated against the control table as it stands.
+
+        A resubmission repeats its run's rows and writes nothing more.
+        Returns one row per valid request and table of its task.
+        """
+        req = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
+        runs = req.select(*RUN_COLUMNS).distinct()
+        snap = self.execute(runs, label="requests")
+        return (req.select("request_id", "run_id").join(snap, "run_id")
+                .select("request_id", "task_name", "table_name", "mode", "cutoff", "source_count",
+                        "target_count", "diff_count", "recon_status"))

@@ -101,4 +101,4 @@ class ReconStore:
         """Persist a run's counts under its id, replacing any earlier write, and read them back."""
         path = f"{self.snapshot_path}/{run_id}"
         counts.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).withColumn("run_id", F.lit(run_id))
+        return self.spark.read.parquet(path).withColumn("snapshot_id", F.lit(run_id))
