@@ -90,7 +90,7 @@ m0 AS (
     LEFT JOIN acols a ON a.task_name = l.task_name AND a.table_name = l.table_name
 ),
 rel AS (
-    SELECT side, system_name, table_name, list_transform(any_value(column_names), c -> lower(c)) AS cols
+    SELECT side, system_name, table_name, list_transform(any_value(column_names), lambda c: lower(c)) AS cols
     FROM relation_catalog GROUP BY side, system_name, table_name
 ),
 m AS (

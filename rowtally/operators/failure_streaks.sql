@@ -10,6 +10,7 @@ o AS (
            sum(CASE WHEN true_status = 'FAILED' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fails
     FROM tv WINDOW w AS (PARTITION BY source_schema, source_table ORDER BY last_upd_value, recon_start, recon_id)
 )
-SELECT source_schema, source_table, arg_min(last_upd_value, pos) AS first_cutoff, arg_max(last_upd_value, pos) AS last_cutoff,
+SELECT source_schema, source_table, (list(last_upd_value ORDER BY pos))[1] AS first_cutoff,
+       (list(last_upd_value ORDER BY pos DESC))[1] AS last_cutoff,
        count(*) AS runs, max(abs(true_diff)) AS max_abs_diff
 FROM o WHERE true_status = 'FAILED' GROUP BY source_schema, source_table, pos - fails HAVING count(*) >= 2
