@@ -91,6 +91,16 @@ def audit_verdict_recheck(audit: DataFrame) -> DataFrame:
 _TABLE = ("source_schema", "source_table")
 
 
+def _run_order() -> Window:
+    """A table's runs in cut-off order, then start, then id; unknown values sort last.
+
+    Rows a retried run wrote with the same id but different counts are
+    ordered by their counts, so every evaluation orders them the same way.
+    """
+    return Window.partitionBy(*_TABLE).orderBy(*[F.col(c).asc_nulls_last() for c in (
+        "last_upd_value", "recon_start", "recon_id", "source_count", "target_count")])
+
+
 def latest_verdict_per_table(audit: DataFrame) -> DataFrame:
     """Each audited table's most recent result (by cut-off, then start, then id), status recomputed."""
     r = with_true_verdict(distinct_audit(audit))
@@ -103,7 +113,7 @@ def latest_verdict_per_table(audit: DataFrame) -> DataFrame:
 def failure_streaks(audit: DataFrame, k: int = 2) -> DataFrame:
     """Maximal runs of consecutive recomputed failures of one table, at least ``k`` long."""
     r = with_true_verdict(distinct_audit(audit))
-    order = Window.partitionBy(*_TABLE).orderBy("last_upd_value", "recon_start", "recon_id")
+    order = _run_order()
     failed = F.col("true_status") == "FAILED"
     # Rows of one streak share (position - failures so far); passes break the sequence.
     r = (r.withColumn("_pos", F.row_number().over(order))
@@ -122,7 +132,7 @@ def failure_streaks(audit: DataFrame, k: int = 2) -> DataFrame:
 def audit_count_trend(audit: DataFrame) -> DataFrame:
     """How each table's audited source count moved between consecutive runs; drops are flagged."""
     r = distinct_audit(audit).where(F.col("source_count").isNotNull())
-    order = Window.partitionBy(*_TABLE).orderBy("last_upd_value", "recon_start", "recon_id")
+    order = _run_order()
     r = r.withColumn("prev_count", F.lag("source_count").over(order))
     change = F.col("source_count") - F.col("prev_count")
     return r.select(*_TABLE, "last_upd_value", "recon_start", "source_count", "prev_count",

@@ -8,7 +8,7 @@ tv AS (
 o AS (
     SELECT *, row_number() OVER w AS pos,
            sum(CASE WHEN true_status = 'FAILED' THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fails
-    FROM tv WINDOW w AS (PARTITION BY source_schema, source_table ORDER BY last_upd_value, recon_start, recon_id)
+    FROM tv WINDOW w AS (PARTITION BY source_schema, source_table ORDER BY last_upd_value NULLS LAST, recon_start NULLS LAST, recon_id NULLS LAST, source_count NULLS LAST, target_count NULLS LAST)
 )
 SELECT source_schema, source_table, (list(last_upd_value ORDER BY pos))[1] AS first_cutoff,
        (list(last_upd_value ORDER BY pos DESC))[1] AS last_cutoff,

@@ -7,5 +7,5 @@ tv AS (
 )
 SELECT source_schema, source_table, last_upd_value, recon_start, source_count, target_count, true_status FROM (
     SELECT *, row_number() OVER (PARTITION BY source_schema, source_table
-                                 ORDER BY last_upd_value DESC NULLS LAST, recon_start DESC NULLS LAST, recon_id DESC NULLS LAST) AS rn
+                                 ORDER BY last_upd_value DESC NULLS LAST, recon_start DESC NULLS LAST, recon_id DESC NULLS LAST, source_count DESC NULLS LAST, target_count DESC NULLS LAST) AS rn
     FROM tv) WHERE rn = 1
