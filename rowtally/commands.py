@@ -46,7 +46,7 @@ def _cfg(spark, folder):
 def _manifest(spark, folder):
     t = load_tables(spark, folder)
     work = new_work_dir(spark, "manifest")
-    cfg = manifest_ops.materialize_config(manifest_ops.parse_config(t.config_lines), f"{work}/config")
+    cfg = manifest_ops.cache_config(manifest_ops.parse_config(t.config_lines))
     m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), f"{work}/manifest")
     return t, cfg, m
 

@@ -69,18 +69,35 @@ def range_scopes(manifest: DataFrame, control: DataFrame, lower, upper) -> DataF
             .withColumns({"lower": lo, "upper": hi, "cutoff": lo}))
 
 
-def _prune(rows: DataFrame, scopes: DataFrame, side: Side) -> DataFrame:
+def relation_names(scopes: DataFrame, sides=None) -> dict | None:
+    """The distinct relation names of ``scopes`` per side, or None when there are too many to list.
+
+    One small job reads them for every side at once.
+    """
+    sides = sides or (SOURCE, REPLICA)
+    cols = []
+    for side in sides:
+        cols += [F.col(side.scope_system).alias(f"{side.name}_sys"), F.col(side.scope_table).alias(f"{side.name}_tbl")]
+    rows = scopes.select(*cols).distinct().limit(PRUNE_LIST_LIMIT + 1).collect()
+    if not rows or len(rows) > PRUNE_LIST_LIMIT:
+        return None
+    out = {}
+    for side in sides:
+        systems = sorted({r[f"{side.name}_sys"] for r in rows if r[f"{side.name}_sys"] is not None})
+        tables = sorted({r[f"{side.name}_tbl"] for r in rows if r[f"{side.name}_tbl"] is not None})
+        out[side.name] = (systems, tables)
+    return out
+
+
+def _prune(rows: DataFrame, side: Side, names: dict | None) -> DataFrame:
     """Restrict the scan to the relations in scope with literal IN lists when they are few.
 
     The lists reach the Parquet reader as pushed filters (row-group and
     partition pruning).  Beyond the limit the broadcast join alone filters.
     """
-    names = (scopes.select(F.col("_sys"), F.col("_tbl")).distinct()
-             .limit(PRUNE_LIST_LIMIT + 1).collect())
-    if not names or len(names) > PRUNE_LIST_LIMIT:
+    if not names or side.name not in names:
         return rows
-    systems = sorted({r[0] for r in names if r[0] is not None})
-    tables = sorted({r[1] for r in names if r[1] is not None})
+    systems, tables = names[side.name]
     return rows.where(F.col(side.system_col).isin(systems) & F.col(side.table_col).isin(tables))
 
 
@@ -96,7 +113,7 @@ def _restore_keys(df: DataFrame, rows: DataFrame, keys) -> DataFrame:
     return out
 
 
-def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune: bool = True,
+def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune=True,
                extra=()) -> DataFrame:
     """Each row of a relation in scope joined to the scope columns (``_audit``, ``_grain``, ``_lo``, ...).
 
@@ -110,13 +127,15 @@ def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune:
         F.col("lower").alias("_lo"), F.col("upper").alias("_hi"),
         F.col("replica_kind").alias("_kind"), F.col("dsn_value").alias("_dsn"),
         F.col("delete_col").alias("_del"), *extra)
+    if prune is True:
+        prune = relation_names(scopes, (side,))
     if prune:
-        rows = _prune(rows, sc, side)
+        rows = _prune(rows, side, prune)
     cond = (F.col(side.system_col) == F.col("_sys")) & (F.col(side.table_col) == F.col("_tbl"))
     return join_small(rows, sc, cond)
 
 
-def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune: bool = True,
+def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune=True,
                 with_values: bool = False) -> DataFrame:
     """The rows of each scope's relation that its count includes, tagged with the scope keys.
 
@@ -151,9 +170,9 @@ def replica_filters(rows: DataFrame, kind: Column, dsn_value: Column, delete_col
     return F.coalesce(kind != F.lit("database"), F.lit(False)) | db_ok
 
 
-def side_counts(rows: DataFrame, scopes: DataFrame, side: Side, name: str, keys=KEYS) -> DataFrame:
+def side_counts(rows: DataFrame, scopes: DataFrame, side: Side, name: str, keys=KEYS, prune=True) -> DataFrame:
     """``scopes`` with one count column ``name``: rows in scope, 0 for an empty relation, NULL when ruled out."""
-    per_key = (scoped_rows(rows, scopes, side, keys)
+    per_key = (scoped_rows(rows, scopes, side, keys, prune)
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     return (scopes.join(per_key, list(keys), "left")
             .withColumn(name, F.when(counted(scopes, side), F.coalesce(F.col("_n"), F.lit(0)))
@@ -173,10 +192,17 @@ def target_counts_union(replica_rows: DataFrame, scopes: DataFrame) -> DataFrame
         "task_name", "table_name", "target_system", "target_table", "cutoff", "target_count")
 
 
-def count_pairing(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, keys=KEYS) -> DataFrame:
-    """Scopes with both counts; a count missing on one side stays NULL and no table is dropped."""
-    src = side_counts(source_rows, scopes, SOURCE, "source_count", keys).select(*keys, "source_count")
-    tgt = side_counts(replica_rows, scopes, REPLICA, "target_count", keys).select(*keys, "target_count")
+def count_pairing(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, keys=KEYS,
+                  names=True) -> DataFrame:
+    """Scopes with both counts; a count missing on one side stays NULL and no table is dropped.
+
+    ``names`` may carry the relation names already known (or None to skip
+    pruning); by default they are listed from ``scopes``.
+    """
+    if names is True:
+        names = relation_names(scopes)
+    src = side_counts(source_rows, scopes, SOURCE, "source_count", keys, names).select(*keys, "source_count")
+    tgt = side_counts(replica_rows, scopes, REPLICA, "target_count", keys, names).select(*keys, "target_count")
     return scopes.join(src, list(keys), "left").join(tgt, list(keys), "left")
 
 

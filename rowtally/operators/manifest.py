@@ -45,16 +45,14 @@ def parse_config(config_lines: DataFrame) -> ConfigViews:
     return ConfigViews(manifest_scan(config_lines), lookups, profile_scan(config_lines, lookups))
 
 
-def materialize_config(cfg: ConfigViews, folder: str) -> ConfigViews:
-    """Write the parsed views once as small tables under ``folder`` and read them back.
+def cache_config(cfg: ConfigViews) -> ConfigViews:
+    """Keep the parsed views in memory once computed.
 
-    Every manifest step reads the lookups; reading them from a table keeps
-    later plans small instead of re-parsing the raw lines in each branch.
+    Every manifest step reads the lookups; caching them (they are
+    config-sized) avoids re-parsing the raw lines in each branch.  A lost
+    cached block is simply recomputed from the config lines.
     """
-    from rowtally.session import persist_table
-    return ConfigViews(persist_table(cfg.tables, f"{folder}/tables"),
-                       persist_table(cfg.lookups, f"{folder}/lookups"),
-                       persist_table(cfg.profiles, f"{folder}/profiles"))
+    return ConfigViews(cfg.tables.cache(), cfg.lookups.cache(), cfg.profiles.cache())
 
 
 def audit_column_lookup(cfg: ConfigViews) -> DataFrame:

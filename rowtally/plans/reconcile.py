@@ -15,6 +15,7 @@ started from.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, add_minutes, as_
 from rowtally.operators.audit import audit_record
 from rowtally.operators.control import control_read
 from rowtally.operators.counts import count_pairing, with_verdict
-from rowtally.operators.manifest import ConfigViews, manifest_build, materialize_config, parse_config
+from rowtally.operators.manifest import ConfigViews, cache_config, manifest_build, parse_config
 from rowtally.sources.config import TABLE_LIST_FILE
 from rowtally.sources.store import ReconStore
 from rowtally.session import persist_table
@@ -36,6 +37,10 @@ RESULT_COLUMNS = ("task_name", "table_name", "target_system", "target_table", "c
 RUN_COLUMNS = ("run_id", "task_name", "mode", "step_minutes", "lower", "upper", "job_start")
 
 
+def _stamp(value) -> str:
+    return as_datetime(value).strftime("%Y%m%d%H%M%S")
+
+
 class ReconError(RuntimeError):
     """A run that cannot start (unknown task, no control row, no table list)."""
 
@@ -58,7 +63,7 @@ class Reconciler:
         self.inputs = inputs
         self.store = store
         self.work_dir = work_dir.rstrip("/")
-        self.cfg: ConfigViews = materialize_config(parse_config(inputs.config_lines), f"{self.work_dir}/config")
+        self.cfg: ConfigViews = cache_config(parse_config(inputs.config_lines))
         self._manifest: DataFrame | None = None
 
     # -- manifest ---------------------------------------------------------
@@ -92,12 +97,30 @@ class Reconciler:
             F.coalesce("has_control", F.lit(False)).alias("has_control"))
         return out.where(~(F.col("has_list") & F.col("has_control")))
 
-    def _check_task(self, task: str) -> None:
-        if self.inputs.config_lines.where((F.col("task_name") == task)
-                                          & (F.col("file_name") == TABLE_LIST_FILE)).limit(1).count() == 0:
-            raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE}")
-        if self.store.control().where(F.col("task_name") == task).limit(1).count() == 0:
+    def _check_task(self, task: str) -> dict | None:
+        """Refuse a task without a table list or a control row; return its relation names.
+
+        One small job reads the task's manifest rows and whether it has a
+        control row.  The names (config-sized, capped) let the scans prune
+        to the task's relations; None means too many to list.
+        """
+        from rowtally.operators.counts import PRUNE_LIST_LIMIT, REPLICA, SOURCE
+        ctl = (self.store.control().where(F.col("task_name") == task)
+               .agg(F.count(F.lit(1)).alias("_ctl")))
+        cols = ["source_system", "table_name", "target_system", "target_table"]
+        rows = (ctl.join(self.manifest().where(F.col("task_name") == task).select(*cols), how="left")
+                .limit(PRUNE_LIST_LIMIT + 1).collect())
+        if not rows or rows[0]["table_name"] is None:
+            raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE} (or lists no table)")
+        if not rows[0]["_ctl"]:
             raise ReconError(f"task {task!r} has no control row; refusing to guess a cut-off")
+        if len(rows) > PRUNE_LIST_LIMIT:
+            return None
+        names = {}
+        for side in (SOURCE, REPLICA):
+            names[side.name] = (sorted({r[side.scope_system] for r in rows if r[side.scope_system] is not None}),
+                                sorted({r[side.scope_table] for r in rows if r[side.scope_table] is not None}))
+        return names
 
     def single_run(self, task: str, job_start, minutes: int = DEFAULT_STEP_MINUTES, mode: str = "cutoff",
                    lower=None, upper=None) -> DataFrame:
@@ -137,30 +160,29 @@ class Reconciler:
                     "cutoff": F.when(is_range, F.col("lower")).otherwise(F.col("stored_cutoff")),
                 }))
 
-    def execute(self, runs: DataFrame, advance: bool = True, label: str = "runs") -> DataFrame:
+    def execute(self, runs: DataFrame, advance: bool = True, label: str = "runs", names=True) -> DataFrame:
         """Run every described run in one job and return its per-table verdicts.
 
         ``runs`` has columns run_id, task_name, mode ('cutoff' or 'range'),
         step_minutes, lower, upper and job_start.  The returned rows are the
         persisted snapshot, so repeated actions see the same counts.
+        ``names`` are the relation names to prune the scans to (see
+        :func:`rowtally.operators.counts.relation_names`).
         """
         control = self.store.control()
-        starts = persist_table(self._start_points(runs, control), f"{self.work_dir}/{label}-starts")
+        starts = self._start_points(runs, control)
         scopes = self._scopes(starts)
-        pairs = with_verdict(count_pairing(self.inputs.source_rows, self.inputs.replica_rows, scopes, RUN_KEYS))
+        pairs = with_verdict(count_pairing(self.inputs.source_rows, self.inputs.replica_rows, scopes, RUN_KEYS,
+                                           names))
         keep = ("run_id", "task_name", "table_name", "mode", "job_start", "replica_kind", "target_system",
                 "target_table", "audit_col", "cutoff", "source_count", "target_count", "diff_count",
                 "recon_status", "run_status")
-        snap = self.store.snapshot_counts(pairs.select(*keep), f"{label}-{self._label_stamp(runs)}")
+        snap = self.store.snapshot_counts(pairs.select(*keep), label)
         self.store.append_audit(audit_record(snap, self.cfg.profiles, F.col("job_start")))
         if advance:
             self.store.append_control(self._control_rows(starts))
         return snap
 
-    def _label_stamp(self, runs: DataFrame) -> str:
-        first = runs.agg(F.min(stamp(F.col("job_start"))), F.count(F.lit(1))).first()
-        return f"{first[0]}-{first[1]}"
-
     def _control_rows(self, starts: DataFrame) -> DataFrame:
         """One control row per run; several runs of a task chain their versions in start order."""
         prof = self.cfg.profiles.select("task_name", "source_engine", "audit_col_type")
@@ -182,16 +204,17 @@ class Reconciler:
     # -- the jobs ---------------------------------------------------------
     def reconcile_cutoff(self, task: str, minutes: int = DEFAULT_STEP_MINUTES, job_start=None) -> DataFrame:
         """Reconcile one task up to its stored cut-off, audit, and advance the cut-off by ``minutes``."""
-        self._check_task(task)
-        snap = self.execute(self.single_run(task, job_start, minutes), label=f"cutoff-{task}")
+        names = self._check_task(task)
+        snap = self.execute(self.single_run(task, job_start, minutes), label=f"cutoff-{task}-{_stamp(job_start)}",
+                            names=names)
         return snap.select(*RESULT_COLUMNS)
 
     def reconcile_range(self, task: str, lower, upper, job_start=None, minutes: int = DEFAULT_STEP_MINUTES,
                         advance: bool = True) -> DataFrame:
         """Reconcile one task over lower..upper (midnights, inclusive); the audit records ``lower``."""
-        self._check_task(task)
+        names = self._check_task(task)
         runs = self.single_run(task, job_start, minutes, "range", lower, upper)
-        snap = self.execute(runs, advance=advance, label=f"range-{task}")
+        snap = self.execute(runs, advance=advance, label=f"range-{task}-{_stamp(job_start)}", names=names)
         return snap.select(*RESULT_COLUMNS)
 
     def reconcile_tasks(self, tasks: DataFrame, minutes: int = DEFAULT_STEP_MINUTES, job_start=None,
@@ -204,7 +227,7 @@ class Reconciler:
                         F.lit("cutoff").alias("mode"), F.lit(int(minutes)).alias("step_minutes"),
                         F.lit(None).cast("timestamp_ntz").alias("lower"),
                         F.lit(None).cast("timestamp_ntz").alias("upper"), j.alias("job_start")))
-        return self.execute(runs, label=label)
+        return self.execute(runs, label=f"{label}-{_stamp(job_start)}")
 
     def reconcile_all_tasks(self, minutes: int = DEFAULT_STEP_MINUTES, job_start=None) -> DataFrame:
         """Every task with a table list and a control row, each at its own cut-off."""
@@ -226,14 +249,14 @@ class Reconciler:
         Returns each listed table's recon_id and whether its audit row was
         written now or found already.
         """
-        self._check_task(task)
+        names = self._check_task(task)
         runs = self.single_run(task, job_start, minutes)
         manifest_ids = (self.manifest().where(F.col("task_name") == task)
                         .select("task_name", "table_name")
                         .withColumn("recon_id", F.concat_ws("_", F.lit("RECON"), F.lit(task), F.col("table_name"),
                                                             stamp(ntz(as_datetime(job_start))))))
         before = persist_table(self.store.present_audit_ids(manifest_ids), f"{self.work_dir}/restart-present")
-        self.execute(runs, label=f"restart-{task}")
+        self.execute(runs, label=f"restart-{task}-{_stamp(job_start)}", names=names)
         return (manifest_ids.join(before.withColumn("_found", F.lit(True)), "recon_id", "left")
                 .select("task_name", "table_name", "recon_id",
                         F.col("_found").isNull().alias("written_now")))
@@ -323,7 +346,7 @@ class Reconciler:
         """
         req = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
         runs = req.select(*RUN_COLUMNS).distinct()
-        snap = self.execute(runs, label="requests")
+        snap = self.execute(runs, label=f"requests-{uuid.uuid4().hex[:12]}")
         return (req.select("request_id", "run_id").join(snap, "run_id")
                 .select("request_id", "task_name", "table_name", "mode", "cutoff", "source_count",
                         "target_count", "diff_count", "recon_status"))

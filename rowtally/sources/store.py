@@ -73,29 +73,22 @@ class ReconStore:
         ids = new_rows.select("recon_id").distinct()
         return join_small(self.audit().select("recon_id"), ids, "recon_id", "left_semi").distinct()
 
-    def append_audit(self, new_rows: DataFrame) -> DataFrame:
-        """Append, in one write, each new row whose recon_id is not yet present; returns the rows written."""
+    def append_audit(self, new_rows: DataFrame) -> None:
+        """Append, in one write job, each new row whose recon_id is not yet present.
+
+        The files to read are listed when the write is planned, so the job
+        never reads what it appends.
+        """
         rows = _conform(new_rows, AUDIT_SCHEMA)
         missing = rows.join(self.present_audit_ids(rows), "recon_id", "left_anti").select(*AUDIT_COLUMNS)
-        staged = self._stage(missing, "audit")
-        staged.write.mode("append").parquet(self.audit_path)
-        return staged
+        missing.write.mode("append").parquet(self.audit_path)
 
-    def append_control(self, new_rows: DataFrame) -> DataFrame:
-        """Append control rows not already present for the same task and run time; returns the rows written."""
+    def append_control(self, new_rows: DataFrame) -> None:
+        """Append, in one write job, the control rows not already present for the same task and run time."""
         rows = _conform(new_rows, CONTROL_SCHEMA)
         done = self.control().select("task_name", "recon_datetime").distinct()
         missing = rows.join(done, ["task_name", "recon_datetime"], "left_anti").select(*CONTROL_COLUMNS)
-        staged = self._stage(missing, "control")
-        staged.write.mode("append").parquet(self.control_path)
-        return staged
-
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise the rows to append once, so the write and the returned rows agree."""
-        import uuid
-        path = f"{self.root}/staging/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        missing.write.mode("append").parquet(self.control_path)
 
     def snapshot_counts(self, counts: DataFrame, run_id: str) -> DataFrame:
         """Persist a run's counts under its id, replacing any earlier write, and read them back."""
