@@ -87,17 +87,27 @@ _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 _KEY_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
 
-def resolve_columns(df: DataFrame, name: Column):
+def _candidates(df: DataFrame, only):
+    fields = df.schema.fields
+    if only is not None:
+        wanted = {n.lower() for n in only if n is not None}
+        fields = [f for f in fields if f.name.lower() in wanted]
+    return list(reversed(fields))
+
+
+def resolve_columns(df: DataFrame, name: Column, only=None):
     """Pick, per row, the column of ``df`` that ``name`` names, ignoring case.
 
     Returns ``(time_value, key_value)``: the chosen column as a wall-clock
     timestamp when it is a time column, or as a bigint when it is an integer
     key column.  The other one, and both when nothing matches, are NULL.
+    ``only`` limits the candidates to the names that can occur, so the scan
+    reads no other column.
     """
     lname = F.lower(name)
     time_v = F.lit(None).cast("timestamp_ntz")
     key_v = F.lit(None).cast("bigint")
-    for field in reversed(df.schema.fields):
+    for field in _candidates(df, only):
         if isinstance(field.dataType, _TIME_TYPES):
             time_v = F.when(lname == F.lit(field.name.lower()), F.col(field.name).cast("timestamp_ntz")).otherwise(time_v)
         elif isinstance(field.dataType, _KEY_TYPES):
@@ -105,11 +115,11 @@ def resolve_columns(df: DataFrame, name: Column):
     return time_v, key_v
 
 
-def resolve_string_column(df: DataFrame, name: Column) -> Column:
+def resolve_string_column(df: DataFrame, name: Column, only=None) -> Column:
     """Per row, the string column of ``df`` named by ``name`` (ignoring case), else NULL."""
     lname = F.lower(name)
     out = F.lit(None).cast("string")
-    for field in reversed(df.schema.fields):
+    for field in _candidates(df, only):
         if isinstance(field.dataType, T.StringType):
             out = F.when(lname == F.lit(field.name.lower()), F.col(field.name)).otherwise(out)
     return out

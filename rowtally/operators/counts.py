@@ -70,18 +70,28 @@ def range_scopes(manifest: DataFrame, control: DataFrame, lower, upper) -> DataF
 
 
 def relation_names(scopes: DataFrame, sides=None) -> dict | None:
-    """The distinct relation names of ``scopes`` per side, or None when there are too many to list.
+    """What the scans of ``scopes`` need to read, or None when it is too much to list.
 
-    One small job reads them for every side at once.
+    Per side the distinct relation systems and names (for pushed IN
+    filters), plus ``audit_cols`` and ``delete_cols``, the column names the
+    scopes refer to, so each scan reads only those columns.  One small job
+    reads them for every side at once.
     """
     sides = sides or (SOURCE, REPLICA)
-    cols = []
+    cols = [F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
     for side in sides:
         cols += [F.col(side.scope_system).alias(f"{side.name}_sys"), F.col(side.scope_table).alias(f"{side.name}_tbl")]
     rows = scopes.select(*cols).distinct().limit(PRUNE_LIST_LIMIT + 1).collect()
+    return names_from_rows(rows, sides)
+
+
+def names_from_rows(rows, sides=None) -> dict | None:
+    """Build :func:`relation_names`' result from collected rows (``_a``, ``_d``, ``<side>_sys``, ``<side>_tbl``)."""
+    sides = sides or (SOURCE, REPLICA)
     if not rows or len(rows) > PRUNE_LIST_LIMIT:
         return None
-    out = {}
+    out = {"audit_cols": sorted({r["_a"] for r in rows if r["_a"] is not None}),
+           "delete_cols": sorted({r["_d"] for r in rows if r["_d"] is not None})}
     for side in sides:
         systems = sorted({r[f"{side.name}_sys"] for r in rows if r[f"{side.name}_sys"] is not None})
         tables = sorted({r[f"{side.name}_tbl"] for r in rows if r[f"{side.name}_tbl"] is not None})
@@ -89,6 +99,14 @@ def relation_names(scopes: DataFrame, sides=None) -> dict | None:
     return out
 
 
+def audit_candidates(names):
+    return names.get("audit_cols") if names else None
+
+
+def delete_candidates(names):
+    return names.get("delete_cols") if names else None
+
+
 def _prune(rows: DataFrame, side: Side, names: dict | None) -> DataFrame:
     """Restrict the scan to the relations in scope with literal IN lists when they are few.
 
@@ -145,26 +163,29 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
     that several scopes name is kept once per scope.  ``with_values`` adds
     the resolved audit value as ``audit_time`` / ``audit_key``.
     """
-    joined = with_audit_values(scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune), rows)
+    if prune is True:
+        prune = relation_names(scopes, (side,))
+    joined = with_audit_values(scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune), rows,
+                               audit_candidates(prune))
     time_v, key_v = F.col("_tv"), F.col("_kv")
     pred = scope_predicate(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_lo"), F.col("_hi"))
     if side is REPLICA:
-        pred = pred & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"))
+        pred = pred & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(prune))
     kept = joined.where(pred)
     if with_values:
         kept = kept.withColumns({"audit_time": time_v, "audit_key": key_v})
     return _restore_keys(kept.drop("_tv", "_kv"), rows, keys)
 
 
-def with_audit_values(joined: DataFrame, rows: DataFrame) -> DataFrame:
+def with_audit_values(joined: DataFrame, rows: DataFrame, only=None) -> DataFrame:
     """Add ``_tv`` / ``_kv``: each row's audit value, resolved once by the scope's column name."""
-    time_v, key_v = resolve_columns(rows, F.col("_audit"))
+    time_v, key_v = resolve_columns(rows, F.col("_audit"), only)
     return joined.withColumns({"_tv": time_v, "_kv": key_v})
 
 
-def replica_filters(rows: DataFrame, kind: Column, dsn_value: Column, delete_col: Column) -> Column:
+def replica_filters(rows: DataFrame, kind: Column, dsn_value: Column, delete_col: Column, only=None) -> Column:
     """Source-system and delete filters, applied to database replicas only."""
-    flag = resolve_string_column(rows, delete_col)
+    flag = resolve_string_column(rows, delete_col, only)
     db_ok = ((dsn_value.isNull() | (F.col("dsn") == dsn_value))
              & (delete_col.isNull() | not_deleted(flag)))
     return F.coalesce(kind != F.lit("database"), F.lit(False)) | db_ok

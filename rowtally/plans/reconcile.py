@@ -104,23 +104,19 @@ class Reconciler:
         control row.  The names (config-sized, capped) let the scans prune
         to the task's relations; None means too many to list.
         """
-        from rowtally.operators.counts import PRUNE_LIST_LIMIT, REPLICA, SOURCE
+        from rowtally.operators.counts import PRUNE_LIST_LIMIT, names_from_rows
         ctl = (self.store.control().where(F.col("task_name") == task)
                .agg(F.count(F.lit(1)).alias("_ctl")))
-        cols = ["source_system", "table_name", "target_system", "target_table"]
+        cols = [F.col("source_system").alias("source_sys"), F.col("table_name").alias("source_tbl"),
+                F.col("target_system").alias("replica_sys"), F.col("target_table").alias("replica_tbl"),
+                F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
         rows = (ctl.join(self.manifest().where(F.col("task_name") == task).select(*cols), how="left")
                 .limit(PRUNE_LIST_LIMIT + 1).collect())
-        if not rows or rows[0]["table_name"] is None:
+        if not rows or rows[0]["source_tbl"] is None:
             raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE} (or lists no table)")
         if not rows[0]["_ctl"]:
             raise ReconError(f"task {task!r} has no control row; refusing to guess a cut-off")
-        if len(rows) > PRUNE_LIST_LIMIT:
-            return None
-        names = {}
-        for side in (SOURCE, REPLICA):
-            names[side.name] = (sorted({r[side.scope_system] for r in rows if r[side.scope_system] is not None}),
-                                sorted({r[side.scope_table] for r in rows if r[side.scope_table] is not None}))
-        return names
+        return names_from_rows(rows)
 
     def single_run(self, task: str, job_start, minutes: int = DEFAULT_STEP_MINUTES, mode: str = "cutoff",
                    lower=None, upper=None) -> DataFrame:

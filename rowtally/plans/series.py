@@ -19,8 +19,8 @@ from rowtally.functions.predicates import resolve_columns, scope_bucket
 from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, add_minutes, as_datetime, ntz, step_minutes
 from rowtally.functions.verdicts import diff_count, recon_status
 from rowtally.operators.control import control_read
-from rowtally.operators.counts import (KEYS, REPLICA, SOURCE, Side, _restore_keys, counted, replica_filters,
-                                       scope_join)
+from rowtally.operators.counts import (KEYS, REPLICA, SOURCE, Side, _restore_keys, audit_candidates, counted,
+                                       delete_candidates, relation_names, replica_filters, scope_join)
 
 GRID_FLOOR = dt.datetime(2025, 1, 1)
 
@@ -33,21 +33,24 @@ def grid_scopes(manifest: DataFrame, control: DataFrame, minutes: int = DEFAULT_
             .withColumns({"lower": F.lit(None).cast("timestamp_ntz"), "upper": F.col("w0")}))
 
 
-def bucket_counts(rows: DataFrame, scopes: DataFrame, side: Side, n: int | None, keys=KEYS) -> DataFrame:
+def bucket_counts(rows: DataFrame, scopes: DataFrame, side: Side, n: int | None, keys=KEYS,
+                  names=True) -> DataFrame:
     """Rows per (key, k): k is the first grid cut-off ``w0 + k * step`` whose scope includes the row.
 
     Rows already in scope at ``w0`` get k = 0; with ``n`` set, rows first
     included at or after the n-th cut-off are dropped before the shuffle.
     """
     sc = scopes.where(counted(scopes, side))
-    joined = scope_join(rows, sc, side, keys, extra=(F.col("w0").alias("_w0"), F.col("step").alias("_step")))
-    time_v, key_v = resolve_columns(rows, F.col("_audit"))
+    if names is True:
+        names = relation_names(sc, (side,))
+    joined = scope_join(rows, sc, side, keys, names, extra=(F.col("w0").alias("_w0"), F.col("step").alias("_step")))
+    time_v, key_v = resolve_columns(rows, F.col("_audit"), audit_candidates(names))
     k = scope_bucket(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_w0"), F.col("_step"))
     keep = k.isNotNull()
     if n is not None:
         keep = keep & (k < n)
     if side is REPLICA:
-        keep = keep & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"))
+        keep = keep & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(names))
     tagged = _restore_keys(joined.withColumn("_bucket", k).where(keep), rows, keys)
     return tagged.groupBy(*keys, F.col("_bucket").alias("k")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -56,8 +59,9 @@ def series_counts(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataF
                   keys=KEYS) -> DataFrame:
     """Counts and verdicts at cut-offs ``w0 + k * step`` for k = 0..n-1, per scope key."""
     grid = scopes.select(*keys, "w0", "step", "problem", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"))
-    src = bucket_counts(source_rows, scopes, SOURCE, n, keys).withColumnRenamed("n", "_s")
-    rep = bucket_counts(replica_rows, scopes, REPLICA, n, keys).withColumnRenamed("n", "_r")
+    names = relation_names(scopes)
+    src = bucket_counts(source_rows, scopes, SOURCE, n, keys, names).withColumnRenamed("n", "_s")
+    rep = bucket_counts(replica_rows, scopes, REPLICA, n, keys, names).withColumnRenamed("n", "_r")
     g = grid.join(src, [*keys, "k"], "left").join(rep, [*keys, "k"], "left")
     upto = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     s = F.sum(F.coalesce("_s", F.lit(0))).over(upto)
@@ -98,9 +102,9 @@ def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, mani
           .withColumns({"lower": F.lit(None).cast("timestamp_ntz"), "upper": F.col("w")}))
     # Forward buckets from the far end: a row first in scope at forward index b is
     # in scope at every grid point b..jmax_grid, which is a running sum over b.
-    n_max = None
-    src = bucket_counts(source_rows, sc, SOURCE, n_max).withColumnRenamed("n", "_s")
-    rep = bucket_counts(replica_rows, sc, REPLICA, n_max).withColumnRenamed("n", "_r")
+    names = relation_names(sc)
+    src = bucket_counts(source_rows, sc, SOURCE, None, KEYS, names).withColumnRenamed("n", "_s")
+    rep = bucket_counts(replica_rows, sc, REPLICA, None, KEYS, names).withColumnRenamed("n", "_r")
     grid = sc.select(*KEYS, "w0", "step", "jmax_grid", "problem",
                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("jmax_grid"))).alias("k"))
     g = grid.join(src, [*KEYS, "k"], "left").join(rep, [*KEYS, "k"], "left")

@@ -33,7 +33,7 @@ def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole (config files are small) and split into numbered
     lines, so line numbers follow the file and not the read partitioning.
     """
-    files = (spark.read.option("wholetext", True).text(f"{root.rstrip('/')}/*/*")
+    files = (spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
              .select(F.input_file_name().alias("path"), F.col("value")))
     parts = F.split(F.col("path"), "/")
     lines = (files
@@ -42,8 +42,8 @@ def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
                      F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
              .select("task_name", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
     # A final newline leaves one empty trailing element; it is not a line.
-    last = F.max("line_no").over(_by_file())
-    return lines.where(~((F.col("line_no") == last) & (F.col("line") == ""))).select(
+    lines = lines.withColumn("_last", F.max("line_no").over(_by_file()))
+    return lines.where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == ""))).select(
         "task_name", "file_name", "line_no", "line")
 
 

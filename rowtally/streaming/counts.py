@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rowtally.functions.predicates import resolve_columns, scope_bucket
 from rowtally.functions.timestamps import add_minutes
 from rowtally.functions.verdicts import diff_count, recon_status
-from rowtally.operators.counts import KEYS, REPLICA, SOURCE, Side, _restore_keys, counted, replica_filters, scope_join
+from rowtally.operators.counts import (KEYS, REPLICA, SOURCE, Side, _restore_keys, audit_candidates, counted,
+                                       delete_candidates, relation_names, replica_filters, scope_join)
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -32,15 +33,15 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def _tagged_buckets(rows: DataFrame, scopes: DataFrame, side: Side, n: int) -> DataFrame:
+def _tagged_buckets(rows: DataFrame, scopes: DataFrame, side: Side, n: int, names) -> DataFrame:
     sc = scopes.where(counted(scopes, side))
-    joined = scope_join(rows, sc, side, KEYS, prune=False,
+    joined = scope_join(rows, sc, side, KEYS, prune=names,
                         extra=(F.col("w0").alias("_w0"), F.col("step").alias("_step")))
-    time_v, key_v = resolve_columns(rows, F.col("_audit"))
+    time_v, key_v = resolve_columns(rows, F.col("_audit"), audit_candidates(names))
     k = scope_bucket(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_w0"), F.col("_step"))
     keep = k.isNotNull() & (k < n)
     if side is REPLICA:
-        keep = keep & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"))
+        keep = keep & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(names))
     tagged = _restore_keys(joined.withColumn("k", k).where(keep), rows, KEYS)
     return tagged.select(*KEYS, "k", F.lit(side.name).alias("side"))
 
@@ -69,8 +70,9 @@ def start_reconcile_stream(source_stream: DataFrame, replica_stream: DataFrame,
     ``scopes`` comes from :func:`rowtally.plans.series.grid_scopes` and is
     static (the manifest and the grid origin).  Returns the StreamingQuery.
     """
-    tagged = _tagged_buckets(source_stream, scopes, SOURCE, n).unionByName(
-        _tagged_buckets(replica_stream, scopes, REPLICA, n))
+    names = relation_names(scopes)
+    tagged = _tagged_buckets(source_stream, scopes, SOURCE, n, names).unionByName(
+        _tagged_buckets(replica_stream, scopes, REPLICA, n, names))
     counts = tagged.groupBy(*KEYS, "side", "k").agg(F.count(F.lit(1)).alias("rows"))
     grid = scopes.select(*KEYS, "w0", "step", "problem")
 
