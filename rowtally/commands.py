@@ -43,21 +43,50 @@ def _cfg(spark, folder):
     return manifest_ops.parse_config(read_table(spark, folder, "recon_config_lines"))
 
 
+# Validated manifests already written in this session, by input fingerprint.
+_MANIFESTS: dict = {}
+MANIFEST_INPUTS = ("recon_config_lines", "relation_catalog")
+
+
+def _fingerprint(spark, folder) -> tuple:
+    """Length and modification time of the manifest's input tables; a change means a rebuild."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in MANIFEST_INPUTS:
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        out.append((name, int(fs.getContentSummary(p).getLength()), int(fs.getFileStatus(p).getModificationTime())))
+    return tuple(out)
+
+
 def _manifest(spark, folder):
+    """The folder's tables, parsed config and validated manifest.
+
+    The manifest is written once per session and input version: later
+    commands over unchanged config and catalog tables read the same table.
+    """
+    from rowtally.session import shared_dir
+    from rowtally.sources.store import path_exists
     t = load_tables(spark, folder)
-    work = new_work_dir(spark, "manifest")
+    key = (spark.sparkContext.applicationId, shared_dir(spark), folder, _fingerprint(spark, folder))
+    hit = _MANIFESTS.get(key)
+    if hit is not None and path_exists(spark, hit[1]):
+        return t, hit[0], spark.read.parquet(hit[1])
+    path = f"{new_work_dir(spark, 'manifest')}/manifest"
     cfg = manifest_ops.cache_config(manifest_ops.parse_config(t.config_lines))
-    m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), f"{work}/manifest")
+    m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), path)
+    _MANIFESTS[key] = (cfg, path)
     return t, cfg, m
 
 
 def reconciler(spark: SparkSession, folder: str) -> Reconciler:
     """A reconciler over the folder's tables with a fresh store seeded from its history."""
-    t = load_tables(spark, folder)
+    t, cfg, m = _manifest(spark, folder)
     root = new_work_dir(spark, "store")
     store = ReconStore(spark, root, audit_history=t.audit, control_history=t.control)
     inputs = ReconInputs(t.config_lines, t.catalog, t.source_rows, t.replica_rows)
-    return Reconciler(spark, inputs, store, f"{root}/work")
+    return Reconciler(spark, inputs, store, f"{root}/work", config=cfg, manifest=m)
 
 
 # -- config ------------------------------------------------------------------

@@ -58,13 +58,15 @@ class ReconInputs:
 class Reconciler:
     """Runs reconciliations of the configured tasks against one store."""
 
-    def __init__(self, spark: SparkSession, inputs: ReconInputs, store: ReconStore, work_dir: str):
+    def __init__(self, spark: SparkSession, inputs: ReconInputs, store: ReconStore, work_dir: str,
+                 config: ConfigViews | None = None, manifest: DataFrame | None = None):
+        """``config`` and ``manifest`` may be passed when already built from the same inputs."""
         self.spark = spark
         self.inputs = inputs
         self.store = store
         self.work_dir = work_dir.rstrip("/")
-        self.cfg: ConfigViews = cache_config(parse_config(inputs.config_lines))
-        self._manifest: DataFrame | None = None
+        self.cfg: ConfigViews = config if config is not None else cache_config(parse_config(inputs.config_lines))
+        self._manifest: DataFrame | None = manifest
 
     # -- manifest ---------------------------------------------------------
     def manifest(self) -> DataFrame:

@@ -19,6 +19,7 @@ from rowtally.functions.predicates import resolve_columns, scope_bucket
 from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, add_minutes, as_datetime, ntz, step_minutes
 from rowtally.functions.verdicts import diff_count, recon_status
 from rowtally.operators.control import control_read
+from rowtally.session import shared_dir
 from rowtally.operators.counts import (KEYS, REPLICA, SOURCE, Side, _restore_keys, audit_candidates, counted,
                                        delete_candidates, relation_names, replica_filters, scope_join)
 
@@ -91,6 +92,7 @@ def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, mani
     grid point j exactly when j <= floor((w - t) / step), so rows are counted
     per that last index and suffix sums give the count at every point.
     """
+    shared_dir(source_rows.sparkSession)
     cur = control_read(control).select("task_name", F.col("cutoff").alias("w"))
     sc = (manifest.join(cur, "task_name")
           .withColumn("step", step_minutes(F.col("source_engine"), minutes))
@@ -113,7 +115,9 @@ def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, mani
                  add_minutes(F.col("w0"), F.col("k") * F.col("step")).alias("cutoff"),
                  (F.sum(F.coalesce("_s", F.lit(0))).over(upto) - F.sum(F.coalesce("_r", F.lit(0))).over(upto))
                  .alias("diff"))
-    g = g.where(counted(g, SOURCE) & counted(g, REPLICA))
+    # The grid is read three times below; checkpointing it (to the shared
+    # checkpoint folder) keeps the scans and the window from running thrice.
+    g = g.where(counted(g, SOURCE) & counted(g, REPLICA)).checkpoint()
     per_table = g.groupBy(*KEYS).agg(
         F.max_by("diff", "k").alias("diff_now"),
         F.max(F.when(F.col("diff") == 0, F.col("k"))).alias("last_zero"),
