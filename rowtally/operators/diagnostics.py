@@ -122,19 +122,27 @@ def approx_distinct_keys(source_rows: DataFrame, replica_rows: DataFrame, rsd: f
 def late_arrivals(replica_rows: DataFrame, control: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per control version and replica relation: rows at or before its cut-off that landed after its run.
 
-    Rows meet the task's versions through an equi-join on the relation with
-    the time test as a residual condition; the versions side is control-table
-    sized and broadcast after a size check.
+    Rows are first joined to their relation with the task's bounds (the
+    earliest run time and the latest cut-off), which drops every row that
+    cannot be late for any version.  The remaining rows meet the task's
+    versions through an equi-join on the task with the time test as a
+    residual condition.  Both small sides are control- or config-sized and
+    broadcast after a size check, so no row is shuffled before the final
+    partial aggregate.
     """
     versions = control.select("task_name", "version", "last_upd_value", "recon_datetime").distinct()
-    rels = manifest.select("task_name", F.col("target_system").alias("_db"),
-                           F.col("target_table").alias("_tbl")).where(F.col("_db").isNotNull()).distinct()
-    probes = rels.join(versions, "task_name")
+    bounds = versions.groupBy("task_name").agg(F.min("recon_datetime").alias("_t_min"),
+                                               F.max("last_upd_value").alias("_w_max"))
+    rels = (manifest.select("task_name", F.col("target_system").alias("_db"), F.col("target_table").alias("_tbl"))
+            .where(F.col("_db").isNotNull()).distinct().join(bounds, "task_name"))
     rows = replica_rows.where(F.col("updated_at").isNotNull()).select(*REPLICA_REL, "updated_at", "landed_at")
-    cond = ((F.col("target_db") == F.col("_db")) & (F.col("target_table") == F.col("_tbl"))
-            & (F.col("updated_at") <= F.col("last_upd_value")) & (F.col("landed_at") > F.col("recon_datetime")))
-    late = join_small(rows, probes, cond).groupBy("task_name", "version", "_db", "_tbl").agg(
-        F.count(F.lit(1)).cast("bigint").alias("late"))
+    on_rel = ((F.col("target_db") == F.col("_db")) & (F.col("target_table") == F.col("_tbl"))
+              & (F.col("updated_at") <= F.col("_w_max")) & (F.col("landed_at") > F.col("_t_min")))
+    candidates = join_small(rows, rels, on_rel).select("task_name", "_db", "_tbl", "updated_at", "landed_at")
+    on_version = ((F.col("task_name") == F.col("_vt")) & (F.col("updated_at") <= F.col("last_upd_value"))
+                  & (F.col("landed_at") > F.col("recon_datetime")))
+    late = (join_small(candidates, versions.withColumnRenamed("task_name", "_vt"), on_version)
+            .groupBy("task_name", "version", "_db", "_tbl").agg(F.count(F.lit(1)).cast("bigint").alias("late")))
     return late.select("task_name", "version", F.col("_db").alias("target_db"), F.col("_tbl").alias("target_table"),
                        "late")
 
