@@ -472,3 +472,13 @@ def replica_freshness_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = start_freshness_stream(rep, f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
+
+
+def orphan_relations(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return diag_ops.orphan_relations(t.catalog, m)
+
+
+def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return diag_ops.key_coverage(t.source_rows, t.replica_rows, scopes)

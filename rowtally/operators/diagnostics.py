@@ -166,3 +166,37 @@ def row_value_diff(source_rows: DataFrame, replica_rows: DataFrame, manifest: Da
     changed = F.concat_ws(",", *diffs)
     return (j.withColumn("changed", changed).where(F.col("changed") != "")
             .select("task_name", F.col("_tbl_name").alias("table_name"), "row_id", "changed"))
+
+
+def orphan_relations(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Catalog relations that no task's manifest counts, so no reconciliation covers them.
+
+    Columns: side, system_name, table_name, engine.
+    """
+    used = (manifest.select(F.lit("source").alias("side"), F.col("source_system").alias("system_name"),
+                            "table_name")
+            .unionByName(manifest.select(F.lit("replica").alias("side"), F.col("target_system").alias("system_name"),
+                                         F.col("target_table").alias("table_name")))
+            .where(F.col("system_name").isNotNull()).distinct())
+    rels = catalog.select("side", "system_name", "table_name", "engine").dropDuplicates(
+        ["side", "system_name", "table_name"])
+    return rels.join(used, ["side", "system_name", "table_name"], "left_anti")
+
+
+def key_coverage(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Per table at its cut-off: distinct source keys in scope, how many have an in-scope replica row, and the share.
+
+    Counts can agree while different rows are present; key coverage shows
+    how complete the replica is row by row.  Keys are compared after a
+    shuffle on (table, row_id), so no relation lands in one task.
+    """
+    sc = scopes.where(F.col("problem").isNull())
+    src = scoped_rows(source_rows, sc, SOURCE).select(*KEYS, "row_id").distinct()
+    rep = scoped_rows(replica_rows, sc, REPLICA).select(*KEYS, "row_id").distinct().withColumn("_hit", F.lit(1))
+    per = (src.join(rep, [*KEYS, "row_id"], "left").groupBy(*KEYS)
+           .agg(F.count(F.lit(1)).alias("source_keys"), F.count("_hit").alias("covered_keys")))
+    out = sc.select(*KEYS).join(per, list(KEYS), "left")
+    s = F.coalesce("source_keys", F.lit(0)).cast("bigint")
+    c = F.coalesce("covered_keys", F.lit(0)).cast("bigint")
+    return out.select(*KEYS, s.alias("source_keys"), c.alias("covered_keys"),
+                      F.when(s > 0, c / s).cast("double").alias("coverage"))
