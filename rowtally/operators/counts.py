@@ -20,7 +20,7 @@ from rowtally.functions.predicates import (not_deleted, resolve_columns, resolve
                                            scope_bucket, scope_predicate)
 from rowtally.functions.verdicts import diff_count, recon_status, run_status
 from rowtally.operators.control import control_read
-from rowtally.session import join_small
+from rowtally.session import BROADCAST_ROW_LIMIT, join_small
 
 KEYS = ("task_name", "table_name")
 # Most distinct relation names sent to the scan as an IN list for file and partition pruning.
@@ -81,17 +81,25 @@ def relation_names(scopes: DataFrame, sides=None) -> dict | None:
     cols = [F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
     for side in sides:
         cols += [F.col(side.scope_system).alias(f"{side.name}_sys"), F.col(side.scope_table).alias(f"{side.name}_tbl")]
-    rows = scopes.select(*cols).distinct().limit(PRUNE_LIST_LIMIT + 1).collect()
+    rows = (scopes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+            .limit(PRUNE_LIST_LIMIT + 1).collect())
     return names_from_rows(rows, sides)
 
 
 def names_from_rows(rows, sides=None) -> dict | None:
-    """Build :func:`relation_names`' result from collected rows (``_a``, ``_d``, ``<side>_sys``, ``<side>_tbl``)."""
+    """Build :func:`relation_names`' result from collected rows (``_a``, ``_d``, ``<side>_sys``, ``<side>_tbl``).
+
+    When the rows carry ``_n`` (scope rows per distinct combination) the
+    total is kept as ``scope_rows``, which lets the scans broadcast the
+    scopes without counting them again.
+    """
     sides = sides or (SOURCE, REPLICA)
     if not rows or len(rows) > PRUNE_LIST_LIMIT:
         return None
     out = {"audit_cols": sorted({r["_a"] for r in rows if r["_a"] is not None}),
            "delete_cols": sorted({r["_d"] for r in rows if r["_d"] is not None})}
+    if "_n" in rows[0].asDict():
+        out["scope_rows"] = sum(r["_n"] for r in rows)
     for side in sides:
         systems = sorted({r[f"{side.name}_sys"] for r in rows if r[f"{side.name}_sys"] is not None})
         tables = sorted({r[f"{side.name}_tbl"] for r in rows if r[f"{side.name}_tbl"] is not None})
@@ -150,6 +158,10 @@ def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune=
     if prune:
         rows = _prune(rows, side, prune)
     cond = (F.col(side.system_col) == F.col("_sys")) & (F.col(side.table_col) == F.col("_tbl"))
+    known = prune.get("scope_rows") if isinstance(prune, dict) else None
+    if known is not None and known <= BROADCAST_ROW_LIMIT:
+        # The scopes were counted when their names were listed: broadcast without a second count.
+        return rows.join(F.broadcast(sc), cond)
     return join_small(rows, sc, cond)
 
 

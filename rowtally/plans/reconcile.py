@@ -118,7 +118,11 @@ class Reconciler:
             raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE} (or lists no table)")
         if not rows[0]["_ctl"]:
             raise ReconError(f"task {task!r} has no control row; refusing to guess a cut-off")
-        return names_from_rows(rows)
+        names = names_from_rows(rows)
+        if names is not None:
+            # A single run has one scope row per listed table.
+            names["scope_rows"] = len(rows)
+        return names
 
     def single_run(self, task: str, job_start, minutes: int = DEFAULT_STEP_MINUTES, mode: str = "cutoff",
                    lower=None, upper=None) -> DataFrame:
