@@ -1,13 +1,9 @@
 import os
 import pathlib
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("recon_config_lines", "relation_catalog", "source_rows", "replica_rows", "recon_control", "recon_audit",
-          "run_requests")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> pathlib.Path:
@@ -46,11 +42,3 @@ def spark(tmp_path_factory):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

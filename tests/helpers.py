@@ -1,5 +1,19 @@
 import datetime as dt
 
+import duckdb
+
+TABLES = ("recon_config_lines", "relation_catalog", "source_rows", "replica_rows", "recon_control", "recon_audit",
+          "run_requests")
+
+
+def duck(folder: str):
+    """A DuckDB connection with the folder's tables registered as views under their names."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def norm(v):
     if isinstance(v, float):
