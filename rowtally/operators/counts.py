@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.functions.predicates import (not_deleted, resolve_columns, resolve_string_column,
-                                           scope_bucket, scope_predicate)
+from rowtally.functions.predicates import not_deleted, resolve_columns, resolve_string_column, scope_predicate
 from rowtally.functions.verdicts import diff_count, recon_status, run_status
 from rowtally.operators.control import control_read
 from rowtally.session import BROADCAST_ROW_LIMIT, join_small
@@ -330,11 +329,6 @@ def grain_comparison(source_rows: DataFrame, scopes: DataFrame) -> DataFrame:
                              for c in ("exact_count", "second_count", "date_count")]))
 
 
-__all__ = ["SOURCE", "REPLICA", "KEYS", "cutoff_scopes", "range_scopes", "scope_join", "scoped_rows",
-           "side_counts", "source_counts_union", "target_counts_union", "count_pairing", "with_verdict",
-           "filtered_count", "unfiltered_count", "lake_table_count", "target_scope_filter", "null_audit_rows",
-           "grain_comparison", "scope_bucket"]
-
 
 def audit_vs_current(source_rows: DataFrame, replica_rows: DataFrame, manifest: DataFrame,
                      audit: DataFrame) -> DataFrame:

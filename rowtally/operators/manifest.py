@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.sources.config import (AUDIT_COLS_FILE, TABLE_LIST_FILE, TARGET_ENGINES_FILE,
-                                     TARGET_TABLES_FILE, clean_lines, lookup_scan, lookup_values,
+                                     TARGET_TABLES_FILE, lookup_scan, lookup_values,
                                      manifest_scan, profile_scan, split_lookup_lines)
 from rowtally.functions.text import empty_to_null, strip_edges
 

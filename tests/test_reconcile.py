@@ -1,14 +1,13 @@
 """Runs write their audit and control rows once, restart cleanly and agree with each other."""
 
 import datetime as dt
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowtally import commands
 from rowtally.operators.counts import count_pairing, cutoff_scopes, with_verdict
-from rowtally.plans.reconcile import ReconError, Reconciler, ReconInputs
+from rowtally.plans.reconcile import ReconError
 from rowtally.session import new_work_dir
 from rowtally.sources.store import ReconStore
 from rowtally.sources.tables import load_tables
