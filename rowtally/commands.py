@@ -76,10 +76,18 @@ def _manifest(spark, folder):
     path = f"{new_work_dir(spark, 'manifest')}/manifest"
     cfg = manifest_ops.cache_config(manifest_ops.parse_config(t.config_lines))
     m = persist_table(manifest_ops.manifest_build(cfg, t.catalog), path)
-    _MANIFESTS[key] = (cfg, path)
+    _MANIFESTS[key] = (cfg, path, count_ops.relation_names(m))
     return t, cfg, m
 
 
+def _manifest_names(spark, folder):
+    """Relation and column names of the whole manifest (a superset for any of its scopes), listed once."""
+    from rowtally.session import shared_dir
+    key = (spark.sparkContext.applicationId, shared_dir(spark), folder, _fingerprint(spark, folder))
+    hit = _MANIFESTS.get(key)
+    return hit[2] if hit is not None else True
+
+
 def reconciler(spark: SparkSession, folder: str) -> Reconciler:
     """A reconciler over the folder's tables with a fresh store seeded from its history."""
     t, cfg, m = _manifest(spark, folder)
@@ -143,31 +151,37 @@ def _cutoff_scopes(spark, folder):
     return t, cfg, m, count_ops.cutoff_scopes(m, t.control)
 
 
+def _names(spark, folder):
+    return _manifest_names(spark, folder)
+
+
 def source_counts_union(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.source_counts_union(t.source_rows, scopes)
+    return count_ops.source_counts_union(t.source_rows, scopes, _names(spark, folder))
 
 
 def target_counts_union(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.target_counts_union(t.replica_rows, scopes)
+    return count_ops.target_counts_union(t.replica_rows, scopes, _names(spark, folder))
 
 
 def count_pairing(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.count_pairing(t.source_rows, t.replica_rows, scopes).select(
+    return count_ops.count_pairing(t.source_rows, t.replica_rows, scopes, names=_names(spark, folder)).select(
         "task_name", "table_name", "source_count", "target_count")
 
 
 def count_verdict(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes)).select(
+    return count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes,
+                                                          names=_names(spark, folder))).select(
         "task_name", "table_name", "source_count", "target_count", "diff_count", "recon_status", "run_status")
 
 
 def audit_record(spark: SparkSession, folder: str) -> DataFrame:
     t, cfg, _, scopes = _cutoff_scopes(spark, folder)
-    verdicts = count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes))
+    verdicts = count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes,
+                                                              names=_names(spark, folder)))
     return audit_ops.audit_record(verdicts, cfg.profiles, ntz(DEFAULT_JOB_START))
 
 
@@ -240,7 +254,8 @@ def count_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
     run_id = as_datetime(DEFAULT_JOB_START).strftime("%Y%m%d%H%M%S")
     store = ReconStore(spark, new_work_dir(spark, "snapshot"))
-    counts = count_ops.source_counts_union(t.source_rows, scopes).select("task_name", "table_name", "source_count")
+    counts = count_ops.source_counts_union(t.source_rows, scopes, _names(spark, folder)).select(
+        "task_name", "table_name", "source_count")
     store.snapshot_counts(counts, run_id)
     return store.snapshot_counts(counts, run_id).select(F.col("snapshot_id").alias("run_id"), "task_name",
                                                         "table_name", "source_count")
@@ -282,7 +297,7 @@ def soft_delete_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_scope_filter(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.target_scope_filter(t.replica_rows, scopes)
+    return count_ops.target_scope_filter(t.replica_rows, scopes, _names(spark, folder))
 
 
 def filtered_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +312,7 @@ def unfiltered_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_table_count(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return count_ops.lake_table_count(t.replica_rows, scopes)
+    return count_ops.lake_table_count(t.replica_rows, scopes, _names(spark, folder))
 
 
 def count_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,12 +337,12 @@ def null_audit_rows(spark: SparkSession, folder: str) -> DataFrame:
 # -- diagnostics -------------------------------------------------------------
 def missing_in_replica(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return diag_ops.missing_in_replica(t.source_rows, t.replica_rows, scopes)
+    return diag_ops.missing_in_replica(t.source_rows, t.replica_rows, scopes, _names(spark, folder))
 
 
 def extra_in_replica(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return diag_ops.extra_in_replica(t.source_rows, t.replica_rows, scopes)
+    return diag_ops.extra_in_replica(t.source_rows, t.replica_rows, scopes, _names(spark, folder))
 
 
 def replica_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +359,7 @@ def dsn_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_count_diff(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return diag_ops.daily_count_diff(t.source_rows, t.replica_rows, scopes)
+    return diag_ops.daily_count_diff(t.source_rows, t.replica_rows, scopes, _names(spark, folder))
 
 
 def replica_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,4 +496,4 @@ def orphan_relations(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
-    return diag_ops.key_coverage(t.source_rows, t.replica_rows, scopes)
+    return diag_ops.key_coverage(t.source_rows, t.replica_rows, scopes, _names(spark, folder))

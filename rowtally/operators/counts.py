@@ -212,15 +212,15 @@ def side_counts(rows: DataFrame, scopes: DataFrame, side: Side, name: str, keys=
             .drop("_n"))
 
 
-def source_counts_union(source_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def source_counts_union(source_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """One labelled source count per table at its scope.  Columns: task_name, table_name, cutoff, source_count."""
-    return side_counts(source_rows, scopes, SOURCE, "source_count").select(
+    return side_counts(source_rows, scopes, SOURCE, "source_count", KEYS, names).select(
         "task_name", "table_name", "cutoff", "source_count")
 
 
-def target_counts_union(replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def target_counts_union(replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """One replica count per table at its scope, with database-replica filters."""
-    return side_counts(replica_rows, scopes, REPLICA, "target_count").select(
+    return side_counts(replica_rows, scopes, REPLICA, "target_count", KEYS, names).select(
         "task_name", "table_name", "target_system", "target_table", "cutoff", "target_count")
 
 
@@ -270,7 +270,7 @@ def unfiltered_count(catalog: DataFrame, source_rows: DataFrame, replica_rows: D
             .select("side", "system_name", "table_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")))
 
 
-def lake_table_count(replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def lake_table_count(replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """Lake replicas counted in their namespace under the time scope only.
 
     NULL when the lake relation is missing or lacks the audit column.
@@ -279,15 +279,15 @@ def lake_table_count(replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
     ok = F.col("has_replica_relation") & F.col("replica_has_audit")
     # Counting ignores the manifest's problem here: only the lake relation itself matters.
     prepared = lake.withColumn("problem", F.when(~ok, F.lit("no_replica")))
-    counts = side_counts(replica_rows, prepared, REPLICA, "target_count")
+    counts = side_counts(replica_rows, prepared, REPLICA, "target_count", KEYS, names)
     return counts.select("task_name", "table_name", F.col("target_system").alias("namespace"),
                          "target_table", "target_count")
 
 
-def target_scope_filter(replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def target_scope_filter(replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """The database-replica rows a count includes, one output row per kept row."""
     db = scopes.where((F.col("replica_kind") == "database") & F.col("problem").isNull())
-    return scoped_rows(replica_rows, db, REPLICA).select("task_name", "table_name", "change_seq", "row_id")
+    return scoped_rows(replica_rows, db, REPLICA, KEYS, names).select("task_name", "table_name", "change_seq", "row_id")
 
 
 def null_audit_rows(source_rows: DataFrame, replica_rows: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -11,25 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtally.operators.counts import KEYS, REPLICA, SOURCE, scoped_rows
+from rowtally.operators.counts import KEYS, REPLICA, SOURCE, relation_names, scoped_rows
 from rowtally.session import join_small
 
 REPLICA_REL = ("target_db", "target_table")
 
 
-def missing_in_replica(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def missing_in_replica(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """Source keys in scope with no in-scope replica row of the same table pair."""
     sc = scopes.where(F.col("problem").isNull())
-    src = scoped_rows(source_rows, sc, SOURCE).select(*KEYS, "row_id", "updated_at")
-    rep = scoped_rows(replica_rows, sc, REPLICA).select(*KEYS, "row_id").distinct()
+    names = relation_names(sc) if names is True else names
+    src = scoped_rows(source_rows, sc, SOURCE, KEYS, names).select(*KEYS, "row_id", "updated_at")
+    rep = scoped_rows(replica_rows, sc, REPLICA, KEYS, names).select(*KEYS, "row_id").distinct()
     return src.join(rep, [*KEYS, "row_id"], "left_anti").dropDuplicates([*KEYS, "row_id"])
 
 
-def extra_in_replica(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def extra_in_replica(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """Replica keys in scope with no in-scope source row, with deliveries and the operations seen."""
     sc = scopes.where(F.col("problem").isNull())
-    src = scoped_rows(source_rows, sc, SOURCE).select(*KEYS, "row_id").distinct()
-    rep = (scoped_rows(replica_rows, sc, REPLICA)
+    names = relation_names(sc) if names is True else names
+    src = scoped_rows(source_rows, sc, SOURCE, KEYS, names).select(*KEYS, "row_id").distinct()
+    rep = (scoped_rows(replica_rows, sc, REPLICA, KEYS, names)
            .groupBy(*KEYS, "row_id")
            .agg(F.count(F.lit(1)).alias("deliveries"), F.collect_set("op").alias("_ops")))
     return (rep.join(src, [*KEYS, "row_id"], "left_anti")
@@ -75,13 +77,14 @@ def dsn_breakdown(replica_rows: DataFrame) -> DataFrame:
                          (F.col("rows") / total).cast("double").alias("share"))
 
 
-def daily_count_diff(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def daily_count_diff(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """Per table and day of audit value, source and replica rows in scope and their difference."""
     sc = scopes.where(F.col("problem").isNull() & F.col("audit_col").isNotNull())
+    names = relation_names(sc) if names is True else names
 
     def per_day(rows, side, name):
         from rowtally.functions.timestamps import key_floor_timestamp
-        r = scoped_rows(rows, sc, side, with_values=True)
+        r = scoped_rows(rows, sc, side, KEYS, names, with_values=True)
         day = F.coalesce(F.to_date("audit_time"), F.to_date(key_floor_timestamp(F.col("audit_key"))))
         return r.groupBy(*KEYS, day.alias("day")).agg(F.count(F.lit(1)).alias(name))
 
@@ -183,7 +186,7 @@ def orphan_relations(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
     return rels.join(used, ["side", "system_name", "table_name"], "left_anti")
 
 
-def key_coverage(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame) -> DataFrame:
+def key_coverage(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFrame, names=True) -> DataFrame:
     """Per table at its cut-off: distinct source keys in scope, how many have an in-scope replica row, and the share.
 
     Counts can agree while different rows are present; key coverage shows
@@ -191,8 +194,10 @@ def key_coverage(source_rows: DataFrame, replica_rows: DataFrame, scopes: DataFr
     shuffle on (table, row_id), so no relation lands in one task.
     """
     sc = scopes.where(F.col("problem").isNull())
-    src = scoped_rows(source_rows, sc, SOURCE).select(*KEYS, "row_id").distinct()
-    rep = scoped_rows(replica_rows, sc, REPLICA).select(*KEYS, "row_id").distinct().withColumn("_hit", F.lit(1))
+    names = relation_names(sc) if names is True else names
+    src = scoped_rows(source_rows, sc, SOURCE, KEYS, names).select(*KEYS, "row_id").distinct()
+    rep = (scoped_rows(replica_rows, sc, REPLICA, KEYS, names).select(*KEYS, "row_id").distinct()
+           .withColumn("_hit", F.lit(1)))
     per = (src.join(rep, [*KEYS, "row_id"], "left").groupBy(*KEYS)
            .agg(F.count(F.lit(1)).alias("source_keys"), F.count("_hit").alias("covered_keys")))
     out = sc.select(*KEYS).join(per, list(KEYS), "left")
