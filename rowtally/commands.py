@@ -94,7 +94,9 @@ def reconciler(spark: SparkSession, folder: str) -> Reconciler:
     root = new_work_dir(spark, "store")
     store = ReconStore(spark, root, audit_history=t.audit, control_history=t.control)
     inputs = ReconInputs(t.config_lines, t.catalog, t.source_rows, t.replica_rows)
-    return Reconciler(spark, inputs, store, f"{root}/work", config=cfg, manifest=m)
+    names = _manifest_names(spark, folder)
+    return Reconciler(spark, inputs, store, f"{root}/work", config=cfg, manifest=m,
+                      names=names if isinstance(names, dict) else None)
 
 
 # -- config ------------------------------------------------------------------

@@ -59,14 +59,15 @@ class Reconciler:
     """Runs reconciliations of the configured tasks against one store."""
 
     def __init__(self, spark: SparkSession, inputs: ReconInputs, store: ReconStore, work_dir: str,
-                 config: ConfigViews | None = None, manifest: DataFrame | None = None):
-        """``config`` and ``manifest`` may be passed when already built from the same inputs."""
+                 config: ConfigViews | None = None, manifest: DataFrame | None = None, names: dict | None = None):
+        """``config``, ``manifest`` and its relation ``names`` may be passed when already built from the same inputs."""
         self.spark = spark
         self.inputs = inputs
         self.store = store
         self.work_dir = work_dir.rstrip("/")
         self.cfg: ConfigViews = config if config is not None else cache_config(parse_config(inputs.config_lines))
         self._manifest: DataFrame | None = manifest
+        self._names = names
 
     # -- manifest ---------------------------------------------------------
     def manifest(self) -> DataFrame:
@@ -76,6 +77,13 @@ class Reconciler:
                                            f"{self.work_dir}/manifest")
         return self._manifest
 
+    def manifest_names(self) -> dict | None:
+        """Relation and column names of the whole manifest, listed once (see ``relation_names``)."""
+        if self._names is None:
+            from rowtally.operators.counts import relation_names
+            self._names = relation_names(self.manifest()) or {}
+        return self._names or None
+
     def problems(self) -> DataFrame:
         """Manifest rows that cannot be counted, with the reason."""
         return self.manifest().where(F.col("problem").isNotNull()).select(
@@ -229,7 +237,8 @@ class Reconciler:
                         F.lit("cutoff").alias("mode"), F.lit(int(minutes)).alias("step_minutes"),
                         F.lit(None).cast("timestamp_ntz").alias("lower"),
                         F.lit(None).cast("timestamp_ntz").alias("upper"), j.alias("job_start")))
-        return self.execute(runs, label=f"{label}-{_stamp(job_start)}")
+        # One run per task: the manifest's row count bounds the scope rows.
+        return self.execute(runs, label=f"{label}-{_stamp(job_start)}", names=self.manifest_names())
 
     def reconcile_all_tasks(self, minutes: int = DEFAULT_STEP_MINUTES, job_start=None) -> DataFrame:
         """Every task with a table list and a control row, each at its own cut-off."""
@@ -275,7 +284,7 @@ class Reconciler:
         """Per failing table, where on the step grid its counts started to differ."""
         from rowtally.plans.series import first_divergent_cutoff
         return first_divergent_cutoff(self.inputs.source_rows, self.inputs.replica_rows, self.manifest(),
-                                      self.store.control(), minutes)
+                                      self.store.control(), minutes, names=self.manifest_names())
 
     def cutoff_catchup(self, task: str, minutes: int = DEFAULT_STEP_MINUTES, until=None) -> DataFrame:
         """Run successive cut-off reconciliations of ``task`` while the cut-off is at or before ``until``.
@@ -348,7 +357,11 @@ class Reconciler:
         """
         req = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
         runs = req.select(*RUN_COLUMNS).distinct()
-        snap = self.execute(runs, label=f"requests-{uuid.uuid4().hex[:12]}")
+        names = self.manifest_names()
+        if names is not None:
+            # Several runs may share a task, so the manifest's row count does not bound the scopes.
+            names = {k: v for k, v in names.items() if k != "scope_rows"}
+        snap = self.execute(runs, label=f"requests-{uuid.uuid4().hex[:12]}", names=names)
         return (req.select("request_id", "run_id").join(snap, "run_id")
                 .select("request_id", "task_name", "table_name", "mode", "cutoff", "source_count",
                         "target_count", "diff_count", "recon_status"))

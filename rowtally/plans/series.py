@@ -84,7 +84,8 @@ def reconcile_series(source_rows: DataFrame, replica_rows: DataFrame, manifest:
 
 
 def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, manifest: DataFrame,
-                           control: DataFrame, minutes: int = DEFAULT_STEP_MINUTES, floor=GRID_FLOOR) -> DataFrame:
+                           control: DataFrame, minutes: int = DEFAULT_STEP_MINUTES, floor=GRID_FLOOR,
+                           names=True) -> DataFrame:
     """For each failing table, the earliest grid cut-off from which the counts differ at every step up to w.
 
     The grid runs back from the current cut-off w in steps (w - j * step, no
@@ -104,7 +105,8 @@ def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, mani
           .withColumns({"lower": F.lit(None).cast("timestamp_ntz"), "upper": F.col("w")}))
     # Forward buckets from the far end: a row first in scope at forward index b is
     # in scope at every grid point b..jmax_grid, which is a running sum over b.
-    names = relation_names(sc)
+    if names is True:
+        names = relation_names(sc)
     src = bucket_counts(source_rows, sc, SOURCE, None, KEYS, names).withColumnRenamed("n", "_s")
     rep = bucket_counts(replica_rows, sc, REPLICA, None, KEYS, names).withColumnRenamed("n", "_r")
     grid = sc.select(*KEYS, "w0", "step", "jmax_grid", "problem",
