@@ -179,7 +179,7 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
     joined = with_audit_values(scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune), rows,
                                audit_candidates(prune))
     time_v, key_v = F.col("_tv"), F.col("_kv")
-    pred = scope_predicate(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_lo"), F.col("_hi"))
+    pred = _joined_scope_predicate(rows.sparkSession)
     if side is REPLICA:
         pred = pred & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(prune))
     kept = joined.where(pred)
@@ -188,6 +188,18 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
     return _restore_keys(kept.drop("_tv", "_kv"), rows, keys)
 
 
+_PREDICATES: dict = {}
+
+
+def _joined_scope_predicate(spark) -> Column:
+    """The scope test over the joined scope columns; its shape never changes, so it is built once per context."""
+    key = spark.sparkContext.applicationId
+    if key not in _PREDICATES:
+        _PREDICATES[key] = scope_predicate(F.col("_tv"), F.col("_kv"), F.col("_audit"), F.col("_grain"),
+                                           F.col("_lo"), F.col("_hi"))
+    return _PREDICATES[key]
+
+
 def with_audit_values(joined: DataFrame, rows: DataFrame, only=None) -> DataFrame:
     """Add ``_tv`` / ``_kv``: each row's audit value, resolved once by the scope's column name."""
     time_v, key_v = resolve_columns(rows, F.col("_audit"), only)
