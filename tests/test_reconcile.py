@@ -146,3 +146,15 @@ def test_snapshot_is_read_back_and_replaced(spark, sf0001):
     store.snapshot_counts(df, "r1")
     back = store.snapshot_counts(df, "r1")
     assert sorted((r.task_name, r.table_name, r.source_count) for r in back.collect()) == [("T", "A", 1), ("T", "B", None)]
+
+
+def test_range_run_records_lower_bound_and_can_skip_the_advance(spark, sf0001):
+    rec = fresh(spark, sf0001)
+    before = control_rows(rec)
+    out = rec.reconcile_range(TASK, "2026-02-01", "2026-03-01", J, advance=False).collect()
+    assert {r.cutoff for r in out} == {dt.datetime(2026, 2, 1)}
+    assert control_rows(rec) == before
+    audited = rec.store.audit().where(F.col("recon_id").endswith("_20260701060000")).collect()
+    assert len(audited) == len(out) and {r.last_upd_value for r in audited} == {dt.datetime(2026, 2, 1)}
+    rec.reconcile_range(TASK, "2026-02-01", "2026-03-01", dt.datetime(2026, 7, 1, 7), advance=True)
+    assert control_rows(rec) == before + 1
