@@ -188,7 +188,8 @@ class Reconciler:
                 "target_table", "audit_col", "cutoff", "source_count", "target_count", "diff_count",
                 "recon_status", "run_status")
         snap = self.store.snapshot_counts(pairs.select(*keep), label)
-        self.store.append_audit(audit_record(snap, self.cfg.profiles, F.col("job_start")))
+        bound = names.get("scope_rows") if isinstance(names, dict) else None
+        self.store.append_audit(audit_record(snap, self.cfg.profiles, F.col("job_start")), bound)
         if advance:
             self.store.append_control(self._control_rows(starts))
         return snap

@@ -63,24 +63,30 @@ class ReconStore:
         """The control table as it stands."""
         return self._read(self.control_path, CONTROL_SCHEMA, self._control_history)
 
-    def present_audit_ids(self, new_rows: DataFrame) -> DataFrame:
+    def present_audit_ids(self, new_rows: DataFrame, known_rows: int | None = None) -> DataFrame:
         """The ``recon_id`` values of ``new_rows`` already in the audit table.
 
         The new ids are the small side: they are broadcast (after a size
-        check) against the audit table's id column, so the history is
-        filtered map-side and never shuffled.
+        check, skipped when ``known_rows`` already bounds them) against the
+        audit table's id column, so the history is filtered map-side and
+        never shuffled.
         """
+        from rowtally.session import BROADCAST_ROW_LIMIT
         ids = new_rows.select("recon_id").distinct()
-        return join_small(self.audit().select("recon_id"), ids, "recon_id", "left_semi").distinct()
+        history = self.audit().select("recon_id")
+        if known_rows is not None and known_rows <= BROADCAST_ROW_LIMIT:
+            return history.join(F.broadcast(ids), "recon_id", "left_semi").distinct()
+        return join_small(history, ids, "recon_id", "left_semi").distinct()
 
-    def append_audit(self, new_rows: DataFrame) -> None:
+    def append_audit(self, new_rows: DataFrame, known_rows: int | None = None) -> None:
         """Append, in one write job, each new row whose recon_id is not yet present.
 
         The files to read are listed when the write is planned, so the job
-        never reads what it appends.
+        never reads what it appends.  ``known_rows`` is an upper bound on the
+        new rows when the caller has one.
         """
         rows = _conform(new_rows, AUDIT_SCHEMA)
-        missing = rows.join(self.present_audit_ids(rows), "recon_id", "left_anti").select(*AUDIT_COLUMNS)
+        missing = rows.join(self.present_audit_ids(rows, known_rows), "recon_id", "left_anti").select(*AUDIT_COLUMNS)
         missing.write.mode("append").parquet(self.audit_path)
 
     def append_control(self, new_rows: DataFrame) -> None:
