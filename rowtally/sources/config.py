@@ -34,7 +34,7 @@ def read_config_folder(spark: SparkSession, root: str) -> DataFrame:
     lines, so line numbers follow the file and not the read partitioning.
     """
     files = (spark.read.text(f"{root.rstrip('/')}/*/*", wholetext=True)
-             .select(F.input_file_name().alias("path"), F.col("value")))
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     parts = F.split(F.col("path"), "/")
     lines = (files
              .select(F.element_at(parts, -2).alias("task_name"),
