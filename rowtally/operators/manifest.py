@@ -138,9 +138,6 @@ def manifest_build(cfg: ConfigViews, catalog: DataFrame) -> DataFrame:
     compared ignoring case).  Two flags used by the lake reader follow the
     published columns: ``has_replica_relation`` and ``replica_has_audit``.
     """
-    routing = target_routing(cfg)
-    names = target_name_lookup(cfg, routing)
-    audit = audit_column_lookup(cfg)
     p = cfg.profiles
     rel = catalog.select("side", "system_name", "table_name",
                          F.transform("column_names", lambda c: F.lower(c)).alias("cols")).dropDuplicates(
@@ -151,11 +148,24 @@ def manifest_build(cfg: ConfigViews, catalog: DataFrame) -> DataFrame:
         F.col("system_name").alias("target_system"), F.col("table_name").alias("target_table"),
         F.col("cols").alias("replica_cols"))
 
+    # The three per-table lookups in one aggregation, then every rule as a column expression:
+    # the same rules as audit_column_lookup, target_routing and target_name_lookup, with fewer joins.
+    per_table = (cfg.lookups.where(F.col("file_name").isin(AUDIT_COLS_FILE, TARGET_TABLES_FILE, TARGET_ENGINES_FILE))
+                 .groupBy("task_name", F.col("key").alias("table_name"))
+                 .agg(*[F.max(F.when(F.col("file_name") == f, F.col("value"))).alias(a) for f, a in (
+                     (AUDIT_COLS_FILE, "_audit_value"), (TARGET_TABLES_FILE, "_explicit"),
+                     (TARGET_ENGINES_FILE, "engine"))]))
     base = (cfg.tables.select("task_name", "table_name")
+            .join(per_table, ["task_name", "table_name"], "left")
             .join(p, "task_name", "left")
-            .join(routing, ["task_name", "table_name"], "left")
-            .join(names, ["task_name", "table_name"], "left")
-            .join(audit, ["task_name", "table_name"], "left"))
+            .withColumn("route", _route(F.col("target_kind"), F.col("engine")))
+            .withColumn("replica_kind", replica_kind(F.col("route")))
+            .withColumn("audit_col", empty_to_null(F.col("_audit_value")))
+            .withColumn("target_table", F.coalesce(
+                empty_to_null(F.col("_explicit")),
+                F.when(F.col("replica_kind") == "database",
+                       affixed_name(F.col("table_name"), F.col("prefix"), F.col("suffix"))),
+                F.col("table_name"))))
     is_db = F.col("replica_kind") == "database"
     lake_ns = F.concat(F.col("lake_db"), F.when(F.col("att"), F.lit(ALT_SUFFIX)).otherwise(F.lit(RAW_SUFFIX)))
     shaped = base.select(
