@@ -68,6 +68,7 @@ class Reconciler:
         self.cfg: ConfigViews = config if config is not None else cache_config(parse_config(inputs.config_lines))
         self._manifest: DataFrame | None = manifest
         self._names = names
+        self._runnable: DataFrame | None = None
 
     # -- manifest ---------------------------------------------------------
     def manifest(self) -> DataFrame:
@@ -94,7 +95,8 @@ class Reconciler:
         """Tasks with both a table list and a control row."""
         listed = (self.inputs.config_lines.where(F.col("file_name") == TABLE_LIST_FILE)
                   .select("task_name").distinct())
-        return listed.join(self.store.control().select("task_name").distinct(), "task_name")
+        self._runnable = listed.join(self.store.control().select("task_name").distinct(), "task_name")
+        return self._runnable
 
     def unrunnable_tasks(self) -> DataFrame:
         """Tasks known to config or control that lack a table list or a control row."""
@@ -232,8 +234,9 @@ class Reconciler:
                         label: str = "tasks") -> DataFrame:
         """Reconcile every task in ``tasks`` (a task_name column) at its own cut-off, in one job."""
         j = ntz(as_datetime(job_start))
-        runs = (tasks.select("task_name").distinct()
-                .join(self.runnable_tasks(), "task_name")
+        runnable = tasks if tasks is self._runnable else tasks.select("task_name").distinct().join(
+            self.runnable_tasks(), "task_name")
+        runs = (runnable.select("task_name").distinct()
                 .select(job_id(F.col("task_name"), j).alias("run_id"), "task_name",
                         F.lit("cutoff").alias("mode"), F.lit(int(minutes)).alias("step_minutes"),
                         F.lit(None).cast("timestamp_ntz").alias("lower"),
