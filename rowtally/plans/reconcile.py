@@ -122,11 +122,13 @@ class Reconciler:
         cols = [F.col("source_system").alias("source_sys"), F.col("table_name").alias("source_tbl"),
                 F.col("target_system").alias("replica_sys"), F.col("target_table").alias("replica_tbl"),
                 F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
-        rows = (ctl.join(self.manifest().where(F.col("task_name") == task).select(*cols), how="left")
-                .limit(PRUNE_LIST_LIMIT + 1).collect())
-        if not rows or rows[0]["source_tbl"] is None:
+        listed = self.manifest().where(F.col("task_name") == task).select(*cols, F.lit(None).cast("bigint").alias("_ctl"))
+        control_count = ctl.select(*[F.lit(None).cast("string").alias(c) for c in listed.columns[:-1]], "_ctl")
+        both = listed.limit(PRUNE_LIST_LIMIT + 1).unionByName(control_count).collect()
+        rows = [r for r in both if r["_ctl"] is None]
+        if not rows:
             raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE} (or lists no table)")
-        if not rows[0]["_ctl"]:
+        if not next(r["_ctl"] for r in both if r["_ctl"] is not None):
             raise ReconError(f"task {task!r} has no control row; refusing to guess a cut-off")
         names = names_from_rows(rows)
         if names is not None:
