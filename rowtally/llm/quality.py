@@ -94,6 +94,27 @@ def fit_quality(labelled: DataFrame, id_col: str, text_col: str, label_col: str,
     return (total / max(1, sum(s.examples for s in shards))).astype(np.float32)
 
 
+def _scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    words, firsts = column_words(column)
+    scores = np.empty(len(column))
+    for i in range(len(column)):
+        at, values = features(words[firsts[i]:firsts[i + 1]])
+        scores[i] = _logistic(values @ weights[at])
+    return scores
+
+
+def keep_quality(docs: DataFrame, weights: np.ndarray, least: float, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores at least ``least``, with all their columns; nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), shared.value) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts: ``doc_id`` and ``score`` from 0 to 1, higher for texts likelier to be labelled 1.
 
@@ -103,14 +124,9 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
-        weights = shared.value
         for batch in batches:
-            words, firsts = column_words(batch.column(1))
-            scores = np.empty(batch.num_rows)
-            for i in range(batch.num_rows):
-                at, values = features(words[firsts[i]:firsts[i + 1]])
-                scores[i] = _logistic(values @ weights[at])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], schema=_SCORES)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), shared.value))],
+                                             schema=_SCORES)
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(run, "doc_id long, score double"))

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtally.llm import near_duplicates as near
+from rowtally.llm.decontaminate import benchmark_matches
+from rowtally.llm.hamming import nearest_codes, sign_code
+from rowtally.llm.language_model import fit_language_model, score_texts
+from rowtally.llm.licences import known_licences, licence_scan
 from rowtally.llm.packing import pack_documents
 from rowtally.llm.quality import fit_quality, score_quality
 from rowtally.llm.token_files import read_token_files, write_token_files
@@ -23,6 +27,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, exactly or slightly edited."""
+    return benchmark_matches(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def _fold(column: str) -> Column:
     """One of five folds of documents, by the checksum of the id's text."""
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(5))
@@ -55,3 +64,23 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     corpus = write_token_files(_documents(spark, folder), new_work_dir(spark, "token-files"),
                                tokenizer_file("word_bpe_49k.json"))
     return read_token_files(spark, corpus).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence text or notice."""
+    return licence_scan(_documents(spark, folder), known_licences(spark))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth vector among all vectors."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of the documents outside fold 1."""
+    docs = _documents(spark, folder)
+    model = fit_language_model(docs.where(_fold("doc_id") != 1), new_work_dir(spark, "language-model"))
+    return (score_texts(docs, model)
+            .select("doc_id", (_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -51,7 +51,7 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
-def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
+def mapped_numbers(folder: str, name: str, kind: str) -> np.ndarray:
     """The numbers in a file: mapped into memory on a mounted folder, else read."""
     store, path = _store(folder)
     if store.get_file_info(f"{path}/{name}").size == 0:
@@ -62,6 +62,16 @@ def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
         return np.frombuffer(f.read_buffer(), dtype=kind)
 
 
+def write_numbers(folder: str, name: str, numbers: np.ndarray) -> None:
+    """Write numbers to a file that appears when it is complete."""
+    store, path = _store(folder)
+    store.create_dir(path, recursive=True)
+    own = f"{path}/writing-{uuid.uuid4().hex}"
+    with store.open_output_stream(own) as out:
+        out.write(numbers.tobytes())
+    store.move(own, f"{path}/{name}")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int = 1) -> TokenCorpus:
     """Tokenise every text, close it with ``end_id`` and write the corpus to ``folder`` (a path or URI that all tasks reach).
@@ -121,9 +131,9 @@ def read_token_files(spark: SparkSession, corpus: TokenCorpus) -> DataFrame:
         for batch in batches:
             for k in batch.column(0).to_pylist():
                 part = parts[k]
-                ids = _mapped(folder, f"{part.name}.ids", id_type)
-                offsets = _mapped(folder, f"{part.name}.offsets", "<i8")
-                doc_ids = _mapped(folder, f"{part.name}.docs", "<i8")
+                ids = mapped_numbers(folder, f"{part.name}.ids", id_type)
+                offsets = mapped_numbers(folder, f"{part.name}.offsets", "<i8")
+                doc_ids = mapped_numbers(folder, f"{part.name}.docs", "<i8")
                 for begin in range(0, part.documents, _GROUP):
                     at = offsets[begin:begin + _GROUP + 1]
                     docs = doc_ids[begin:begin + _GROUP]
