@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.llm.words import gram_hashes, hash_words, mix64, text_bytes, word_bounds
+from rowtally.llm.words import gram_hashes, hash_words, in_slices, mix64, text_bytes, word_bounds
 
 # Items with fewer words are no passage; they turn up by chance.
 MIN_WORDS = 5
@@ -195,7 +195,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_i
         index = spark.sparkContext.broadcast(ItemIndex([r.id for r in rows], pa.array([r.text for r in rows], pa.string())))
 
         def run(batches):
-            for batch in batches:
+            for batch in in_slices(batches, 1):
                 found = list(index.value.matches(Text.of(batch.column(1))))
                 rows, which, first, edits = (list(c) for c in zip(*found, strict=True)) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtally.llm.elias_fano import EliasFano
 from rowtally.llm.token_files import mapped_numbers, write_numbers
-from rowtally.llm.words import column_words, mix64
+from rowtally.llm.words import column_words, in_slices, mix64
 
 # Stands for the end of a text, which is also the word before its first one.
 END = np.uint64(0x1234567)
@@ -132,7 +132,7 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def _count_words(batches):
-    for batch in batches:
+    for batch in in_slices(batches, 0):
         words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
         yield pa.RecordBatch.from_pydict({"word": words.astype(np.int64), "n": counts})
 
@@ -149,7 +149,7 @@ def _write_words(folder: str):
 
 def _count_pairs(model: Model):
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             tokens, _ = _tokens(batch.column(0))
             distinct, at = np.unique(tokens, return_inverse=True)
             numbers, _ = _open(model).look_up(distinct)
@@ -243,7 +243,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     probability 1.
     """
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             tokens, firsts = _tokens(batch.column(1))
             distinct, at = np.unique(tokens, return_inverse=True)
             numbers, counts = _open(model).look_up(distinct)

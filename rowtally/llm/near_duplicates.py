@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.llm.components import connected_components
-from rowtally.llm.words import column_words, gram_hashes, mix64
+from rowtally.llm.words import column_words, gram_hashes, in_slices, mix64
 from rowtally.session import new_work_dir, persist_table, row_count_at_most
 
 # Bands of ROWS slots each; a pair of similarity 0.75 misses all of them with probability 2e-5.
@@ -87,7 +87,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _sketches(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             counts, prints, bands = [], [], []
             for shingles in _shingle_sets(batch, size):
                 counts.append(len(shingles))
@@ -102,7 +102,7 @@ def _sketches(size: int):
 
 def _sets(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             sets = list(_shingle_sets(batch, size))
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets), _lists([*map(parity_sketch, sets)])],
                                              schema=_SETS)

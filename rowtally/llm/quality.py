@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.llm.words import column_words, gram_hashes
+from rowtally.llm.words import column_words, gram_hashes, in_slices
 
 # Hashed n-grams share this many weights.
 BUCKETS = 1 << 20
@@ -109,7 +109,7 @@ def keep_quality(docs: DataFrame, weights: np.ndarray, least: float, text_col: s
     place = docs.columns.index(text_col)
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, place):
             yield batch.filter(pa.array(_scores(batch.column(place), shared.value) >= least))
 
     return docs.mapInArrow(run, docs.schema)
@@ -124,7 +124,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), shared.value))],
                                              schema=_SCORES)
 

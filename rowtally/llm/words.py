@@ -7,8 +7,11 @@ no Python string is made per word.  Hashes have 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -20,6 +23,8 @@ _LOWER[_SEPARATOR] = 0
 _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed at once; bounds the memory that a very long text takes.
 _SLICE_BYTES = 1 << 20
+# Bytes of text whose words a task holds at once.
+SLICE_TEXT = 8 << 20
 _POWERS = np.cumprod(np.full(4096, _BASE, dtype=np.uint64))
 
 
@@ -39,6 +44,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have at most SLICE_TEXT bytes, or one text.
+
+    Word arrays take many times a text's size, so this bounds a task's memory.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column).cast(pa.large_string()).fill_null("")).to_numpy()
+        ends = np.cumsum(sizes)
+        begin = 0
+        while begin < batch.num_rows:
+            before = int(ends[begin - 1]) if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_TEXT, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def word_bounds(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and each text's first word (one more at the end)."""
     gap = np.ones(len(values) + 1, dtype=bool)
