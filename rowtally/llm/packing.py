@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.llm.tokenize import word_tokenizer
+from rowtally.llm.words import in_slices
 
 # Rests that wait for company; with so many lengths to choose from a sequence is nearly always filled exactly.
 POOL = 1024
-# Texts tokenised at once.
-_GROUP = 200
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -158,14 +157,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_i
     def run(batches):
         tokenizer = word_tokenizer(definition.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, _GROUP):
-                part = batch.slice(begin, _GROUP)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts), strict=True):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-                    packer.add(Piece(doc_id, 0, ids, len(ids)))
-                yield packer.drain()
+        for batch in in_slices(batches, 1):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1)), strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                packer.add(Piece(doc_id, 0, ids, len(ids)))
+            yield packer.drain()
         packer.fill()
         yield packer.drain()
 

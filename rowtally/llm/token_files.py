@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtally.llm.tokenize import word_tokenizer
+from rowtally.llm.words import in_slices
 
-_GROUP = 200
+# Documents read at once.
+_GROUP = 1000
 # Stands for a missing document id in the files.
 _NO_ID = np.iinfo(np.int64).min
 _WRITTEN = "part string, documents long, tokens long, first_doc long"
@@ -92,13 +94,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, id_c
         name, own = f"part-{TaskContext.get().partitionId():06d}", f"{path}/writing-{uuid.uuid4().hex}"
         sizes, doc_ids = [0], []
         with store.open_output_stream(f"{own}.ids") as out:
-            for batch in batches:
-                for begin in range(0, batch.num_rows, _GROUP):
-                    rows = batch.slice(begin, _GROUP)
-                    doc_ids.append(rows.column(0).fill_null(_NO_ID).to_numpy())
-                    for ids in tokenizer.encode([t or "" for t in rows.column(1).to_pylist()]):
-                        out.write(np.append(ids, np.uint32(end_id)).astype(id_type).tobytes())
-                        sizes.append(len(ids) + 1)
+            for batch in in_slices(batches, 1):
+                doc_ids.append(batch.column(0).fill_null(_NO_ID).to_numpy())
+                for ids in tokenizer.encode(batch.column(1)):
+                    out.write(np.append(ids, np.uint32(end_id)).astype(id_type).tobytes())
+                    sizes.append(len(ids) + 1)
         if not doc_ids:
             store.delete_file(f"{own}.ids")
             return

@@ -2,23 +2,27 @@
 
 Byte-level and word-end vocabularies split a text at white space before they
 merge anything, so the ids of a text are those of its words, joined.  Words
-repeat a lot, and a worker gives most of them to the tokenizer only once.
+repeat a lot, and a worker gives each to the tokenizer only once.  They are
+cut, hashed and looked up as arrays; no Python object is made for a known word.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words remembered in each of two generations, at about 200 bytes each.
-REMEMBERED = 600_000
+from rowtally.llm.words import EXACT, WITHOUT_SEPARATORS, hash_words, text_bytes, word_bounds
+
+# Words remembered, by 64-bit hashes; about 30 bytes each.
+REMEMBERED = 3_000_000
 # Words joined into one text for the tokenizer.
 _TOGETHER = 500
-# Control characters that Python and tokenizers class differently, or that mark a text's first word here.
-_UNUSUAL = re.compile("[\x00\x1c-\x1f]")
-_FIRST = "\x00"
+# White space other than the six ASCII kinds, and control characters near it: such texts are encoded whole.
+_UNUSUAL = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class WordTokenizer:
@@ -32,67 +36,93 @@ class WordTokenizer:
         tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self.size)]
         # A token has one character for each byte of text it covers, and maybe a mark for the end of a word.
         self._covers = np.array([len(t.removesuffix("</w>")) for t in tokens])
-        # Vocabularies with word ends drop white space; the others keep a blank with the word after it.
+        # Vocabularies with word ends drop white space; in the others it belongs to the word after it.
         self._blanks = self._plain("a b").tolist() != [*self._plain("a"), *self._plain("b")]
-        self._ids: dict[str, bytes | None] = {}
-        self._older: dict[str, bytes | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, dtype=np.uint64)
+        self._begins = np.zeros(0, dtype=np.int64)
+        self._sizes = np.zeros(0, dtype=np.int64)
+        self._ids = np.zeros(0, dtype="<u4")
 
     def _plain(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _words(self, text: str) -> list[str]:
+    def _units(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of the parts that are encoded by themselves, and each text's first part."""
+        starts, ends, firsts = word_bounds(values, offsets)
         if not self._blanks:
-            return text.split()
-        words = text.split(" ")
-        words[0] = _FIRST + words[0]
-        return words
+            return starts, ends, firsts
+        bounds = np.union1d(ends, offsets)  # a part runs from the end of a word to the end of the next
+        return bounds[:-1], bounds[1:], np.searchsorted(bounds[:-1], offsets)
+
+    def _encode_parts(self, parts: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Encode parts, in an order of its own: their places in the list, their numbers of ids, and the ids.
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode unseen words; one that white space begins or ends is not independent of its neighbours (None)."""
+        Parts that white space begins (or that lose it) are encoded many at a time.
+        """
         if self._blanks:
-            alone = [w for w in words if w[0:1] == _FIRST or not w or w[0].isspace() or w[-1].isspace()]
-            for word in alone:
-                apart = word[0:1] == _FIRST and not word[-1].isspace() and len(word) > 1
-                self._ids[word] = self._plain(word[1:]).tobytes() if apart else None
-            words = [w for w in words if w not in self._ids]
-        groups = [words[i:i + _TOGETHER] for i in range(0, len(words), _TOGETHER)]
-        texts = ["".join([" " + w for w in group]) for group in groups]
+            joins = [i for i, p in enumerate(parts) if p[0].isspace() and not p[-1].isspace()]
+        else:
+            joins = list(range(len(parts)))
+        alone = sorted(set(range(len(parts))).difference(joins))
+        order, sizes, ids = [], [], []
+        groups = [joins[i:i + _TOGETHER] for i in range(0, len(joins), _TOGETHER)]
+        texts = [("" if self._blanks else " ").join([parts[i] for i in group]) for group in groups]
         for group, text, found in zip(groups, texts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False),
                                       strict=True):
-            if self._blanks:
-                sizes = [len(w.encode()) + 1 for w in group]
-            else:
-                sizes = [len(w.encode()) for w in self._tokenizer.normalizer.normalize_str(text).split()]
-            ids = np.array(found.ids, dtype="<u4")
-            ends, covered = np.cumsum(sizes), np.cumsum(self._covers[ids])
+            plain = [parts[i] for i in group] if self._blanks else self._tokenizer.normalizer.normalize_str(text).split()
+            own = np.array(found.ids, dtype="<u4")
+            ends, covered = np.cumsum([len(p.encode()) for p in plain]), np.cumsum(self._covers[own])
             cuts = np.searchsorted(covered, ends, side="right")
-            if len(sizes) != len(group) or not np.array_equal(covered[cuts - 1], ends):
-                for word in group:  # a word changed its length or holds a special token
-                    self._ids[word] = self._plain(" " + word).tobytes()
-                continue
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, (cuts * 4).tolist(), strict=True):
-                self._ids[word] = data[start:end]
-                start = end
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self._ids) > REMEMBERED:
-            self._older, self._ids = self._ids, {}
-        split = [[] if _UNUSUAL.search(t) else self._words(t) for t in texts]
-        unseen = set().union(*split).difference(self._ids)
-        if unseen:
-            older = self._older
-            self._ids.update([(w, older[w]) for w in unseen if w in older])
-            self._learn([w for w in unseen if w not in older])
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            found = list(map(self._ids.__getitem__, words))
-            if (text and not words) or None in found:
-                out.append(self._plain(text))
-            else:
-                out.append(np.frombuffer(b"".join(found), dtype="<u4"))
-        return out
+            if len(plain) == len(group) and np.array_equal(covered[cuts - 1], ends):
+                order += group
+                sizes.append(np.diff(cuts, prepend=0))
+                ids.append(own)
+            else:  # a part changed its length or holds a special token
+                alone += group
+        for found in self._tokenizer.encode_batch_fast([parts[i] for i in alone], add_special_tokens=False):
+            ids.append(np.array(found.ids, dtype="<u4"))
+            sizes.append([len(ids[-1])])
+        return order + alone, np.concatenate(sizes).astype(np.int64), np.concatenate(ids)
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        """Remember the ids of new parts, given with their sorted hashes."""
+        order, sizes, ids = self._encode_parts(parts)
+        begins = len(self._ids) + np.cumsum(sizes) - sizes
+        back = np.argsort(order)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._begins = np.insert(self._begins, at, begins[back])
+        self._sizes = np.insert(self._sizes, at, sizes[back])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._hashes, hashes)
+        return np.flatnonzero(np.append(self._hashes, np.uint64(0))[at] != hashes) if len(self._hashes) else np.arange(len(hashes))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; null texts are empty."""
+        values, offsets = text_bytes(texts)
+        starts, ends, firsts = self._units(values, offsets)
+        hashes = hash_words(values, starts, ends, EXACT if self._blanks else WITHOUT_SEPARATORS)
+        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self._hashes) > REMEMBERED:
+            self._forget()
+        new = self._missing(distinct)
+        if len(new):
+            data = values.tobytes()
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
+            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self._hashes, distinct)[which]
+        sizes = self._sizes[known]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        place = np.repeat(self._begins[known] - bounds[:-1], sizes) + np.arange(bounds[-1])
+        ids, cuts = self._ids[place], bounds[firsts]
+        unusual = pc.match_substring_regex(texts.fill_null(""), _UNUSUAL).to_pylist()
+        for i, whole in enumerate(unusual):
+            yield self._plain(texts[i].as_py()) if whole else ids[cuts[i]:cuts[i + 1]]
 
 
 _LOADED: dict[str, WordTokenizer] = {}

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint64)
+#: What bytes count as in hashes: as they are, without separators, and with A-Z lower-cased as well.
+EXACT = np.arange(1, 257, dtype=np.uint64)
+WITHOUT_SEPARATORS = np.where(_SEPARATOR, np.uint64(0), EXACT)
+_LOWER = WITHOUT_SEPARATORS.copy()
 _LOWER[65:91] += 32
-_LOWER += 1
-_LOWER[_SEPARATOR] = 0
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed at once; bounds the memory that a very long text takes.
@@ -76,21 +77,25 @@ def word_bounds(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_words(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's lower-cased bytes."""
+def hash_words(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _LOWER) -> np.ndarray:
+    """A 64-bit hash of each word's bytes.
+
+    ``codes`` gives what each byte counts as; by default A-Z are lower-cased.
+    Bytes between words must count as 0.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _SLICE_BYTES, side="right")))
         low, begins = int(starts[first]), starts[first:last] - starts[first]
-        codes = _LOWER[values[low:ends[last - 1]]]
-        place = np.arange(len(codes)) - np.repeat(begins, np.diff(begins, append=len(codes)))
-        if len(codes) > len(_POWERS) and int((ends[first:last] - starts[first:last]).max()) > len(_POWERS):
+        numbers = codes[values[low:ends[last - 1]]]
+        place = np.arange(len(numbers)) - np.repeat(begins, np.diff(begins, append=len(numbers)))
+        if len(numbers) > len(_POWERS) and int((ends[first:last] - starts[first:last]).max()) > len(_POWERS):
             powers = np.cumprod(np.full(int(place.max()) + 1, _BASE, dtype=np.uint64))
         else:
             powers = _POWERS
             np.minimum(place, len(_POWERS) - 1, out=place)
-        out[first:last] = np.add.reduceat(codes * powers[place], begins)
+        out[first:last] = np.add.reduceat(numbers * powers[place], begins)
         first = last
     return mix64(out)
 

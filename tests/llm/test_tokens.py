@@ -1,7 +1,10 @@
 import os
 import zlib
+from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,20 +16,23 @@ from rowtally.llm.tokenize import word_tokenizer
 
 FILES = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
 PIECES = ["a", "The", "don't", " ", "  ", "\n", "\t", "\r\n", ".", ",", "é", "Σ", "<|endoftext|>", "\x1c", "\x00", "12",
-          " ", " ", "é", "漢字", "😀", "İ"]
+          " ", " ", "é", "漢字", "😀", "İ", "\u0301", "ΑΣ", "'s"]
 ROWS = [(5, "one two three"), (2, None), (9, ""), (1, "x" * 5000 + " é漢 " * 900), (None, "no id"), (5, "one two three"),
         (3, " blanks  around \n")]
 SCHEMA = "doc_id long, text string, ids string, start int"
 
 
+@cache
+def tokenizers(name):
+    return word_tokenizer(Path(FILES[name]).read_text(encoding="utf-8")), Tokenizer.from_file(FILES[name])
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), max_size=5))
 def test_ids_equal_the_tokenizers(name, texts):
-    with open(FILES[name], encoding="utf-8") as f:
-        ours = word_tokenizer(f.read())
-    plain = Tokenizer.from_file(FILES[name])
-    assert [x.tolist() for x in ours.encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    ours, plain = tokenizers(name)
+    assert [x.tolist() for x in ours.encode(pa.array(texts, pa.string()))] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def expected(name):
