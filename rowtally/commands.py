@@ -468,12 +468,12 @@ def _stream_schema(spark, folder, name):
 def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both row tables from the folder into grid counts and return the published verdicts."""
     from rowtally.plans.series import grid_scopes
-    from rowtally.streaming.counts import file_stream, start_reconcile_stream
+    from rowtally.streaming.counts import start_reconcile_stream, table_stream
     rec = reconciler(spark, folder)
     scopes = grid_scopes(rec.manifest().where(F.col("task_name") == DEFAULT_TASK), rec.store.control(),
                          DEFAULT_STEP_MINUTES)
-    src = file_stream(spark, folder, _stream_schema(spark, folder, "source_rows"), "source_rows.parquet")
-    rep = file_stream(spark, folder, _stream_schema(spark, folder, "replica_rows"), "replica_rows.parquet")
+    src = table_stream(spark, folder, "source_rows", _stream_schema(spark, folder, "source_rows"))
+    rep = table_stream(spark, folder, "replica_rows", _stream_schema(spark, folder, "replica_rows"))
     out = f"{rec.work_dir}/stream-verdicts"
     q = start_reconcile_stream(src, rep, scopes, 12, f"{rec.work_dir}/stream-checkpoint", out)
     q.awaitTermination()
@@ -483,9 +483,9 @@ def reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def replica_freshness_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream replica_rows from the folder and return each relation's freshness after the last batch."""
-    from rowtally.streaming.counts import file_stream, start_freshness_stream
+    from rowtally.streaming.counts import start_freshness_stream, table_stream
     work = new_work_dir(spark, "freshness")
-    rep = file_stream(spark, folder, _stream_schema(spark, folder, "replica_rows"), "replica_rows.parquet")
+    rep = table_stream(spark, folder, "replica_rows", _stream_schema(spark, folder, "replica_rows"))
     q = start_freshness_stream(rep, f"{work}/checkpoint", f"{work}/out")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")

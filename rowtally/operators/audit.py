@@ -200,12 +200,15 @@ def run_summary(audit: DataFrame) -> DataFrame:
 
 
 def error_tables(audit: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Tables whose count could not be taken: in the audit history, or flagged in the manifest."""
+    """Tables whose count could not be taken: in the audit history, or flagged in the manifest.
+
+    A table that several tasks list with different problems gets the first of them by name.
+    """
     r = distinct_audit(audit).where(F.col("source_count").isNull() | F.col("target_count").isNull())
     from_audit = r.groupBy(*_TABLE).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("audit").alias("origin"), *_TABLE, F.col("n").cast("string").alias("detail"))
     from_manifest = (manifest.where(F.col("problem").isNotNull())
                      .select(F.lit("manifest").alias("origin"), F.col("source_system").alias("source_schema"),
                              F.col("table_name").alias("source_table"), F.col("problem").alias("detail"))
-                     .dropDuplicates(["origin", "source_schema", "source_table"]))
+                     .groupBy("origin", "source_schema", "source_table").agg(F.min("detail").alias("detail")))
     return from_audit.unionByName(from_manifest)

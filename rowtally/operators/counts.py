@@ -22,8 +22,6 @@ from rowtally.operators.control import control_read
 from rowtally.session import BROADCAST_ROW_LIMIT, join_small
 
 KEYS = ("task_name", "table_name")
-# Most distinct relation names sent to the scan as an IN list for file and partition pruning.
-PRUNE_LIST_LIMIT = 1000
 
 
 @dataclass(frozen=True)
@@ -68,62 +66,49 @@ def range_scopes(manifest: DataFrame, control: DataFrame, lower, upper) -> DataF
             .withColumns({"lower": lo, "upper": hi, "cutoff": lo}))
 
 
-def relation_names(scopes: DataFrame, sides=None) -> dict | None:
-    """What the scans of ``scopes`` need to read, or None when it is too much to list.
+def listed_names(scopes: DataFrame) -> DataFrame:
+    """One row of what the scans of ``scopes`` need: column names, systems per side, and the number of scopes."""
+    return scopes.agg(F.collect_set(F.lower("audit_col")).alias("audit_cols"),
+                      F.collect_set(F.lower("delete_col")).alias("delete_cols"),
+                      F.collect_set(SOURCE.scope_system).alias(SOURCE.name),
+                      F.collect_set(REPLICA.scope_system).alias(REPLICA.name),
+                      F.count(F.lit(1)).alias("scope_rows"),
+                      (F.min("task_name") == F.max("task_name")).alias("one_task"))
 
-    Per side the distinct relation systems and names (for pushed IN
-    filters), plus ``audit_cols`` and ``delete_cols``, the column names the
-    scopes refer to, so each scan reads only those columns.  One small job
-    reads them for every side at once.
-    """
-    sides = sides or (SOURCE, REPLICA)
-    cols = [F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
-    for side in sides:
-        cols += [F.col(side.scope_system).alias(f"{side.name}_sys"), F.col(side.scope_table).alias(f"{side.name}_tbl")]
-    rows = (scopes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-            .limit(PRUNE_LIST_LIMIT + 1).collect())
-    return names_from_rows(rows, sides)
+
+def names_from_row(row) -> dict:
+    """:func:`relation_names`' result from the row of :func:`listed_names`."""
+    names = {k: sorted(row[k]) for k in ("audit_cols", "delete_cols")} | {"scope_rows": row["scope_rows"]}
+    if row["one_task"]:
+        names |= {side.name: sorted(row[side.name]) for side in (SOURCE, REPLICA)}
+    return names
 
 
-def names_from_rows(rows, sides=None) -> dict | None:
-    """Build :func:`relation_names`' result from collected rows (``_a``, ``_d``, ``<side>_sys``, ``<side>_tbl``).
+def relation_names(scopes: DataFrame) -> dict:
+    """What the scans of ``scopes`` need to read, listed by one small job.
 
-    When the rows carry ``_n`` (scope rows per distinct combination) the
-    total is kept as ``scope_rows``, which lets the scans broadcast the
-    scopes without counting them again.
+    ``audit_cols`` and ``delete_cols`` are the column names that the scopes
+    refer to; a scan reads no others, however many tables there are.  Scopes of
+    a single task also name its one to three systems per side, which reach the
+    scan as pushed filters.  ``scope_rows`` is the number of scopes, so they
+    can be broadcast without a second count.
     """
-    sides = sides or (SOURCE, REPLICA)
-    if not rows or len(rows) > PRUNE_LIST_LIMIT:
-        return None
-    out = {"audit_cols": sorted({r["_a"] for r in rows if r["_a"] is not None}),
-           "delete_cols": sorted({r["_d"] for r in rows if r["_d"] is not None})}
-    if "_n" in rows[0].asDict():
-        out["scope_rows"] = sum(r["_n"] for r in rows)
-    for side in sides:
-        systems = sorted({r[f"{side.name}_sys"] for r in rows if r[f"{side.name}_sys"] is not None})
-        tables = sorted({r[f"{side.name}_tbl"] for r in rows if r[f"{side.name}_tbl"] is not None})
-        out[side.name] = (systems, tables)
-    return out
+    return names_from_row(listed_names(scopes).first())
 
 
 def audit_candidates(names):
-    return names.get("audit_cols") if names else None
+    return names["audit_cols"] if names else None
 
 
 def delete_candidates(names):
-    return names.get("delete_cols") if names else None
+    return names["delete_cols"] if names else None
 
 
 def _prune(rows: DataFrame, side: Side, names: dict | None) -> DataFrame:
-    """Restrict the scan to the relations in scope with literal IN lists when they are few.
-
-    The lists reach the Parquet reader as pushed filters (row-group and
-    partition pruning).  Beyond the limit the broadcast join alone filters.
-    """
+    """Restrict the scan to a single task's systems, as a filter that reaches the Parquet reader."""
     if not names or side.name not in names:
         return rows
-    systems, tables = names[side.name]
-    return rows.where(F.col(side.system_col).isin(systems) & F.col(side.table_col).isin(tables))
+    return rows.where(F.col(side.system_col).isin(names[side.name]))
 
 
 def _key_alias(k: str) -> str:
@@ -153,7 +138,7 @@ def scope_join(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune=
         F.col("replica_kind").alias("_kind"), F.col("dsn_value").alias("_dsn"),
         F.col("delete_col").alias("_del"), *extra)
     if prune is True:
-        prune = relation_names(scopes, (side,))
+        prune = relation_names(scopes)
     if prune:
         rows = _prune(rows, side, prune)
     cond = (F.col(side.system_col) == F.col("_sys")) & (F.col(side.table_col) == F.col("_tbl"))
@@ -175,7 +160,7 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
     the resolved audit value as ``audit_time`` / ``audit_key``.
     """
     if prune is True:
-        prune = relation_names(scopes, (side,))
+        prune = relation_names(scopes)
     joined = with_audit_values(scope_join(rows, scopes.where(counted(scopes, side)), side, keys, prune), rows,
                                audit_candidates(prune))
     time_v, key_v = F.col("_tv"), F.col("_kv")

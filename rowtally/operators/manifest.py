@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.sources.config import (AUDIT_COLS_FILE, TABLE_LIST_FILE, TARGET_ENGINES_FILE,
+from rowtally.sources.config import (AUDIT_COLS_FILE, CREDENTIAL_KEYS, TABLE_LIST_FILE, TARGET_ENGINES_FILE,
                                      TARGET_TABLES_FILE, lookup_scan, lookup_values,
                                      manifest_scan, profile_scan, split_lookup_lines)
 from rowtally.functions.text import empty_to_null, strip_edges
@@ -50,9 +50,11 @@ def cache_config(cfg: ConfigViews) -> ConfigViews:
 
     Every manifest step reads the lookups; caching them (they are
     config-sized) avoids re-parsing the raw lines in each branch.  A lost
-    cached block is simply recomputed from the config lines.
+    cached block is simply recomputed from the config lines.  Credentials are
+    left out, as cached blocks may go to disk.
     """
-    return ConfigViews(cfg.tables.cache(), cfg.lookups.cache(), cfg.profiles.cache())
+    public = cfg.lookups.where(~F.col("key").isin(*CREDENTIAL_KEYS))
+    return ConfigViews(cfg.tables.cache(), public.cache(), cfg.profiles.cache())
 
 
 def audit_column_lookup(cfg: ConfigViews) -> DataFrame:

@@ -18,7 +18,7 @@ from rowtally.sources.config import TABLE_LIST_FILE
 RANGE_FLAG = "INC"
 STEP_FLAG = "-f"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_INT_TEXT = r"^\d{1,9}$"
+_INT_TEXT = r"^\d+$"
 
 
 def _token(tokens, i):

@@ -28,7 +28,7 @@ from rowtally.operators.control import control_read
 from rowtally.operators.counts import count_pairing, with_verdict
 from rowtally.operators.manifest import ConfigViews, cache_config, manifest_build, parse_config
 from rowtally.sources.config import TABLE_LIST_FILE
-from rowtally.sources.store import ReconStore
+from rowtally.sources.store import ReconStore, written_by_runs
 from rowtally.session import persist_table
 
 RUN_KEYS = ("run_id", "task_name", "table_name")
@@ -109,32 +109,23 @@ class Reconciler:
             F.coalesce("has_control", F.lit(False)).alias("has_control"))
         return out.where(~(F.col("has_list") & F.col("has_control")))
 
-    def _check_task(self, task: str) -> dict | None:
+    def _check_task(self, task: str) -> dict:
         """Refuse a task without a table list or a control row; return its relation names.
 
-        One small job reads the task's manifest rows and whether it has a
-        control row.  The names (config-sized, capped) let the scans prune
-        to the task's relations; None means too many to list.
+        One small job reads the names and whether the task has a control row.
         """
-        from rowtally.operators.counts import PRUNE_LIST_LIMIT, names_from_rows
-        ctl = (self.store.control().where(F.col("task_name") == task)
-               .agg(F.count(F.lit(1)).alias("_ctl")))
-        cols = [F.col("source_system").alias("source_sys"), F.col("table_name").alias("source_tbl"),
-                F.col("target_system").alias("replica_sys"), F.col("target_table").alias("replica_tbl"),
-                F.lower(F.col("audit_col")).alias("_a"), F.lower(F.col("delete_col")).alias("_d")]
-        listed = self.manifest().where(F.col("task_name") == task).select(*cols, F.lit(None).cast("bigint").alias("_ctl"))
-        control_count = ctl.select(*[F.lit(None).cast("string").alias(c) for c in listed.columns[:-1]], "_ctl")
-        both = listed.limit(PRUNE_LIST_LIMIT + 1).unionByName(control_count).collect()
-        rows = [r for r in both if r["_ctl"] is None]
-        if not rows:
+        from rowtally.operators.counts import listed_names, names_from_row
+        listed = listed_names(self.manifest().where(F.col("task_name") == task))
+        stored = (self.store.control().where(F.col("task_name") == task)
+                  .agg(*[F.lit(None).cast(f.dataType).alias(f.name) for f in listed.schema.fields],
+                       F.count(F.lit(1)).alias("versions")))
+        rows = listed.withColumn("versions", F.lit(None).cast("bigint")).unionByName(stored).collect()
+        names = next(r for r in rows if r["versions"] is None)
+        if not names["scope_rows"]:
             raise ReconError(f"task {task!r} has no {TABLE_LIST_FILE} (or lists no table)")
-        if not next(r["_ctl"] for r in both if r["_ctl"] is not None):
+        if not next(r["versions"] for r in rows if r["versions"] is not None):
             raise ReconError(f"task {task!r} has no control row; refusing to guess a cut-off")
-        names = names_from_rows(rows)
-        if names is not None:
-            # A single run has one scope row per listed table.
-            names["scope_rows"] = len(rows)
-        return names
+        return names_from_row(names)
 
     def single_run(self, task: str, job_start, minutes: int = DEFAULT_STEP_MINUTES, mode: str = "cutoff",
                    lower=None, upper=None) -> DataFrame:
@@ -155,7 +146,7 @@ class Reconciler:
         the control row this run writes (same start time), the run is being
         repeated: it starts from the version below that row.
         """
-        own = (control.groupBy("task_name", F.col("recon_datetime").alias("job_start"))
+        own = (written_by_runs(control).groupBy("task_name", F.col("recon_datetime").alias("job_start"))
                .agg(F.min("version").alias("own_version")))
         versions = control.select("task_name", "version", "last_upd_value").distinct()
         r = runs.join(own, ["task_name", "job_start"], "left")
@@ -247,7 +238,11 @@ class Reconciler:
         return self.execute(runs, label=f"{label}-{_stamp(job_start)}", names=self.manifest_names())
 
     def reconcile_all_tasks(self, minutes: int = DEFAULT_STEP_MINUTES, job_start=None) -> DataFrame:
-        """Every task with a table list and a control row, each at its own cut-off."""
+        """Every task with a table list and a control row, each at its own cut-off.
+
+        The other tasks, and what each lacks, go to the store's report ``unrunnable-tasks``.
+        """
+        self.store.write_report("unrunnable-tasks", self.unrunnable_tasks())
         snap = self.reconcile_tasks(self.runnable_tasks(), minutes, job_start, label="all")
         return snap.select(*RESULT_COLUMNS)
 
@@ -358,9 +353,11 @@ class Reconciler:
     def reconcile_requests(self, requests: DataFrame) -> DataFrame:
         """Execute every valid request as its own run, all evaluated against the control table as it stands.
 
-        A resubmission repeats its run's rows and writes nothing more.
+        A resubmission repeats its run's rows and writes nothing more.  Rejected
+        requests and their reasons go to the store's report ``rejected-requests``.
         Returns one row per valid request and table of its task.
         """
+        self.store.write_report("rejected-requests", self.rejected_requests(requests))
         req = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
         runs = req.select(*RUN_COLUMNS).distinct()
         names = self.manifest_names()

@@ -10,6 +10,8 @@ appended here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written_by_runs(control: DataFrame) -> DataFrame:
+    """The control rows that runs stored: all but each task's lowest version, which no run can start before."""
+    first = control.groupBy("task_name").agg(F.min("version").alias("_first"))
+    return control.join(first, "task_name").where(F.col("version") > F.col("_first")).drop("_first")
+
+
 def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -39,6 +47,7 @@ class ReconStore:
         self.audit_path = f"{self.root}/audit"
         self.control_path = f"{self.root}/control"
         self.snapshot_path = f"{self.root}/counts"
+        self.reports: dict[str, str] = {}
         self._audit_history = audit_history
         self._control_history = control_history
 
@@ -92,10 +101,16 @@ class ReconStore:
     def append_control(self, new_rows: DataFrame) -> None:
         """Append, in one write job, the control rows not already present for the same task and run time."""
         rows = _conform(new_rows, CONTROL_SCHEMA)
-        done = self.control().select("task_name", "recon_datetime").distinct()
+        done = written_by_runs(self.control()).select("task_name", "recon_datetime").distinct()
         missing = rows.join(done, ["task_name", "recon_datetime"], "left_anti").select(*CONTROL_COLUMNS)
         missing.write.mode("append").parquet(self.control_path)
 
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        """Write a report to a folder of its own beside the tables; ``reports`` holds the latest path by name."""
+        path = f"{self.root}/reports/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self.reports[name] = path
+
     def snapshot_counts(self, counts: DataFrame, run_id: str) -> DataFrame:
         """Persist a run's counts under its id, replacing any earlier write, and read them back."""
         path = f"{self.snapshot_path}/{run_id}"

@@ -33,17 +33,35 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def _tagged_buckets(rows: DataFrame, scopes: DataFrame, side: Side, n: int, names) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """The stream of a table ``<folder>/<name>.parquet``, which is a single file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return file_stream(spark, str(path.toString()), schema)
+    return file_stream(spark, folder, schema, f"{name}.parquet")
+
+
+def _tagged_buckets(rows: DataFrame, scopes: DataFrame, side: Side, names) -> DataFrame:
     sc = scopes.where(counted(scopes, side))
     joined = scope_join(rows, sc, side, KEYS, prune=names,
                         extra=(F.col("w0").alias("_w0"), F.col("step").alias("_step")))
     time_v, key_v = resolve_columns(rows, F.col("_audit"), audit_candidates(names))
     k = scope_bucket(time_v, key_v, F.col("_audit"), F.col("_grain"), F.col("_w0"), F.col("_step"))
-    keep = k.isNotNull() & (k < n)
+    keep = k.isNotNull()
     if side is REPLICA:
         keep = keep & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(names))
-    tagged = _restore_keys(joined.withColumn("k", k).where(keep), rows, KEYS)
-    return tagged.select(*KEYS, "k", F.lit(side.name).alias("side"))
+    due = add_minutes(F.col("_w0"), k * F.col("_step"))
+    tagged = _restore_keys(joined.withColumn("due", due).where(keep), rows, KEYS)
+    return tagged.select(*KEYS, "due", F.lit(side.name).alias("side"))
+
+
+def on_grid(due_counts: DataFrame, grid: DataFrame, n: int) -> DataFrame:
+    """Counts by the cut-off from which rows are due, as counts by index on the grid that starts at ``w0``."""
+    late = F.timestamp_diff("MICROSECOND", F.col("w0"), F.col("due"))
+    step = F.col("step").cast("bigint") * 60_000_000
+    k = F.when(late <= 0, F.lit(0)).otherwise(F.floor((late - 1) / step) + 1).cast("bigint")
+    return (due_counts.join(grid.select(*KEYS, "w0", "step"), list(KEYS)).withColumn("k", k).where(F.col("k") < n)
+            .groupBy(*KEYS, "side", "k").agg(F.sum("rows").alias("rows")))
 
 
 def grid_verdicts(bucket_counts: DataFrame, scopes: DataFrame, n: int) -> DataFrame:
@@ -68,16 +86,19 @@ def start_reconcile_stream(source_stream: DataFrame, replica_stream: DataFrame,
     """Start the incremental reconciliation; verdicts are published to ``output`` after every batch.
 
     ``scopes`` comes from :func:`rowtally.plans.series.grid_scopes` and is
-    static (the manifest and the grid origin).  Returns the StreamingQuery.
+    static (the manifest and the grid origin).  State is kept by absolute
+    cut-off time, rows beyond the grid's end included, so a query may resume from
+    its checkpoint after the stored cut-off has moved by whole steps.  Another
+    step needs a new checkpoint.  Returns the StreamingQuery.
     """
     names = relation_names(scopes)
-    tagged = _tagged_buckets(source_stream, scopes, SOURCE, n, names).unionByName(
-        _tagged_buckets(replica_stream, scopes, REPLICA, n, names))
-    counts = tagged.groupBy(*KEYS, "side", "k").agg(F.count(F.lit(1)).alias("rows"))
+    tagged = _tagged_buckets(source_stream, scopes, SOURCE, names).unionByName(
+        _tagged_buckets(replica_stream, scopes, REPLICA, names))
+    counts = tagged.groupBy(*KEYS, "side", "due").agg(F.count(F.lit(1)).alias("rows"))
     grid = scopes.select(*KEYS, "w0", "step", "problem")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        grid_verdicts(batch, grid, n).write.mode("overwrite").parquet(output)
+        grid_verdicts(on_grid(batch, grid, n), grid, n).write.mode("overwrite").parquet(output)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
