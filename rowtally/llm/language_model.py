@@ -31,6 +31,8 @@ PRIOR = 1000.0
 STEPS = 24.0
 # Training tokens whose pairs one file of the second level holds.
 PAIRS_PER_FILE = 4_000_000
+# Bytes of text whose repeated words and pairs are added up before they are moved.
+COUNTED_TEXT = 8 << 20
 
 _SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
@@ -132,7 +134,7 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 
 def _count_words(batches):
-    for batch in in_slices(batches, 0):
+    for batch in in_slices(batches, 0, COUNTED_TEXT):
         words, counts = np.unique(_tokens(batch.column(0))[0], return_counts=True)
         yield pa.RecordBatch.from_pydict({"word": words.astype(np.int64), "n": counts})
 
@@ -149,7 +151,7 @@ def _write_words(folder: str):
 
 def _count_pairs(model: Model):
     def run(batches):
-        for batch in in_slices(batches, 0):
+        for batch in in_slices(batches, 0, COUNTED_TEXT):
             tokens, _ = _tokens(batch.column(0))
             distinct, at = np.unique(tokens, return_inverse=True)
             numbers, _ = _open(model).look_up(distinct)

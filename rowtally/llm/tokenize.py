@@ -8,6 +8,7 @@ cut, hashed and looked up as arrays; no Python object is made for a known word.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from rowtally.llm.words import EXACT, WITHOUT_SEPARATORS, hash_words, text_bytes, word_bounds
 
 # Words remembered, by 64-bit hashes; about 30 bytes each.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
 # Words joined into one text for the tokenizer.
 _TOGETHER = 500
 # White space other than the six ASCII kinds, and control characters near it: such texts are encoded whole.
@@ -29,6 +30,7 @@ class WordTokenizer:
     """Encodes texts as unsigned 32-bit ids, equal to those of ``Tokenizer.encode`` without special tokens."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -70,8 +72,8 @@ class WordTokenizer:
         order, sizes, ids = [], [], []
         groups = [joins[i:i + _TOGETHER] for i in range(0, len(joins), _TOGETHER)]
         texts = [("" if self._blanks else " ").join([parts[i] for i in group]) for group in groups]
-        for group, text, found in zip(groups, texts, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False),
-                                      strict=True):
+        for group, text in zip(groups, texts, strict=True):
+            found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
             plain = [parts[i] for i in group] if self._blanks else self._tokenizer.normalizer.normalize_str(text).split()
             own = np.array(found.ids, dtype="<u4")
             ends, covered = np.cumsum([len(p.encode()) for p in plain]), np.cumsum(self._covers[own])
@@ -104,7 +106,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; null texts are empty."""
-        values, offsets = text_bytes(texts)
+        unusual = pc.match_substring_regex(texts.fill_null(""), _UNUSUAL)
+        values, offsets = text_bytes(pc.if_else(unusual, pa.scalar("", texts.type), texts))
         starts, ends, firsts = self._units(values, offsets)
         hashes = hash_words(values, starts, ends, EXACT if self._blanks else WITHOUT_SEPARATORS)
         distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -120,8 +123,7 @@ class WordTokenizer:
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         place = np.repeat(self._begins[known] - bounds[:-1], sizes) + np.arange(bounds[-1])
         ids, cuts = self._ids[place], bounds[firsts]
-        unusual = pc.match_substring_regex(texts.fill_null(""), _UNUSUAL).to_pylist()
-        for i, whole in enumerate(unusual):
+        for i, whole in enumerate(unusual.to_pylist()):
             yield self._plain(texts[i].as_py()) if whole else ids[cuts[i]:cuts[i + 1]]
 
 

@@ -25,7 +25,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed at once; bounds the memory that a very long text takes.
 _SLICE_BYTES = 1 << 20
 # Bytes of text whose words a task holds at once.
-SLICE_TEXT = 8 << 20
+SLICE_TEXT = 2 << 20
 _POWERS = np.cumprod(np.full(4096, _BASE, dtype=np.uint64))
 
 
@@ -45,8 +45,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts have at most SLICE_TEXT bytes, or one text.
+def in_slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_TEXT) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have at most ``most`` bytes, or one text.
 
     Word arrays take many times a text's size, so this bounds a task's memory.
     """
@@ -56,7 +56,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.Rec
         begin = 0
         while begin < batch.num_rows:
             before = int(ends[begin - 1]) if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, before + SLICE_TEXT, side="right")))
+            end = max(begin + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -35,6 +35,13 @@ def test_ids_equal_the_tokenizers(name, texts):
     assert [x.tolist() for x in ours.encode(pa.array(texts, pa.string()))] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_unusual_white_space_does_not_shift_other_words(name):
+    ours, plain = tokenizers(name)
+    texts = ["q\u2003r", "\u2003 \u2003", "unseen1 unseen2", "a\u2003b \u2003 c", "unseen3 unseen4"]
+    assert [x.tolist() for x in ours.encode(pa.array(texts))] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def expected(name):
     plain = Tokenizer.from_file(FILES[name])
     return [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in ROWS]
