@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from rowtally.llm.tokenize import word_tokenizer
 from rowtally.llm.words import in_slices
 
-# Rests that wait for company; with so many lengths to choose from a sequence is nearly always filled exactly.
-POOL = 1024
+# Rests that wait for company; their triples alone have a thousand times as many sums as a sequence has lengths.
+POOL = 256
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])

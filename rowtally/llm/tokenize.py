@@ -56,42 +56,52 @@ class WordTokenizer:
         starts, ends, firsts = word_bounds(values, offsets)
         if not self._blanks:
             return starts, ends, firsts
-        bounds = np.union1d(ends, offsets)  # a part runs from the end of a word to the end of the next
+        # A part runs from the end of a word to the end of the next; a text's bounds are bounds of its parts as well.
+        edges = np.unique(offsets)
+        at = np.searchsorted(ends, edges)
+        absent = np.append(ends, -1)[at] != edges
+        bounds = np.insert(ends, at[absent], edges[absent])
         return bounds[:-1], bounds[1:], np.searchsorted(bounds[:-1], offsets)
 
-    def _encode_parts(self, parts: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Encode parts, in an order of its own: their places in the list, their numbers of ids, and the ids.
+    def _encode_parts(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode parts, in an order of its own: their places among the parts, their numbers of ids, and the ids.
 
         Parts that white space begins (or that lose it) are encoded many at a time.
         """
+        data = values.tobytes()
+        parts = [data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         if self._blanks:
-            joins = [i for i, p in enumerate(parts) if p[0].isspace() and not p[-1].isspace()]
+            blank = WITHOUT_SEPARATORS == 0
+            joined = blank[values[starts]] & ~blank[values[ends - 1]]
         else:
-            joins = list(range(len(parts)))
-        alone = sorted(set(range(len(parts))).difference(joins))
+            joined = np.ones(len(parts), dtype=bool)
+        joins, alone = np.flatnonzero(joined), [np.flatnonzero(~joined)]
         order, sizes, ids = [], [], []
-        groups = [joins[i:i + _TOGETHER] for i in range(0, len(joins), _TOGETHER)]
-        texts = [("" if self._blanks else " ").join([parts[i] for i in group]) for group in groups]
-        for group, text in zip(groups, texts, strict=True):
-            found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-            plain = [parts[i] for i in group] if self._blanks else self._tokenizer.normalizer.normalize_str(text).split()
-            own = np.array(found.ids, dtype="<u4")
-            ends, covered = np.cumsum([len(p.encode()) for p in plain]), np.cumsum(self._covers[own])
-            cuts = np.searchsorted(covered, ends, side="right")
-            if len(plain) == len(group) and np.array_equal(covered[cuts - 1], ends):
-                order += group
+        for i in range(0, len(joins), _TOGETHER):
+            group = joins[i:i + _TOGETHER]
+            text = (b"" if self._blanks else b" ").join([parts[k] for k in group.tolist()]).decode()
+            own = self._plain(text)
+            if self._blanks:
+                lengths = ends[group] - starts[group]
+            else:
+                lengths = [len(p.encode()) for p in self._tokenizer.normalizer.normalize_str(text).split()]
+            last, covered = np.cumsum(lengths), np.cumsum(self._covers[own])
+            cuts = np.searchsorted(covered, last, side="right")
+            if len(lengths) == len(group) and np.array_equal(covered[cuts - 1], last):
+                order.append(group)
                 sizes.append(np.diff(cuts, prepend=0))
                 ids.append(own)
             else:  # a part changed its length or holds a special token
-                alone += group
-        for found in self._tokenizer.encode_batch_fast([parts[i] for i in alone], add_special_tokens=False):
+                alone.append(group)
+        alone = np.concatenate(alone)
+        for found in self._tokenizer.encode_batch_fast([parts[k].decode() for k in alone.tolist()], add_special_tokens=False):
             ids.append(np.array(found.ids, dtype="<u4"))
             sizes.append([len(ids[-1])])
-        return order + alone, np.concatenate(sizes).astype(np.int64), np.concatenate(ids)
+        return np.concatenate([*order, alone]), np.concatenate(sizes).astype(np.int64), np.concatenate(ids)
 
-    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Remember the ids of new parts, given with their sorted hashes."""
-        order, sizes, ids = self._encode_parts(parts)
+        order, sizes, ids = self._encode_parts(values, starts, ends)
         begins = len(self._ids) + np.cumsum(sizes) - sizes
         back = np.argsort(order)
         at = np.searchsorted(self._hashes, hashes)
@@ -115,9 +125,7 @@ class WordTokenizer:
             self._forget()
         new = self._missing(distinct)
         if len(new):
-            data = values.tobytes()
-            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
-            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+            self._learn(distinct[new], values, starts[example[new]], ends[example[new]])
         known = np.searchsorted(self._hashes, distinct)[which]
         sizes = self._sizes[known]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
