@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from rowtally.session import join_small
 
-# Spellings that licence texts vary without a change of meaning: variant, canonical.
+# Spellings that licence texts vary without a change of meaning: variant, canonical.  They are replaced inside words
+# too, so "ise" covers "authorised"; no canonical spelling holds a variant.
 SPELLINGS = (
-    ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("authorised", "authorized"),
-    ("cancelled", "canceled"), ("centre", "center"), ("copyright holder", "copyright owner"),
-    ("customisation", "customization"), ("favour", "favor"), ("fulfil", "fulfill"), ("https", "http"),
-    ("initialise", "initialize"), ("labour", "labor"), ("licence", "license"), ("licenced", "licensed"),
-    ("merchantability", "merchantability"), ("organisation", "organization"), ("per cent", "percent"),
-    ("recognised", "recognized"), ("sub license", "sublicense"), ("utilisation", "utilization"), ("wilful", "willful"),
+    ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("cancelled", "canceled"), ("centre", "center"),
+    ("favour", "favor"), ("fulfill", "fulfil"), ("holder", "owner"), ("https", "http"), ("isation", "ization"),
+    ("ise", "ize"), ("labour", "labor"), ("licence", "license"), ("willful", "wilful"),
 )
 
 _MIT = """The MIT License
@@ -54,16 +52,22 @@ KNOWN = (
 )
 
 
-def canonical_text(text: Column) -> Column:
-    """A licence text without copyright lines, letter case, punctuation, line breaks and spelling variants.
+def canonical_lines(text: Column) -> Column:
+    """A text's lines without copyright notices, letter case, punctuation, blanks and spelling variants.
 
-    Each word keeps a blank on either side, so that whole words are replaced.
+    Line breaks become single newlines, so lines keep their numbers.
     """
-    kept = F.regexp_replace(text, r"(?im)^\W*(copyright\b|\(c\)|©).*$", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    lines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    kept = F.regexp_replace(lines, r"(?imd)^[^\w\n]*(copyright\b|\(c\)|©).*$", "")
+    words = F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}\n]+", " ")  # blanks keep variants from arising between words
     for variant, canonical in SPELLINGS:
-        words = F.replace(words, F.lit(f" {variant.replace(' ', '  ')} "), F.lit(f" {canonical.replace(' ', '  ')} "))
-    return F.trim(words)
+        words = F.replace(words, F.lit(variant), F.lit(canonical))
+    return F.replace(words, F.lit(" "), F.lit(""))
+
+
+def joined_lines(lines: Column) -> Column:
+    """Canonical lines as one text: where lines break does not count."""
+    return F.replace(lines, F.lit("\n"), F.lit(""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -82,12 +86,12 @@ def licence_scan(texts: DataFrame, known: DataFrame, *, id_col: str = "doc_id",
     nothing.
     """
     digest = F.sha2(F.col("canonical"), 256)
-    wanted = (known.select(F.col(licence_col).alias("licence"), canonical_text(F.col(licence_text_col)).alias("canonical"))
+    wanted = (known.select(F.col(licence_col).alias("licence"),
+                           joined_lines(canonical_lines(F.col(licence_text_col))).alias("canonical"))
               .where("canonical != ''").select("licence", digest.alias("digest")).distinct())
-    text = F.col(text_col).cast("string")
-    lines = F.split(text, r"\r\n|\n|\r")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(text), lines)).otherwise(F.array(text))
-    found = (texts.select(F.col(id_col).alias("doc_id"), F.posexplode(units).alias("line", "unit"))
-             .select("doc_id", "line", canonical_text(F.col("unit")).alias("canonical")).where("canonical != ''")
+    units = F.when(F.size("lines") > 1, F.concat(F.array("whole"), "lines")).otherwise(F.array("whole"))
+    found = (texts.select(F.col(id_col).alias("doc_id"), canonical_lines(F.col(text_col).cast("string")).alias("text"))
+             .select("doc_id", joined_lines(F.col("text")).alias("whole"), F.split("text", "\n").alias("lines"))
+             .select("doc_id", F.posexplode(units).alias("line", "canonical")).where("canonical != ''")
              .select("doc_id", "line", digest.alias("digest")))
     return join_small(found, wanted, "digest").select("doc_id", "line", "licence")
