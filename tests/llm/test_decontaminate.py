@@ -30,6 +30,24 @@ def test_finds_exact_and_edited_items_and_leaves_clean_texts(spark):
     assert benchmark_matches(frame, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_finds_items_whose_edits_are_spread_over_all_words(spark):
+    rng = random.Random(11)
+    words = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("aleve", "ontas", "irels", "ustil", "eéran")]
+    items = [(i, " ".join(rng.choices(words, k=n))) for i, n in enumerate([5, 9, 12, 25, 40, 90, 300])]
+    docs, leaks = [], {}
+    for i, text in items:  # texts with made-up typos: in every second word, and as many as count at even or random places
+        most = len(text) * 15 // 100
+        spots = [[k * 14 + 3 for k in range(len(text) // 14)], [k * len(text) // most + 2 for k in range(most)]]
+        for places in spots + [rng.sample(range(len(text)), most) for _ in range(10)]:
+            edited = "".join("#" if k in places else c for k, c in enumerate(text))
+            leaks[len(docs), i] = len(places)
+            docs.append((len(docs), f"{' '.join(rng.choices(words, k=3))} {edited} {rng.choice(words)}"))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == set(leaks)
+    assert all(r.edits <= leaks[r.doc_id, r.item_id] for r in found)
+
+
 @given(st.text("abc", min_size=1, max_size=8), st.text("abc", max_size=14))
 def test_edit_distance_is_exact(item, text):
     row = [0] * (len(text) + 1)
