@@ -10,6 +10,7 @@ every step only drops what cannot be a match.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from rowtally.llm.words import in_slices, text_bytes
 
-# Items with fewer words are no passage; they turn up by chance.
-MIN_WORDS = 5
+# Items with fewer words are no passage, unless they have so many characters; they turn up by chance.
+MIN_WORDS, MIN_CHARS = 5, 40
 # Edits allowed per 100 characters of an item.
 MAX_EDITS = 15
 # Characters of benchmark text compared in one pass over the documents; a larger benchmark takes more passes.
@@ -38,6 +39,9 @@ _SLOT_BITS = 20
 _MARGIN = 128
 # Places in the texts looked up at once, and segments compared at once; this bounds memory where a text repeats itself.
 _PLACES, _AT_ONCE = 1 << 17, 1 << 15
+# Where no blanks divide words, two characters of Chinese or Japanese, and five of Thai, Lao, Burmese or Khmer, count as one.
+_HAN, _THAI = "\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff", "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_WORD = re.compile(f"[{_HAN}]{{1,2}}|[{_THAI}]{{1,5}}|[^ {_HAN}{_THAI}]+")
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()),
                     ("edits", pa.int64())])
 
@@ -47,6 +51,11 @@ def allowed_edits(chars: int) -> int:
     return chars * MAX_EDITS // 100
 
 
+def is_passage(item: str) -> bool:
+    """Whether an item, with single blanks, is too long to turn up by chance."""
+    return len(item) >= MIN_CHARS or len(_WORD.findall(item)) >= MIN_WORDS
+
+
 class Cut(NamedTuple):
     """How an item is cut: equal segments, the edits one of them has at most, and equal pieces of a segment."""
 
@@ -203,7 +212,7 @@ class ItemIndex:
         self.passages = [text.part(a, b) for a, b in zip(text.firsts[:-1], text.ends, strict=True)]
         owners, offsets, lengths, edits, seeds = [], [], [], [], {}
         for i, passage in enumerate(self.passages):
-            if passage.count(" ") + 1 < MIN_WORDS:
+            if not is_passage(passage):
                 continue
             cut = best_cut(len(passage))
             first = int(text.firsts[i]) + _MARGIN
@@ -299,7 +308,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_i
     Every such document is found, wherever the edits are.  Returns one row per
     document and item found: ``doc_id``, ``item_id``, ``first_word`` (where the
     passage begins) and ``edits``.  Letter case and the kind and amount of white
-    space do not count.  Clean documents have no row; nor do null or empty texts, and items of fewer than five words.
+    space do not count.  Clean documents have no row; nor do null or empty texts, and items of fewer than five words
+    and 40 characters.  Words are estimated from characters in scripts without blanks.
     The benchmark is compared in blocks of bounded size, each in one pass over
     the documents, so neither side is shuffled.
     """

@@ -48,6 +48,15 @@ def test_finds_items_whose_edits_are_spread_over_all_words(spark):
     assert all(r.edits <= leaks[r.doc_id, r.item_id] for r in found)
 
 
+def test_finds_items_in_scripts_without_blanks_and_of_few_long_words(spark):
+    items = [(1, "水在标准大气压下多少度沸腾"), (2, "เมืองหลวงของประเทศไทยคือเมืองอะไร"), (3, "日本の首都はどこですか"), (4, "水沸腾"), (5, "the capital"),
+             (6, "Donaudampfschifffahrtsgesellschaft Hauptversammlungsprotokoll")]
+    docs = [(i, f"前文。{text}?后文 the end") for i, text in items] + [(7, "水在标准的大气压下多少度沸腾")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (6, 6, 0), (7, 1, 1)]
+
+
 @given(st.text("abc", min_size=1, max_size=8), st.text("abc", max_size=14))
 def test_edit_distance_is_exact(item, text):
     row = [0] * (len(text) + 1)
