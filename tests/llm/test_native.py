@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtally.llm.chat import format_conversations, formatted_text, read_turns, text_part, trained_text
 from rowtally.llm.hamming import nearest_codes
-from rowtally.llm.licences import known_licences, licence_scan
+from rowtally.llm.licences import TEXTS, known_licences, licence_scan
 from rowtally.llm.revisits import resolve_revisits
 
 # Made-up turns that imitate the template's control strings and escapes.
@@ -50,6 +50,19 @@ def test_licences_match_as_whole_texts_or_lines_only(spark):
     assert found == [(1, 0, "MIT"), (3, 2, "CC-BY-4.0"), (8, 0, "CC-BY-4.0"), (8, 0, "CC-BY-4.0")]
 
 
+def test_common_licences_match_in_full_and_by_notice(spark):
+    texts = {f.stem: f.read_text() for f in TEXTS.glob("*.txt")}
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].replace(
+        "the copyright holder nor", "Example Corp. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE CORP. AND")
+    rows = [("BSD-3-Clause", bsd), ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), ("GPL-2.0", texts["GPL-2.0"].replace("\n", "\r\n")),
+            ("MIT", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + texts["MIT"]), ("LGPL-2.1", texts["LGPL-2.1"]), ("MPL-2.0", texts["MPL-2.0"]),
+            ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."), ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+            (None, texts["GPL-3.0"] + "more"), (None, texts["MIT"].replace("free of charge", "for a fee"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licence_scan(docs, known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, licence) for i, (licence, _) in enumerate(rows) if licence]
+
+
 @pytest.mark.parametrize("n, k", [(0, 3), (2, 3), (400, 5)])
 def test_nearest_codes_equal_brute_force(spark, n, k):
     rng = random.Random(n)
