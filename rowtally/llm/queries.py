@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtally.llm import near_duplicates as near
 from rowtally.llm.decontaminate import benchmark_matches
+from rowtally.llm.hard_negatives import hard_negatives
 from rowtally.llm.hamming import nearest_codes, sign_code
 from rowtally.llm.language_model import fit_language_model, score_texts
 from rowtally.llm.licences import known_licences, licence_scan
@@ -84,3 +85,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (score_texts(docs, model)
             .select("doc_id", (_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return hard_negatives(vectors.select("vec_id", "embedding", label.alias("label"), (F.col("vec_id") % 100 == 0).alias("anchor")))
