@@ -14,6 +14,7 @@ from rowtally.llm.hamming import nearest_codes, sign_code
 from rowtally.llm.language_model import fit_language_model, score_texts
 from rowtally.llm.licences import known_licences, licence_scan
 from rowtally.llm.packing import pack_documents
+from rowtally.llm.phrases import collocations
 from rowtally.llm.quality import fit_quality, score_quality
 from rowtally.llm.token_files import read_token_files, write_token_files
 from rowtally.session import new_work_dir
@@ -92,3 +93,8 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return hard_negatives(vectors.select("vec_id", "embedding", label.alias("label"), (F.col("vec_id") % 100 == 0).alias("anchor")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that stand out most from their parts."""
+    return collocations(_documents(spark, folder))

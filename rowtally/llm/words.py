@@ -61,10 +61,14 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_
             begin = end
 
 
-def word_bounds(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and each text's first word (one more at the end)."""
+def word_bounds(values: np.ndarray, offsets: np.ndarray,
+                separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and each text's first word (one more at the end).
+
+    ``separator`` tells for each byte whether it lies between words.
+    """
     gap = np.ones(len(values) + 1, dtype=bool)
-    np.take(_SEPARATOR, values, out=gap[1:])
+    np.take(separator, values, out=gap[1:])
     edge = gap[:-1].copy()
     inner = offsets[:-1][offsets[:-1] < len(values)]
     edge[inner] = True
