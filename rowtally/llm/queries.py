@@ -16,6 +16,7 @@ from rowtally.llm.licences import known_licences, licence_scan
 from rowtally.llm.packing import pack_documents
 from rowtally.llm.phrases import collocations
 from rowtally.llm.quality import fit_quality, score_quality
+from rowtally.llm.repeated_passages import remove_repeated_passages
 from rowtally.llm.token_files import read_token_files, write_token_files
 from rowtally.session import new_work_dir
 
@@ -98,3 +99,10 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language that stand out most from their parts."""
     return collocations(_documents(spark, folder))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to earlier ones in strings of 50 bytes, and a digest of what stays."""
+    out = remove_repeated_passages(_documents(spark, folder))
+    return out.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
