@@ -144,21 +144,38 @@ class Reconciler:
 
         Normally that is the task's current row.  When the task already holds
         the control row this run writes (same start time), the run is being
-        repeated: it starts from the version below that row.
+        repeated: it starts from the version below that row.  Several new runs
+        of one task follow each other by start time, so each begins where the
+        steps of those before it lead.
         """
         own = (written_by_runs(control).groupBy("task_name", F.col("recon_datetime").alias("job_start"))
                .agg(F.min("version").alias("own_version")))
         versions = control.select("task_name", "version", "last_upd_value").distinct()
-        r = runs.join(own, ["task_name", "job_start"], "left")
+        profiles = self.cfg.profiles.select("task_name", "source_engine", "audit_col_type")
+        stored = control_read(control).select("task_name", F.upper("source_db_type").alias("stored_engine"))
+        r = (runs.join(own, ["task_name", "job_start"], "left").join(profiles, "task_name", "left")
+             .join(stored, "task_name", "left").withColumn("engine", F.coalesce("source_engine", "stored_engine"))
+             .withColumn("step", step_minutes(F.col("engine"), F.col("step_minutes"))))
+        new = F.col("own_version").isNull()
+        before = (Window.partitionBy("task_name").orderBy("job_start", "run_id")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        r = r.withColumns({name: F.when(new, F.coalesce(F.sum(F.when(new, amount)).over(before), F.lit(0))).otherwise(0)
+                           for name, amount in (("runs_before", F.lit(1)), ("minutes_before", F.col("step")))})
         prior = (r.join(versions, "task_name")
                  .where(F.col("own_version").isNull() | (F.col("version") < F.col("own_version")))
                  .groupBy("run_id").agg(F.max(F.struct("version", "last_upd_value")).alias("p")))
         return r.join(prior, "run_id").select(
-            *RUN_COLUMNS, F.col("p.version").alias("base_version"), F.col("p.last_upd_value").alias("stored_cutoff"))
+            *RUN_COLUMNS, (F.col("p.version") + F.col("runs_before")).alias("base_version"),
+            add_minutes(F.col("p.last_upd_value"), F.col("minutes_before")).alias("stored_cutoff"),
+            "engine", "audit_col_type", "step")
+
+    def count_pairs(self, scopes: DataFrame, names) -> DataFrame:
+        """Scopes with the counts of both sides."""
+        return count_pairing(self.inputs.source_rows, self.inputs.replica_rows, scopes, RUN_KEYS, names)
 
     def _scopes(self, runs: DataFrame) -> DataFrame:
         is_range = F.col("mode") == "range"
-        return (self.manifest().join(runs, "task_name")
+        return (self.manifest().join(runs.select(*RUN_COLUMNS, "stored_cutoff"), "task_name")
                 .withColumns({
                     "lower": F.when(is_range, F.col("lower")),
                     "upper": F.when(is_range, F.col("upper")).otherwise(F.col("stored_cutoff")),
@@ -175,10 +192,9 @@ class Reconciler:
         :func:`rowtally.operators.counts.relation_names`).
         """
         control = self.store.control()
-        starts = self._start_points(runs, control)
+        starts = persist_table(self._start_points(runs, control), f"{self.work_dir}/starts-{uuid.uuid4().hex}")
         scopes = self._scopes(starts)
-        pairs = with_verdict(count_pairing(self.inputs.source_rows, self.inputs.replica_rows, scopes, RUN_KEYS,
-                                           names))
+        pairs = with_verdict(self.count_pairs(scopes, names))
         keep = ("run_id", "task_name", "table_name", "mode", "job_start", "replica_kind", "target_system",
                 "target_table", "audit_col", "cutoff", "source_count", "target_count", "diff_count",
                 "recon_status", "run_status")
@@ -190,20 +206,13 @@ class Reconciler:
         return snap
 
     def _control_rows(self, starts: DataFrame) -> DataFrame:
-        """One control row per run; several runs of a task chain their versions in start order."""
-        prof = self.cfg.profiles.select("task_name", "source_engine", "audit_col_type")
-        cur = control_read(self.store.control()).select("task_name", F.col("source_db_type").alias("_db_type"))
-        r = starts.join(prof, "task_name", "left").join(cur, "task_name", "left")
-        engine = F.coalesce(F.col("source_engine"), F.upper(F.col("_db_type")))
-        r = r.withColumn("_step", step_minutes(engine, F.col("step_minutes")))
-        order = Window.partitionBy("task_name").orderBy("job_start", "run_id")
-        upto = order.rowsBetween(Window.unboundedPreceding, 0)
-        return r.select(
+        """The control row that each run stores: one version and one step on from where it started."""
+        return starts.select(
             "task_name",
-            (F.col("base_version") + F.row_number().over(order)).cast("bigint").alias("version"),
-            add_minutes(F.col("stored_cutoff"), F.sum("_step").over(upto)).alias("last_upd_value"),
+            (F.col("base_version") + 1).cast("bigint").alias("version"),
+            add_minutes(F.col("stored_cutoff"), F.col("step")).alias("last_upd_value"),
             F.col("job_start").alias("recon_datetime"),
-            engine.alias("source_db_type"),
+            F.col("engine").alias("source_db_type"),
             "audit_col_type",
             F.col("step_minutes").cast("int").alias("recon_frequency_in_mins"))
 
@@ -337,28 +346,44 @@ class Reconciler:
 
     # -- requests ---------------------------------------------------------
     def request_runs(self, requests: DataFrame) -> DataFrame:
-        """Valid requests with their run: resubmissions (same task, args, start) share one run id."""
+        """All requests with their run; ``reason`` says why some run nothing.
+
+        Resubmissions (same task, arguments and start) share one run.  Besides
+        requests that fail validation, those of tasks without a control row are
+        rejected ('no_control'), and of different runs of a task that start within
+        one second all but the one requested first ('same_second'), as their audit
+        ids would coincide.
+        """
         from rowtally.operators.requests import run_request_parse
-        parsed = run_request_parse(requests, self.inputs.config_lines)
-        valid = parsed.where(F.col("valid")).join(requests.select("request_id", "args", "job_start"), "request_id")
-        run_id = F.concat_ws("#", job_id(F.col("task_name"), F.col("job_start")), F.col("args"))
-        return valid.withColumn("run_id", run_id)
+        parsed = (run_request_parse(requests, self.inputs.config_lines)
+                  .join(requests.select("request_id", "args", "job_start"), "request_id")
+                  .withColumn("run_id", F.concat_ws("#", job_id(F.col("task_name"), F.col("job_start")),
+                                                    F.col("job_start").cast("string"), F.col("args"))))
+        known = self.store.control().select("task_name", F.lit(True).alias("known")).distinct()
+        second = ["task_name", "second"]
+        parsed = parsed.withColumn("second", stamp(F.col("job_start"))).join(known, "task_name", "left")
+        first = (parsed.where("valid AND known").groupBy(*second)
+                 .agg(F.min_by("run_id", "request_id").alias("first_run")))
+        reason = (F.when(~F.col("valid"), F.col("reason")).when(F.col("known").isNull(), "no_control")
+                  .when(F.col("run_id") != F.col("first_run"), "same_second"))
+        return parsed.join(first, second, "left").withColumn("reason", reason).drop("valid", "known", "second", "first_run")
 
     def rejected_requests(self, requests: DataFrame) -> DataFrame:
-        """Requests that fail validation, with the reason; they run nothing."""
-        from rowtally.operators.requests import run_request_parse
-        return run_request_parse(requests, self.inputs.config_lines).where(~F.col("valid")).select(
-            "request_id", "task_name", "reason")
+        """Requests that run nothing, with the reason."""
+        return self.request_runs(requests).where(F.col("reason").isNotNull()).select("request_id", "task_name", "reason")
 
     def reconcile_requests(self, requests: DataFrame) -> DataFrame:
-        """Execute every valid request as its own run, all evaluated against the control table as it stands.
+        """Execute every valid request as its own run; a task's runs follow each other by start time.
 
-        A resubmission repeats its run's rows and writes nothing more.  Rejected
-        requests and their reasons go to the store's report ``rejected-requests``.
-        Returns one row per valid request and table of its task.
+        Each run counts at the cut-off that the run before it stores, range runs
+        included.  A resubmission repeats its run's rows and writes nothing more.
+        Rejected requests and their reasons go to the store's report
+        ``rejected-requests``.  Returns one row per request of a run and table of its task.
         """
-        self.store.write_report("rejected-requests", self.rejected_requests(requests))
-        req = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
+        judged = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
+        self.store.write_report("rejected-requests", judged.where(F.col("reason").isNotNull()).select(
+            "request_id", "task_name", "reason"))
+        req = judged.where(F.col("reason").isNull())
         runs = req.select(*RUN_COLUMNS).distinct()
         names = self.manifest_names()
         if names is not None:

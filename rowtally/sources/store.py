@@ -90,11 +90,13 @@ class ReconStore:
     def append_audit(self, new_rows: DataFrame, known_rows: int | None = None) -> None:
         """Append, in one write job, each new row whose recon_id is not yet present.
 
+        Of new rows that share an id, the first in column order is appended.
         The files to read are listed when the write is planned, so the job
         never reads what it appends.  ``known_rows`` is an upper bound on the
         new rows when the caller has one.
         """
-        rows = _conform(new_rows, AUDIT_SCHEMA)
+        others = [c for c in AUDIT_COLUMNS if c != "recon_id"]
+        rows = _conform(new_rows, AUDIT_SCHEMA).groupBy("recon_id").agg(F.min(F.struct(*others)).alias("r")).select("recon_id", "r.*")
         missing = rows.join(self.present_audit_ids(rows, known_rows), "recon_id", "left_anti").select(*AUDIT_COLUMNS)
         missing.write.mode("append").parquet(self.audit_path)
 

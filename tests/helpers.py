@@ -1,7 +1,18 @@
 import datetime as dt
+import pathlib
+import re
 
 import duckdb
 
+import rowtally
+
+SQL_FILES = {p.stem: p for p in sorted(pathlib.Path(rowtally.__file__).parent.rglob("*.sql"))}
+
+
+def sql_text(name: str) -> str:
+    """A query's SQL; a name in braces stands for the SQL of that query."""
+    return re.sub(r"\{([a-z_]+)\}", lambda m: sql_text(m[1]), SQL_FILES[name].read_text())
+
 TABLES = ("recon_config_lines", "relation_catalog", "source_rows", "replica_rows", "recon_control", "recon_audit",
           "run_requests")
 
