@@ -22,8 +22,11 @@ from rowtally.operators import control as control_ops
 from rowtally.operators import counts as count_ops
 from rowtally.operators import diagnostics as diag_ops
 from rowtally.operators import filters as filter_ops
+from rowtally.functions.verdicts import diff_count, recon_status
 from rowtally.operators import manifest as manifest_ops
+from rowtally.operators import replica_state as state_ops
 from rowtally.operators import requests as request_ops
+from rowtally.operators.audit_migration import migrate_history
 from rowtally.plans.reconcile import Reconciler, ReconInputs
 from rowtally.session import new_work_dir, persist_table
 from rowtally.sources import config as config_src
@@ -383,6 +386,49 @@ def row_value_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diag_ops.row_value_diff(t.source_rows, t.replica_rows, m)
 
 
+def difference_causes(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    return state_ops.difference_causes(t.source_rows, t.replica_rows, scopes, _names(spark, folder))
+
+
+def row_checksum_diff(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return state_ops.row_checksum_diff(t.source_rows, t.replica_rows, m)
+
+
+def replica_settle_times(spark: SparkSession, folder: str) -> DataFrame:
+    t, _, m = _manifest(spark, folder)
+    return state_ops.replica_settle_times(t.source_rows, t.replica_rows, m)
+
+
+def replica_repair_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the changes that repair every replica as rows of its change feed, and return them.
+
+    Replica relations that several sources feed are left out; the store's report
+    ``unrepaired-replicas`` lists them.
+    """
+    t, _, m = _manifest(spark, folder)
+    store = ReconStore(spark, new_work_dir(spark, "repair"))
+    store.write_report("unrepaired-replicas", state_ops.replica_pairs(m).where("pairs > 1").select("target_db", "target_table", "pairs"))
+    changes = state_ops.repair_changes(t.source_rows, t.replica_rows, m)
+    feed = persist_table(state_ops.repair_feed(changes, t.replica_rows, ntz(DEFAULT_NOW)), f"{store.root}/feed")
+    return feed.select("target_db", "target_table", "row_id", "op", "dsn", *state_ops.COMPARED)
+
+
+def replica_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the compacted change feed, reconcile every task on it and compare with the feed as it was."""
+    t, _, _, scopes = _cutoff_scopes(spark, folder)
+    names = _names(spark, folder)
+    compacted = persist_table(state_ops.compact_feed(t.replica_rows), f"{new_work_dir(spark, 'compacted')}/replica_rows")
+    keys = list(count_ops.KEYS)
+    before = count_ops.with_verdict(count_ops.count_pairing(t.source_rows, t.replica_rows, scopes, names=names))
+    after = count_ops.target_counts_union(compacted, scopes, names).select(*keys, F.col("target_count").alias("count_after"))
+    both = before.select(*keys, "source_count", F.col("target_count").alias("count_before"),
+                         F.col("recon_status").alias("status_before")).join(after, keys)
+    status = recon_status(diff_count(F.col("source_count"), F.col("count_after")))
+    return both.select(*keys, "source_count", "count_before", "count_after", "status_before", status.alias("status_after"))
+
+
 # -- requests and control history ----------------------------------------------
 def run_request_parse(spark: SparkSession, folder: str) -> DataFrame:
     return request_ops.run_request_parse(read_table(spark, folder, "run_requests"),
@@ -446,6 +492,17 @@ def audit_id_check(spark: SparkSession, folder: str) -> DataFrame:
     return audit_ops.audit_id_check(read_table(spark, folder, "recon_audit"))
 
 
+def audit_history_migrate(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corrected audit history as a table and return it.
+
+    Rows that cannot be repaired go, with the reason, to the store's report ``quarantined-audit``.
+    """
+    store = ReconStore(spark, new_work_dir(spark, "migrated-audit"))
+    rows = persist_table(migrate_history(read_table(spark, folder, "recon_audit")), f"{store.root}/judged")
+    store.write_report("quarantined-audit", rows.where(F.col("reason").isNotNull()))
+    return persist_table(rows.where(F.col("reason").isNull()).drop("reason"), store.audit_path)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit_ops.run_summary(read_table(spark, folder, "recon_audit"))
 

@@ -132,7 +132,8 @@ def failure_streaks(audit: DataFrame, k: int = 2) -> DataFrame:
 def audit_count_trend(audit: DataFrame) -> DataFrame:
     """How each table's audited source count moved between consecutive runs; drops are flagged."""
     r = distinct_audit(audit).where(F.col("source_count").isNotNull())
-    order = _run_order()
+    order = Window.partitionBy(*_TABLE).orderBy(
+        F.col("last_upd_value").asc_nulls_last(), F.col("recon_start").asc_nulls_last(), "source_count")
     r = r.withColumn("prev_count", F.lag("source_count").over(order))
     change = F.col("source_count") - F.col("prev_count")
     return r.select(*_TABLE, "last_upd_value", "recon_start", "source_count", "prev_count",
@@ -202,7 +203,7 @@ def run_summary(audit: DataFrame) -> DataFrame:
 def error_tables(audit: DataFrame, manifest: DataFrame) -> DataFrame:
     """Tables whose count could not be taken: in the audit history, or flagged in the manifest.
 
-    A table that several tasks list with different problems gets the first of them by name.
+    A table that several tasks list appears once, with all its problems in alphabetical order.
     """
     r = distinct_audit(audit).where(F.col("source_count").isNull() | F.col("target_count").isNull())
     from_audit = r.groupBy(*_TABLE).agg(F.count(F.lit(1)).alias("n")).select(
@@ -210,5 +211,6 @@ def error_tables(audit: DataFrame, manifest: DataFrame) -> DataFrame:
     from_manifest = (manifest.where(F.col("problem").isNotNull())
                      .select(F.lit("manifest").alias("origin"), F.col("source_system").alias("source_schema"),
                              F.col("table_name").alias("source_table"), F.col("problem").alias("detail"))
-                     .groupBy("origin", "source_schema", "source_table").agg(F.min("detail").alias("detail")))
+                     .groupBy("origin", "source_schema", "source_table")
+                     .agg(F.array_join(F.array_sort(F.collect_set("detail")), ",").alias("detail")))
     return from_audit.unionByName(from_manifest)

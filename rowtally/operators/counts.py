@@ -173,6 +173,17 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
     return _restore_keys(kept.drop("_tv", "_kv"), rows, keys)
 
 
+def scope_flags(rows: DataFrame, scopes: DataFrame, side: Side, names=None) -> DataFrame:
+    """Every row of the scopes' relations with ``in_time`` (its audit value is in scope) and ``in_scope`` (it counts)."""
+    joined = with_audit_values(scope_join(rows, scopes, side, KEYS, names), rows, audit_candidates(names))
+    counts = F.lit(True)
+    if side is REPLICA:
+        counts = replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(names))
+    flagged = (joined.withColumn("in_time", _joined_scope_predicate(rows.sparkSession))
+               .withColumn("in_scope", F.col("in_time") & F.coalesce(counts, F.lit(False))))
+    return _restore_keys(flagged.drop("_tv", "_kv"), rows, KEYS)
+
+
 _PREDICATES: dict = {}
 
 
