@@ -3,16 +3,20 @@
 Every window of ``length`` bytes has a key: the smallest hash of the shorter runs in
 it.  Equal windows have equal keys, and neighbouring windows mostly share one, so
 texts fall into short pieces by key.  Only pieces whose key occurs in several
-documents go on.  Pieces are dealt to groups by key; each group sorts the suffixes
-of its distinct pieces, and neighbours that agree in their first ``length`` bytes
-are the repeated windows.  Their first document then decides what others lose.
+documents go on.  Where all pieces of a key are the same, their windows are settled.
+The other pieces are dealt to groups by key; each group sorts the suffixes of its
+distinct pieces, and neighbours that agree in their first ``length`` bytes are the
+repeated windows.  Their first document then decides what others lose.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ from rowtally.session import new_work_dir, persist_table
 
 # Bytes of text cut into pieces at once, and bytes whose keys (or keys whose pieces) one group compares.
 SLICE, BYTES_PER_GROUP, KEYS_PER_GROUP = 2 << 20, 48 << 20, 12_000
-# Pieces of one key beyond which each of its windows is a piece of its own, so that no group gathers them all.
+# Distinct pieces of one key beyond which each of its windows is a piece of its own, so that no group gathers them all.
 COMMON = 5000
 # Most windows of a piece; only periodic texts have longer runs of one key.
 _MOST = 256
@@ -52,10 +56,14 @@ class Pieces:
         self._inverse = inverse
         windows = max(0, len(values) - length + 1)
         run = (length + 1) // 2 - 1 if length > 3 else 1
-        least = mix64((self._sums[run:] - self._sums[:-run]) * inverse[:max(0, len(values) + 1 - run)])
+        least = self._sums[run:] - self._sums[:-run]
+        least *= inverse[:len(least)]
+        # The upper bits of the product are mixed well enough to order the runs.
+        least ^= least >> np.uint64(32)
+        least *= np.uint64(_BASE)
         span, wanted = 1, length - run + 1
         while 2 * span <= wanted:
-            least = np.minimum(least[:-span], least[span:])
+            least = np.minimum(least[:-span], least[span:], out=least[:-span])
             span *= 2
         if windows and span < wanted:
             least = np.minimum(least[:windows], least[wanted - span:wanted - span + windows])
@@ -72,7 +80,7 @@ class Pieces:
             first, count = np.repeat(first, parts) + part * _MOST, np.repeat(count, parts)
             count = np.minimum(count - part * _MOST, _MOST)
         self.first, self.count, self.row = first, count, row[first]
-        self.key = mix64(least[first] + np.uint64(_BASE))
+        self.key = mix64(least[first] + np.uint64(_BASE)) & ~np.uint64(1)
 
     def _hashes(self, starts: np.ndarray, size) -> np.ndarray:
         return mix64((self._sums[starts + size] - self._sums[starts]) * self._inverse[starts])
@@ -89,7 +97,7 @@ class Pieces:
             self.first = np.repeat(self.first, number) + step
             self.count = np.where(at, 1, np.repeat(self.count, number))
             self.row = np.repeat(self.row, number)
-            self.key = np.where(at, self._hashes(self.first, self.length), np.repeat(self.key, number))
+            self.key = np.where(at, self._hashes(self.first, self.length), np.repeat(self.key, number)) & ~np.uint64(1)
 
     def prints(self) -> np.ndarray:
         """A 64-bit hash of each piece's bytes."""
@@ -112,54 +120,111 @@ def _cut(batches, column: int, length: int):
             yield batch, at, Pieces(part, np.array([0, len(part)]), length)
 
 
+def _planes(numbers: np.ndarray, low: int = 0) -> bytes:
+    """Numbers by byte position from byte ``low`` on; the upper bytes of sorted numbers compress to little."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T[low:].tobytes()
+
+
+def _numbers(planes: list[bytes], low: int = 0) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(8 - low, -1) for x in planes]
+    out = np.zeros((sum(p.shape[1] for p in parts), 8), dtype=np.uint8)
+    out[:, low:] = np.concatenate(parts, axis=1).T
+    return out.view(np.uint64).ravel()
+
+
+def _in_parts(part: np.ndarray, low: int = 0, **columns: np.ndarray):
+    """One row per part, which holds the part's share of each column as bytes."""
+    order = np.argsort(part, kind="stable")
+    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for at in np.split(order, begins[1:]) if len(order) else []:
+        yield pa.RecordBatch.from_pydict({"part": pa.array([int(part[at[0]])], pa.int64())}
+                                         | {name: [_planes(values[at], low)] for name, values in columns.items()})
+
+
 def _count_keys(length: int, parts: int):
-    """Distinct keys of each slice by group; the lowest bit says whether several of its documents have the key."""
+    """The upper 47 bits of each slice's distinct keys; one bit more says whether several of its documents have the key."""
     def run(batches):
         for _, _, pieces in _cut(batches, 1, length):
             order = np.lexsort((pieces.row, pieces.key))
             keys, rows = pieces.key[order], pieces.row[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-            counts = np.diff(first, append=len(keys))
-            several = rows[first] != rows[first + counts - 1]
-            keys = (keys[first] & ~np.uint64(1)) | several.astype(np.uint64)
-            part = (keys >> np.uint64(1)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            begins = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
-            for at in np.split(order, begins[1:]) if len(order) else []:
-                yield pa.RecordBatch.from_pydict({"part": pa.array([int(part[at[0]])], pa.int64()), "keys": [keys[at].tobytes()],
-                                                  "counts": [counts[at].astype(np.int32).tobytes()]})
+            first = np.flatnonzero(_changes(keys))
+            several = rows[first] != rows[np.append(first[1:], len(rows)) - 1] if len(first) else np.zeros(0, bool)
+            keys = keys[first] >> np.uint64(17)
+            yield from _in_parts((keys % np.uint64(parts)).astype(np.int64), 2,
+                                 keys=(keys << np.uint64(17)) | (several.astype(np.uint64) << np.uint64(16)))
     return run
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the one before it."""
+    out = np.zeros(len(columns[0]), dtype=bool)
+    for c in columns:
+        out[1:] |= c[1:] != c[:-1]
+    out[:1] = True
+    return out
+
+
 def _repeated_keys(rows: pd.DataFrame) -> pd.DataFrame:
-    """Keys that occur in several documents, and whether they are common."""
-    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]])
-    counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] >> np.uint64(1) != keys[:-1] >> np.uint64(1)))
-    sizes = np.diff(first, append=len(keys))
-    several = (sizes > 1) | ((keys[first] & np.uint64(1)) == 1)
-    total = np.add.reduceat(counts.astype(np.int64), first)[several]
-    return pd.DataFrame({"key": (keys[first][several] & ~np.uint64(1)).view(np.int64), "common": total > COMMON})
+    """Keys that occur in several documents, by their upper bits."""
+    keys = np.sort(_numbers(rows["keys"], 2)) >> np.uint64(16)
+    first = np.flatnonzero(_changes(keys >> np.uint64(1)))
+    several = (np.diff(first, append=len(keys)) > 1) | ((keys[first] & np.uint64(1)) == 1)
+    return pd.DataFrame({"key": (keys[first][several] >> np.uint64(1) << np.uint64(17)).view(np.int64)})
+
+
+def _key_pieces(length: int, repeated: KeyFilter, groups: int):
+    """The distinct pieces of each slice's repeated keys, by hash, with their first document."""
+    def run(batches):
+        for batch, _, pieces in _cut(batches, 1, length):
+            pieces.select(passes(repeated, pieces.key))
+            docs, prints = batch.column(0).to_numpy()[pieces.row], pieces.prints()
+            order = np.lexsort((docs, prints, pieces.key))
+            order = order[_changes(pieces.key[order], prints[order])]
+            keys = pieces.key[order]
+            yield from _in_parts((keys // np.uint64(2) % np.uint64(groups)).astype(np.int64), keys=keys, prints=prints[order], docs=docs[order])
+    return run
+
+
+def _settled_keys(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each key with its number of distinct pieces and, if there is one, that piece and its first document."""
+    keys, prints, docs = (_numbers(rows[c]) for c in ("keys", "prints", "docs"))
+    docs = docs.view(np.int64)
+    order = np.lexsort((docs, prints, keys))
+    order = order[_changes(keys[order], prints[order])]
+    first = np.flatnonzero(_changes(keys[order]))
+    at = order[first]
+    return pd.DataFrame({"key": keys[at].view(np.int64), "print": prints[at].view(np.int64), "first_doc": docs[at],
+                         "pieces": np.diff(first, append=len(order))})
+
 
+class Known(NamedTuple):
+    """Which keys occur in several documents, have different pieces, and have very many of them."""
 
-def _shared(pieces: Pieces, repeated: KeyFilter, common: KeyFilter) -> None:
-    """Keep the pieces that may be repeated, and split those with very common keys."""
-    pieces.select(np.flatnonzero(passes(repeated, pieces.key & ~np.uint64(1))))
-    pieces.split(passes(common, pieces.key & ~np.uint64(1)))
+    repeated: KeyFilter
+    mixed: KeyFilter
+    common: KeyFilter
 
 
-def _distinct_pieces(length: int, repeated: KeyFilter, common: KeyFilter, groups: int):
+def _distinct_pieces(length: int, known: Known, groups: int):
+    """The bytes of each task's distinct pieces whose keys have others too; again only for a smaller document."""
     def run(batches):
+        sent, sent_docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch, _, pieces in _cut(batches, 1, length):
-            _shared(pieces, repeated, common)
-            docs = batch.column(0).to_numpy()[pieces.row]
-            prints = pieces.prints()
+            pieces.select(passes(known.repeated, pieces.key))
+            pieces.select(passes(known.mixed, pieces.key))
+            pieces.split(passes(known.common, pieces.key))
+            docs, prints = batch.column(0).to_numpy()[pieces.row], pieces.prints()
             order = np.lexsort((docs, prints))
-            at = order[np.append(True, prints[order][1:] != prints[order][:-1])[:len(order)]]
+            at = order[_changes(prints[order])]
+            if len(sent):
+                place = np.minimum(np.searchsorted(sent, prints[at]), len(sent) - 1)
+                at = at[(sent[place] != prints[at]) | (sent_docs[place] > docs[at])]
+            sent, sent_docs = np.concatenate([sent, prints[at]]), np.concatenate([sent_docs, docs[at]])
+            order = np.lexsort((sent_docs, sent))
+            order = order[_changes(sent[order])]
+            sent, sent_docs = sent[order], sent_docs[order]
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array((pieces.key[at] % np.uint64(groups)).astype(np.int64)), "print": prints[at].view(np.int64),
+                "part": pa.array((pieces.key[at] // np.uint64(2) % np.uint64(groups)).astype(np.int64)), "print": prints[at].view(np.int64),
                 "piece": pa.array(pieces.texts(at), pa.binary()), "first_doc": docs[at]})
     return run
 
@@ -167,37 +232,43 @@ def _distinct_pieces(length: int, repeated: KeyFilter, common: KeyFilter, groups
 def _first_documents(length: int):
     """Sort the suffixes of a group's pieces and give each window the first document that has it."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["print", "first_doc"]).drop_duplicates("print")
         text = np.frombuffer(b"".join(rows["piece"]), np.uint8)
         sizes = rows["piece"].str.len().to_numpy()
         ends = np.cumsum(sizes)
         piece = np.repeat(np.arange(len(sizes)), sizes)
         whole = np.arange(len(text)) + length <= ends[piece]
-        order = suffix_order(text.astype(np.int64) + 1, length)
+        letters = np.cumsum(np.bincount(text, minlength=256) > 0)  # few different symbols sort faster
+        order = suffix_order(letters[text], length)
         order = order[whole[order]]
         same = np.ones(len(order) - 1, dtype=bool)
         for k in range(length):
-            letters = text[order + k]
-            same &= letters[1:] == letters[:-1]
+            letter = text[order + k]
+            same &= letter[1:] == letter[:-1]
         group = np.flatnonzero(np.append(True, ~same))
         docs = rows["first_doc"].to_numpy()[piece[order]]
         firsts = np.zeros(len(text), dtype=np.int64)
         firsts[order] = np.repeat(np.minimum.reduceat(docs, group), np.diff(group, append=len(order)))
         # One value stands for a piece whose windows all have the same first document.
-        lists = [x[:1] if (x == x[0]).all() else x for x in
-                 (firsts[a:b - length + 1] for a, b in zip(ends - sizes, ends, strict=True))]
+        begins, counts = ends - sizes, sizes - length + 1
+        windows = firsts[whole]
+        at = np.cumsum(counts) - counts
+        equal = np.minimum.reduceat(windows, at) == np.maximum.reduceat(windows, at)
+        lists = [firsts[a:a + n] for a, n in zip(begins.tolist(), np.where(equal, 1, counts).tolist(), strict=True)]
         return pd.DataFrame({"print": rows["print"], "firsts": lists})
     return run
 
 
-def _places(length: int, repeated: KeyFilter, common: KeyFilter):
-    """Where the shared pieces lie in the texts."""
+def _places(length: int, known: Known):
+    """Where the pieces of repeated keys lie in the texts."""
     def run(batches):
         for batch, begin, pieces in _cut(batches, 1, length):
-            _shared(pieces, repeated, common)
+            pieces.select(passes(known.repeated, pieces.key))
+            pieces.split(passes(known.mixed, pieces.key) & passes(known.common, pieces.key))
             row = pa.array(pieces.row)
             yield pa.RecordBatch.from_pydict({
                 "print": pieces.prints().view(np.int64), "doc": batch.column(0).take(row), "copy": batch.column(2).take(row),
-                "place": pieces.first - pieces.starts[pieces.row] + begin, "windows": pieces.count})
+                "place": pieces.first - pieces.starts[pieces.row] + begin, "windows": pieces.count.astype(np.int32)})
     return run
 
 
@@ -205,20 +276,32 @@ def _remove(length: int):
     """Cut the repeated windows out of each text."""
     def run(batches):
         for batch in in_slices(batches, 1, SLICE):
-            out = []
-            for doc, text, found in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                change = np.zeros(len(data) + 1, dtype=np.int32)
-                for piece in found or []:
-                    firsts = np.array(piece["firsts"])
-                    windows = piece["place"] + np.flatnonzero(np.broadcast_to(firsts, piece["windows"]) < doc)
-                    change[windows] += 1
-                    change[windows + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                out.append({"doc_id": doc, "n_bytes": len(data), "kept": data[~gone].tobytes(),
-                            "spans": [{"begin": int(a), "end": int(b)} for a, b in edges]})
-            yield pa.RecordBatch.from_pylist(out, schema=_RESULT)
+            values, offsets = text_bytes(batch.column(1))
+            row = np.repeat(np.arange(batch.num_rows), pc.fill_null(batch.column(2).value_lengths(), 0))
+            place, windows, firsts = batch.column(2).flatten().flatten()
+            place = offsets[row] + place.to_numpy()
+            sizes = firsts.value_lengths().to_numpy()
+            first = firsts.flatten().to_numpy()
+            # A list of one stands for all windows of its piece; else each window has its own.
+            piece = np.repeat(np.arange(len(sizes)), sizes)
+            begin = place[piece] + np.arange(len(first)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            end = begin + np.where(sizes == 1, windows.to_numpy(), 1)[piece] + length - 1
+            gone = first < pc.fill_null(batch.column(0), 0).to_numpy()[row[piece]]
+            covers = np.bincount(begin[gone], minlength=len(values) + 1) - np.bincount(end[gone], minlength=len(values) + 1)
+            gone = np.cumsum(covers[:-1]) > 0
+            edge = np.zeros(len(values) + 1, dtype=bool)
+            edge[offsets] = True
+            edge[1:-1] |= gone[1:] != gone[:-1]
+            begins, ends = np.flatnonzero(gone & edge[:-1]), np.flatnonzero(gone & edge[1:]) + 1
+            text = np.searchsorted(offsets, begins, side="right") - 1
+            spans = pa.StructArray.from_arrays([pa.array(begins - offsets[text]), pa.array(ends - offsets[text])], ["begin", "end"])
+            stay = np.cumsum(np.append(False, ~gone), dtype=np.int64)[offsets]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(np.diff(offsets)),
+                pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(stay), pa.py_buffer(values[~gone])])
+                .cast(pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)), spans)],
+                schema=_RESULT)
     return run
 
 
@@ -240,18 +323,22 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     spark = docs.sparkSession
     folder = new_work_dir(spark, "repeated-passages")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.withColumn("copy", F.xxhash64("text"))
+    texts = texts.withColumn("copy", F.hash("text"))
     known = texts.where("doc IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keys = persist_table(known.mapInArrow(_count_keys(length, 1 + size // BYTES_PER_GROUP), "part long, keys binary, counts binary")
-                         .groupBy("part").applyInPandas(_repeated_keys, "key long, common boolean"), f"{folder}/keys")
-    repeated = write_key_filter(keys.select("key"), f"{folder}/repeated")
-    common = write_key_filter(keys.where("common").select("key"), f"{folder}/common")
+    keys = persist_table(known.mapInArrow(_count_keys(length, 1 + size // BYTES_PER_GROUP), "part long, keys binary")
+                         .groupBy("part").applyInPandas(_repeated_keys, "key long"), f"{folder}/keys")
+    repeated = write_key_filter(keys, f"{folder}/repeated")
     groups = 1 + keys.count() // KEYS_PER_GROUP
-    pieces = (known.mapInArrow(_distinct_pieces(length, repeated, common, groups), "part long, print long, piece binary, first_doc long")
-              .groupBy("part", "print", "piece").agg(F.min("first_doc").alias("first_doc")))
-    firsts = pieces.groupBy("part").applyInPandas(_first_documents(length), "print long, firsts array<long>")
-    places = known.mapInArrow(_places(length, repeated, common), "print long, doc long, copy long, place long, windows long")
+    settled = persist_table(
+        known.mapInArrow(_key_pieces(length, repeated, groups), "part long, keys binary, prints binary, docs binary")
+        .groupBy("part").applyInPandas(_settled_keys, "key long, print long, first_doc long, pieces long"), f"{folder}/settled")
+    lists = Known(repeated, write_key_filter(settled.where("pieces > 1").select("key"), f"{folder}/mixed"),
+                  write_key_filter(settled.where(F.col("pieces") > COMMON).select("key"), f"{folder}/common"))
+    pieces = known.mapInArrow(_distinct_pieces(length, lists, groups), "part long, print long, piece binary, first_doc long")
+    firsts = (pieces.groupBy("part").applyInPandas(_first_documents(length), "print long, firsts array<long>")
+              .unionByName(settled.where("pieces = 1").select("print", F.array("first_doc").alias("firsts"))))
+    places = known.mapInArrow(_places(length, lists), "print long, doc long, copy int, place long, windows int")
     found = (places.join(firsts, "print").where(F.array_min("firsts") < F.col("doc"))
              .groupBy("doc", "copy").agg(F.collect_set(F.struct("place", "windows", "firsts")).alias("found")))
     return (texts.join(found, ["doc", "copy"], "left").select("doc", "text", "found")

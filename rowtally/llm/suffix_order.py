@@ -33,8 +33,14 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     s = np.concatenate([symbols, np.zeros(4, dtype=np.int64)]).astype(np.int64)
     # If the length leaves 1 over, one empty suffix more keeps the names of both classes apart.
     sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
-    names = _names(s[sample], s[sample + 1], s[sample + 2])
-    if depth > 3 and names.max() < len(names):
+    bits = int(s.max()).bit_length()
+    if depth > 3 and bits <= 7:
+        # Triples of so few symbols are names as they are.
+        names = (s[sample] << 2 * bits) | (s[sample + 1] << bits) | s[sample + 2]
+        names += 1
+    else:
+        names = _names(s[sample], s[sample + 1], s[sample + 2])
+    if depth > 3 and (bits <= 7 or names.max() < len(names)):
         order = suffix_order(names, -(-depth // 3))
         names = np.empty(len(sample), dtype=np.int64)
         names[order] = np.arange(1, len(sample) + 1)
