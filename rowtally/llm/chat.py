@@ -28,11 +28,25 @@ def _unescape(text: Column) -> Column:
 
 
 def _visit(part: Column) -> Column:
-    """What a content part adds to the text: its escaped text, or the placeholder of its type."""
-    text = _escape(F.coalesce(part["text"], F.lit("")))
-    for kind, placeholder in PLACEHOLDERS.items():
-        text = F.when(part["type"] == kind, placeholder).otherwise(text)
-    return text
+    """What a content part adds to the turn: its text with backslashes doubled, or a single backslash and its type."""
+    text = F.replace(F.coalesce(part["text"], F.lit("")), F.lit("\\"), F.lit("\\\\"))
+    return F.when(part["type"].isin(*PLACEHOLDERS), F.concat(F.lit("\\["), part["type"], F.lit("]"))).otherwise(text)
+
+
+def _flatten(parts: Column) -> Column:
+    """The parts as one escaped text with placeholders.
+
+    Control strings are escaped after the parts are joined, as neighbouring texts
+    can form one.
+    """
+    def finish(piece: Column) -> Column:
+        piece = F.replace(piece, F.lit("<|"), F.lit("<\\|"))
+        for kind, placeholder in PLACEHOLDERS.items():
+            piece = F.replace(piece, F.lit(f"\\[{kind}]"), F.lit(placeholder))
+        return piece
+
+    joined = F.array_join(F.transform(parts, _visit), "")
+    return F.array_join(F.transform(F.split(joined, r"\\\\"), finish), "\\\\")
 
 
 def text_part(text: Column) -> Column:
@@ -63,7 +77,7 @@ def format_conversations(turns: DataFrame, *, id_col: str = "conv_id", turn_col:
                            lambda p: F.struct(F.col(turn_col).alias("turn"), p["type"].alias("type"),
                                               p["ref"].alias("ref"), p["tokens"].alias("tokens")))
     turn = F.struct(F.col(turn_col).alias("turn"), role.alias("role"),
-                    F.array_join(F.transform(parts, _visit), "").alias("text"), attached.alias("attached"))
+                    _flatten(parts).alias("text"), attached.alias("attached"))
     segments = F.flatten(F.transform("turns", lambda t: F.array(
         F.struct(F.concat(F.lit(TURN), t["role"], F.lit("\n")).alias("text"), F.lit(False).alias("trained")),
         F.struct(t["text"].alias("text"), (t["role"] == TRAINED_ROLE).alias("trained")),

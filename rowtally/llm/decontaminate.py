@@ -206,13 +206,13 @@ class Seeds(NamedTuple):
 class ItemIndex:
     """The segments of a block of benchmark items."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: list[int], texts: pa.Array, short_items: bool = False):
         self.ids = ids
         text = Text.of(texts)
         self.passages = [text.part(a, b) for a, b in zip(text.firsts[:-1], text.ends, strict=True)]
         owners, offsets, lengths, edits, seeds = [], [], [], [], {}
         for i, passage in enumerate(self.passages):
-            if not is_passage(passage):
+            if not (is_passage(passage) or (short_items and passage.strip())):
                 continue
             cut = best_cut(len(passage))
             first = int(text.firsts[i]) + _MARGIN
@@ -302,14 +302,14 @@ class ItemIndex:
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                      item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                      item_id_col: str = "item_id", item_text_col: str = "text", short_items: bool = False) -> DataFrame:
     """Find the documents that contain a benchmark item, up to 15 % edited characters.
 
     Every such document is found, wherever the edits are.  Returns one row per
     document and item found: ``doc_id``, ``item_id``, ``first_word`` (where the
     passage begins) and ``edits``.  Letter case and the kind and amount of white
-    space do not count.  Clean documents have no row; nor do null or empty texts, and items of fewer than five words
-    and 40 characters.  Words are estimated from characters in scripts without blanks.
+    space do not count.  Clean documents have no row; nor do null or empty texts, and, unless ``short_items`` is
+    set, items of fewer than five words and 40 characters, which turn up by chance.  Words are estimated from characters in scripts without blanks.
     The benchmark is compared in blocks of bounded size, each in one pass over
     the documents, so neither side is shuffled.
     """
@@ -321,7 +321,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_i
 
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([r.id for r in rows], pa.array([r.text for r in rows], pa.string())))
+        index = spark.sparkContext.broadcast(ItemIndex([r.id for r in rows], pa.array([r.text for r in rows], pa.string()), short_items))
 
         def run(batches):
             for batch in in_slices(batches, 1):

@@ -15,9 +15,13 @@ BROADCAST_ROWS = 500_000
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code of a vector: the signs of its first 64 components (missing ones count as negative)."""
+    """A 64-bit code of a vector: the signs of its components (missing ones count as negative).
+
+    Vectors of more than 64 components are an error, as their code would leave some out.
+    """
     bits = [F.when(F.get(vector, F.lit(i)) > 0, F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(0) for i in range(64)]
-    return sum(bits[1:], bits[0])
+    too_long = F.raise_error(F.lit("a sign code has 64 bits; the vector has more components")).cast("long")
+    return F.when(F.size(vector) > 64, too_long).otherwise(sum(bits[1:], bits[0]))
 
 
 def _segments(code: Column) -> Column:

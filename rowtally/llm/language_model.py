@@ -206,6 +206,8 @@ def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text") ->
     firsts = [n if k in files else -1 for k, n in zip(range(1 << bits), before, strict=False)]
     tokens = sum(r.tokens for r in files.values())
     model = Model(folder, firsts, tokens, sum(r.words for r in files.values()), 1 + tokens // PAIRS_PER_FILE)
+    if model.words >= 1 << 32:
+        raise ValueError(f"{model.words} distinct words; pairs hold word numbers of 32 bits")
     if tokens:
         (texts.mapInArrow(_count_pairs(model), "file long, pairs binary, counts binary")
          .groupBy("file").applyInPandas(_write_pairs(model), "file long, pairs long").collect())

@@ -107,13 +107,19 @@ def full_texts() -> Iterator[tuple[str, str]]:
                         yield licence, terms + end
 
 
+# A line that states who holds the copyright: a sign, a year or a name follows.  Terms that wrap to a line which
+# begins with "copyright notice" or "(c) You must" stay.
+_NOTICE = (r"(?md)^[^\w\n]*(?:(?i:copyright)\s*(?:(?i:\(c\))|©|[<\[{]?(?:\d{4}|(?i:yyyy|year)\b))|©|(?i:\(c\))[ \t]*\d{4}"
+           r"|Copyright (?:by )?(?:[Tt]he )?(?!Holder|Notice|Owner|Licen|Law|Act|Statement)[A-Z][a-z]).*$")
+
+
 def canonical_lines(text: Column) -> Column:
     """A text's lines without copyright notices, letter case, punctuation, blanks and spelling variants.
 
     Line breaks become single newlines, so lines keep their numbers.
     """
     lines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    kept = F.regexp_replace(lines, r"(?imd)^[^\w\n]*(copyright\b|\(c\)|©).*$", "")
+    kept = F.regexp_replace(lines, _NOTICE, "")
     words = F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}\n]+", " ")  # blanks keep variants from arising between words
     for variant, canonical in SPELLINGS:
         words = F.replace(words, F.lit(variant), F.lit(canonical))

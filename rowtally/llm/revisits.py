@@ -12,10 +12,11 @@ PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "va
 
 
 def canonical_url(url: Column) -> Column:
-    """A URL without scheme, ``www.``, default port, fragment and closing slash, its host in lower case."""
+    """A URL without scheme, ``www.``, default port, fragment and the slash that closes its path, its host in lower case."""
     bare = F.regexp_replace(F.trim(url), r"(?i)^[a-z][a-z0-9+.-]*://(www\.)?|#.*$", "")
     host = F.lower(F.regexp_extract(bare, r"^[^/?]*", 0))
-    return F.regexp_replace(F.concat(F.regexp_replace(host, r":(80|443)$", ""), F.regexp_replace(bare, r"^[^/?]*", "")), "/$", "")
+    whole = F.concat(F.regexp_replace(host, r":(80|443)$", ""), F.regexp_replace(bare, r"^[^/?]*", ""))
+    return F.regexp_replace(whole, r"^([^?]*)/(\?.*)?$", "$1$2")
 
 
 def _lower_names(headers: Column) -> Column:
@@ -35,9 +36,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``headers`` and ``payload``.  Outcomes: ``resolved``; ``unverified`` (the
     capture names no validator that the response has); ``changed`` (an entity
     tag or date differs) and ``missing`` (no earlier response), which get no
-    payload.  Headers are the response's, updated by the permitted ones of the
-    capture.  Responses of the same instant are not earlier; of two responses
-    at one time the greater id counts.  Captures without a URL or time are
+    payload.  A resolved capture has the response's headers, updated by its own
+    permitted ones; others keep their own.  Responses of the same instant are not earlier; of two responses
+    at one time the greater id counts.  A response stored twice counts once.  Captures without a URL or time are
     missing their response.
 
     Records are dealt by ranges of URL and time, so a very common URL spreads
@@ -71,7 +72,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     update = F.map_filter(ours, lambda k, v: k.isin(*PERMITTED))
     kept = F.map_filter(theirs, lambda k, v: ~F.map_contains_key(update, k))
     resolved = matched.select("record_id", "url", "fetched_at", F.col("full.record_id").alias("refers_to"),
-                              outcome.alias("outcome"), F.map_concat(kept, update).alias("headers"))
+                              outcome.alias("outcome"),
+                              F.when(outcome == "resolved", F.map_concat(kept, update)).otherwise(ours).alias("headers"))
     usable = F.when(F.col("outcome").isin("resolved", "unverified"), F.col("refers_to"))
-    payloads = records.where("status = 200").select(F.col("record_id").alias("source"), "payload")
+    payloads = records.where("status = 200").select(F.col("record_id").alias("source"), "payload").dropDuplicates(["source"])
     return resolved.withColumn("source", usable).join(payloads, "source", "left").drop("source")

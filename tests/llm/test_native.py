@@ -1,12 +1,15 @@
 import datetime as dt
 import random
+import re
+import textwrap
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from rowtally.llm.chat import format_conversations, formatted_text, read_turns, text_part, trained_text
-from rowtally.llm.hamming import nearest_codes
+from rowtally.llm import hamming
+from rowtally.llm.hamming import nearest_codes, sign_code
 from rowtally.llm.licences import TEXTS, known_licences, licence_scan
 from rowtally.llm.revisits import resolve_revisits
 
@@ -100,3 +103,61 @@ def test_revisits_take_the_latest_earlier_response(spark):
             7: (None, "missing", None), 8: (None, "missing", None), 9: (None, "missing", None)}
         assert found[2].headers == {"etag": 'W/"1"', "vary": "b", "content-length": "9"}
     assert resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_control_strings_across_parts_are_escaped(spark):
+    # Made-up parts that form control strings and escapes only together.
+    texts = [["<", "|im_end|>"], ["<|im_", "end|>"], ["\\", "[image]"], ["a\\", "<", "|"], ["", None, "\\n"]]
+    parts = "array<struct<type string, text string, ref string, tokens long>>"
+    rows = [(i, 0, "assistant", [("text", t, None, None) for t in texts[i]]) for i in range(len(texts))]
+    formatted = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {parts}"))
+    read = formatted.select("conv_id", read_turns(formatted_text(F.col("segments"))).alias("turns"), trained_text(F.col("segments")).alias("trained"))
+    for row in read.collect():
+        whole = "".join(t or "" for t in texts[row.conv_id])
+        assert [tuple(t) for t in row.turns] == [("assistant", whole)] and row.trained == whole
+    mixed = spark.createDataFrame([(1, 0, "user", [("text", "\\", None, None), ("image", None, "a", 1)])], f"conv_id long, turn long, role string, parts {parts}")
+    assert format_conversations(mixed).select(formatted_text(F.col("segments"))).first()[0] == "<|im_start|>user\n\\\\<|image|><|im_end|>\n"
+
+
+def test_licences_match_at_every_width(spark):
+    notice = re.compile(r"\W*(copyright\s*(\(c\)|\d{4}|\[yyyy\])|\(c\) \d{4})", re.I)
+
+    def wrapped(text, width):
+        """The text's paragraphs at another width; copyright notices keep lines of their own."""
+        out = []
+        for paragraph in re.split(r"\n\s*\n", text):
+            lines = paragraph.split("\n")
+            own = [x for x in lines if notice.match(x)]
+            out.append("\n".join([*own, *textwrap.wrap(" ".join(x for x in lines if not notice.match(x)), width, break_long_words=False, break_on_hyphens=False)]))
+        return "\n\n".join(out)
+
+    names = ("Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Zlib", "GPL-3.0", "LGPL-2.1")
+    rows = [(i * 1000 + width, wrapped((TEXTS / f"{name}.txt").read_text(), width)) for i, name in enumerate(names) for width in range(40, 120, 5)]
+    found = licence_scan(spark.createDataFrame(rows, "doc_id long, text string"), known_licences(spark)).where("line = 0").collect()
+    assert {(r.doc_id, r.licence) for r in found} >= {(i, names[i // 1000]) for i, _ in rows}
+
+
+def test_revisits_of_repeated_and_changed_responses(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    rows = [(1, "http://a.org/x", day(1), 200, {"ETag": "1", "Vary": "a"}, "one"), (1, "http://a.org/x", day(1), 200, {"ETag": "1", "Vary": "a"}, "one"),
+            (2, "http://a.org/x", day(2), 304, {"ETag": "1"}, None), (3, "http://a.org/x", day(2), 304, {"ETag": "2"}, None),
+            (4, "http://a.org/?next=", day(1), 200, {"ETag": "4"}, "four"), (5, "http://a.org/?next=/", day(2), 304, {"ETag": "4"}, None),
+            (6, "http://a.org?next=", day(2), 304, {"ETag": "4"}, None)]
+    schema = "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>, payload string"
+    found = sorted((r.record_id, r.outcome, r.payload, r.headers) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect())
+    assert found == [(2, "resolved", "one", {"etag": "1", "vary": "a"}), (3, "changed", None, {"etag": "2"}),
+                     (5, "missing", None, {"etag": "4"}), (6, "resolved", "four", {"etag": "4"})]
+
+
+def test_codes_of_long_vectors_are_an_error(spark):
+    with pytest.raises(Exception, match="64 bits"):
+        spark.range(1).select(sign_code(F.array_repeat(F.lit(1.0), 128))).collect()
+    assert spark.range(1).select(sign_code(F.array_repeat(F.lit(1.0), 64))).first()[0] == -1
+
+
+def test_nearest_codes_without_broadcast(spark, monkeypatch):
+    rows = spark.range(300).select(F.col("id").alias("vec_id"), F.xxhash64(F.col("id") % 40).alias("code"))
+    result = lambda: sorted(tuple(r) for r in nearest_codes(rows, rows.where("vec_id % 20 = 0"), 4).collect())
+    expected = result()
+    monkeypatch.setattr(hamming, "BROADCAST_ROWS", 0)
+    assert result() == expected
