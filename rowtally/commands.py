@@ -91,15 +91,15 @@ def _manifest_names(spark, folder):
     return hit[2] if hit is not None else True
 
 
-def reconciler(spark: SparkSession, folder: str) -> Reconciler:
+def reconciler(spark: SparkSession, folder: str, kind: type[Reconciler] = Reconciler) -> Reconciler:
     """A reconciler over the folder's tables with a fresh store seeded from its history."""
     t, cfg, m = _manifest(spark, folder)
     root = new_work_dir(spark, "store")
     store = ReconStore(spark, root, audit_history=t.audit, control_history=t.control)
     inputs = ReconInputs(t.config_lines, t.catalog, t.source_rows, t.replica_rows)
     names = _manifest_names(spark, folder)
-    return Reconciler(spark, inputs, store, f"{root}/work", config=cfg, manifest=m,
-                      names=names if isinstance(names, dict) else None)
+    return kind(spark, inputs, store, f"{root}/work", config=cfg, manifest=m,
+                names=names if isinstance(names, dict) else None)
 
 
 # -- config ------------------------------------------------------------------
