@@ -182,6 +182,10 @@ class Reconciler:
                     "cutoff": F.when(is_range, F.col("lower")).otherwise(F.col("stored_cutoff")),
                 }))
 
+    def admitted(self, starts: DataFrame) -> DataFrame:
+        """The runs, with their start points, that may go on; here all of them."""
+        return starts
+
     def execute(self, runs: DataFrame, advance: bool = True, label: str = "runs", names=True) -> DataFrame:
         """Run every described run in one job and return its per-table verdicts.
 
@@ -192,7 +196,8 @@ class Reconciler:
         :func:`rowtally.operators.counts.relation_names`).
         """
         control = self.store.control()
-        starts = persist_table(self._start_points(runs, control), f"{self.work_dir}/starts-{uuid.uuid4().hex}")
+        starts = self.admitted(persist_table(self._start_points(runs, control),
+                                             f"{self.work_dir}/starts-{uuid.uuid4().hex}"))
         scopes = self._scopes(starts)
         pairs = with_verdict(self.count_pairs(scopes, names))
         keep = ("run_id", "task_name", "table_name", "mode", "job_start", "replica_kind", "target_system",

@@ -3,13 +3,15 @@
 Neither Parquet nor a JDBC table can be updated in place from Spark, so both
 tables only ever grow: a retry is made harmless by skipping audit rows whose
 ``recon_id`` is already present and control rows whose task already holds a
-row for the run time.  A store can sit on top of read-only history tables
+row for the run time.  Every append writes a folder of its own, so runs may
+append at the same time.  A store can sit on top of read-only history tables
 (for instance an earlier export); reads see the history plus everything
 appended here.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole, or return False when it exists; of several callers at once exactly one writes it.
+
+    This needs a file system whose rename never replaces a file, as on HDFS.
+    Local disks replace files, so there the file is linked to its name instead.
+    """
+    jvm = spark.sparkContext._jvm
+    target, draft = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if fs.getUri().getScheme() == "file":
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            return True
+        return not fs.exists(target) and bool(fs.rename(draft, target))
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(draft, False)
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def written_by_runs(control: DataFrame) -> DataFrame:
     """The control rows that runs stored: all but each task's lowest version, which no run can start before."""
     first = control.groupBy("task_name").agg(F.min("version").alias("_first"))
@@ -56,7 +92,8 @@ class ReconStore:
         if history is not None:
             parts.append(_conform(history, schema))
         if path_exists(self.spark, path):
-            parts.append(_conform(self.spark.read.schema(schema).parquet(path), schema))
+            rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+            parts.append(_conform(rows, schema))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -98,14 +135,14 @@ class ReconStore:
         others = [c for c in AUDIT_COLUMNS if c != "recon_id"]
         rows = _conform(new_rows, AUDIT_SCHEMA).groupBy("recon_id").agg(F.min(F.struct(*others)).alias("r")).select("recon_id", "r.*")
         missing = rows.join(self.present_audit_ids(rows, known_rows), "recon_id", "left_anti").select(*AUDIT_COLUMNS)
-        missing.write.mode("append").parquet(self.audit_path)
+        missing.write.parquet(f"{self.audit_path}/{uuid.uuid4().hex}")
 
     def append_control(self, new_rows: DataFrame) -> None:
         """Append, in one write job, the control rows not already present for the same task and run time."""
         rows = _conform(new_rows, CONTROL_SCHEMA)
         done = written_by_runs(self.control()).select("task_name", "recon_datetime").distinct()
         missing = rows.join(done, ["task_name", "recon_datetime"], "left_anti").select(*CONTROL_COLUMNS)
-        missing.write.mode("append").parquet(self.control_path)
+        missing.write.parquet(f"{self.control_path}/{uuid.uuid4().hex}")
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Write a report to a folder of its own beside the tables; ``reports`` holds the latest path by name."""
