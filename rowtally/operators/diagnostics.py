@@ -151,23 +151,31 @@ def late_arrivals(replica_rows: DataFrame, control: DataFrame, manifest: DataFra
 
 
 def row_value_diff(source_rows: DataFrame, replica_rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Source rows whose status, amount or payload differ from the replica's latest delivery of the key."""
+    """Source rows whose status, amount or payload differ from the replica's latest delivery of the key.
+
+    Both sides are reduced to a 64-bit hash per compared column first, so only
+    numbers are shuffled; a changed value is missed with probability 1 in 10^19.
+    Replica relations outside the manifest are dropped before that.
+    """
     m = manifest.where(F.col("problem").isNull()).select(
         "task_name", F.col("table_name").alias("_tbl_name"), F.col("source_system").alias("_sys"),
         F.col("target_system").alias("_tdb"), F.col("target_table").alias("_ttbl"))
-    latest = (replica_rows.groupBy(*REPLICA_REL, "row_id")
-              .agg(F.max_by(F.struct("op", "status", "amount", "payload"), "change_seq").alias("l"))
-              .where(F.coalesce(F.col("l.op") != "D", F.lit(True)))
-              .select(F.col("target_db").alias("_tdb"), F.col("target_table").alias("_ttbl"), "row_id",
-                      F.col("l.status").alias("r_status"), F.col("l.amount").alias("r_amount"),
-                      F.col("l.payload").alias("r_payload")))
+    compared = ("status", "amount", "payload")
+
+    def hashes(prefix: str) -> list:
+        # Adding zero makes both signs of zero equal.
+        return [F.xxhash64(F.col(c) + F.lit(0) if c == "amount" else F.col(c)).alias(prefix + c) for c in compared]
+
+    deliveries = join_small(
+        replica_rows.select(F.col("target_db").alias("_tdb"), F.col("target_table").alias("_ttbl"), "row_id", "change_seq",
+                            (~F.col("op").eqNullSafe(F.lit("D"))).alias("live"), *hashes("r_")),
+        m.select("_tdb", "_ttbl").distinct(), ["_tdb", "_ttbl"], "left_semi")
+    latest = (deliveries.groupBy("_tdb", "_ttbl", "row_id")
+              .agg(*[F.max_by(c, "change_seq").alias(c) for c in ("live", *("r_" + c for c in compared))]).where("live"))
     cond = (F.col("source_schema") == F.col("_sys")) & (F.col("table_name") == F.col("_tbl_name"))
-    src = join_small(source_rows.select("source_schema", "table_name", "row_id", "status", "amount", "payload"),
-                     m, cond)
-    j = src.join(latest, ["_tdb", "_ttbl", "row_id"])
-    diffs = [F.when(~F.col(c).eqNullSafe(F.col("r_" + c)), F.lit(c)) for c in ("status", "amount", "payload")]
-    changed = F.concat_ws(",", *diffs)
-    return (j.withColumn("changed", changed).where(F.col("changed") != "")
+    src = join_small(source_rows.select("source_schema", "table_name", "row_id", *hashes("s_")), m, cond)
+    changed = F.concat_ws(",", *[F.when(F.col("s_" + c) != F.col("r_" + c), F.lit(c)) for c in compared])
+    return (src.join(latest, ["_tdb", "_ttbl", "row_id"]).withColumn("changed", changed).where(F.col("changed") != "")
             .select("task_name", F.col("_tbl_name").alias("table_name"), "row_id", "changed"))
 
 

@@ -19,7 +19,6 @@ from rowtally.functions.predicates import resolve_columns, scope_bucket
 from rowtally.functions.timestamps import DEFAULT_STEP_MINUTES, add_minutes, as_datetime, ntz, step_minutes
 from rowtally.functions.verdicts import diff_count, recon_status
 from rowtally.operators.control import control_read
-from rowtally.session import shared_dir
 from rowtally.operators.counts import (KEYS, REPLICA, SOURCE, Side, _restore_keys, audit_candidates, counted,
                                        delete_candidates, relation_names, replica_filters, scope_join)
 
@@ -89,46 +88,32 @@ def first_divergent_cutoff(source_rows: DataFrame, replica_rows: DataFrame, mani
     """For each failing table, the earliest grid cut-off from which the counts differ at every step up to w.
 
     The grid runs back from the current cut-off w in steps (w - j * step, no
-    earlier than ``floor``).  A row first included at time t is in scope at
-    grid point j exactly when j <= floor((w - t) / step), so rows are counted
-    per that last index and suffix sums give the count at every point.
+    earlier than ``floor``).  Rows are counted by the first grid point that
+    includes them, so the difference of the counts changes only at points that
+    gain rows.  Only those are kept: a table fails from the first of them after
+    the last one without a difference.
     """
-    shared_dir(source_rows.sparkSession)
     cur = control_read(control).select("task_name", F.col("cutoff").alias("w"))
     sc = (manifest.join(cur, "task_name")
           .withColumn("step", step_minutes(F.col("source_engine"), minutes))
-          .withColumn("jmax_grid", F.floor(F.timestamp_diff("MINUTE", ntz(as_datetime(floor)), F.col("w"))
-                                           / F.col("step")).cast("bigint"))
-          .where(F.col("jmax_grid") >= 0)
-          # Buckets measured from the grid's far end: index = jmax_grid - j.
-          .withColumn("w0", add_minutes(F.col("w"), -(F.col("jmax_grid") * F.col("step"))))
+          .withColumn("last", F.floor(F.timestamp_diff("MINUTE", ntz(as_datetime(floor)), F.col("w"))
+                                      / F.col("step")).cast("bigint"))
+          .where(F.col("last") >= 0)
+          .withColumn("w0", add_minutes(F.col("w"), -(F.col("last") * F.col("step"))))
           .withColumns({"lower": F.lit(None).cast("timestamp_ntz"), "upper": F.col("w")}))
-    # Forward buckets from the far end: a row first in scope at forward index b is
-    # in scope at every grid point b..jmax_grid, which is a running sum over b.
     if names is True:
         names = relation_names(sc)
-    src = bucket_counts(source_rows, sc, SOURCE, None, KEYS, names).withColumnRenamed("n", "_s")
-    rep = bucket_counts(replica_rows, sc, REPLICA, None, KEYS, names).withColumnRenamed("n", "_r")
-    grid = sc.select(*KEYS, "w0", "step", "jmax_grid", "problem",
-                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("jmax_grid"))).alias("k"))
-    g = grid.join(src, [*KEYS, "k"], "left").join(rep, [*KEYS, "k"], "left")
-    upto = Window.partitionBy(*KEYS).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    g = g.select(*KEYS, "k", "jmax_grid", "problem",
-                 add_minutes(F.col("w0"), F.col("k") * F.col("step")).alias("cutoff"),
-                 (F.sum(F.coalesce("_s", F.lit(0))).over(upto) - F.sum(F.coalesce("_r", F.lit(0))).over(upto))
-                 .alias("diff"))
-    # The grid is read three times below; checkpointing it (to the shared
-    # checkpoint folder) keeps the scans and the window from running thrice.
-    g = g.where(counted(g, SOURCE) & counted(g, REPLICA)).checkpoint()
-    per_table = g.groupBy(*KEYS).agg(
-        F.max_by("diff", "k").alias("diff_now"),
-        F.max(F.when(F.col("diff") == 0, F.col("k"))).alias("last_zero"),
-        F.max("jmax_grid").alias("top"))
-    failing = per_table.where(F.col("diff_now") != 0)
-    first_k = F.coalesce(F.col("last_zero") + 1, F.lit(0))
-    picked = failing.withColumn("first_k", first_k).join(
-        g.select(*KEYS, F.col("k").alias("first_k"), F.col("cutoff").alias("first_bad"),
-                 F.col("diff").alias("diff_at_first")), [*KEYS, "first_k"])
-    prev = g.select(*KEYS, (F.col("k") + 1).alias("first_k"), F.col("cutoff").alias("last_good"))
-    return (picked.join(prev, [*KEYS, "first_k"], "left")
-            .select(*KEYS, "first_bad", "last_good", F.col("diff_at_first").cast("bigint").alias("diff_at_first")))
+    gained = (bucket_counts(source_rows, sc, SOURCE, None, KEYS, names)
+              .unionByName(bucket_counts(replica_rows, sc, REPLICA, None, KEYS, names).withColumn("n", -F.col("n"))))
+    grid = sc.where(counted(sc, SOURCE) & counted(sc, REPLICA)).select(*KEYS, "w0", "step", "last")
+    points = (gained.groupBy(*KEYS, "k").agg(F.sum("n").alias("n")).join(grid, list(KEYS)).where(F.col("k") <= F.col("last")))
+    table = Window.partitionBy(*KEYS)
+    upto = table.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    failing = (points.withColumn("diff", F.sum("n").over(upto))
+               .withColumn("last_equal", F.max(F.when(F.col("diff") == 0, F.col("k"))).over(table))
+               .where(F.col("last_equal").isNull() | (F.col("k") > F.col("last_equal")))
+               .groupBy(*KEYS).agg(F.min(F.struct("k", "diff", "w0", "step")).alias("f")).select(*KEYS, "f.*"))
+    first_bad = add_minutes(F.col("w0"), F.col("k") * F.col("step"))
+    return failing.select(*KEYS, first_bad.alias("first_bad"),
+                          F.when(F.col("k") > 0, add_minutes(F.col("w0"), (F.col("k") - 1) * F.col("step"))).alias("last_good"),
+                          F.col("diff").cast("bigint").alias("diff_at_first"))
