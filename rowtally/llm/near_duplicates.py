@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtally.llm.components import connected_components
 from rowtally.llm.words import column_words, gram_hashes, in_slices, mix64
-from rowtally.session import new_work_dir, persist_table, row_count_at_most
+from rowtally.session import join_small, new_work_dir, persist_table, row_count_at_most
 
 # Bands of ROWS slots each; a pair of similarity 0.75 misses all of them with probability 2e-5.
 BANDS, ROWS = 28, 4
@@ -25,6 +25,8 @@ SLOTS = 113
 PARITY_WORDS = 16
 # Most document ids that are broadcast (8 bytes each, some tens of MB as a hash table).
 BROADCAST_IDS = 500_000
+# Documents with equal sets that may meet in one task.
+LARGE_GROUP = 1000
 
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()),
                      ("print_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -117,6 +119,19 @@ def _sets_of(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         _sets(size), "doc_id long, shingles array<long>, parity array<long>")
 
 
+def _copies(known: DataFrame, heads: DataFrame, same: list[str]) -> DataFrame:
+    """Each document that repeats another's set, with the group's smallest id.
+
+    Large groups are few, so their heads go to the documents, which stay where
+    they are; only documents of small groups are moved to meet their head.
+    """
+    large = heads.where(F.col("n") > LARGE_GROUP).select(*same, "head")
+    marked = join_small(known, large, same, "left")
+    small = marked.where("head IS NULL").drop("head").join(heads.where(F.col("n") <= LARGE_GROUP), same)
+    return (marked.where("head IS NOT NULL").select("doc_id", "head").unionByName(small.select("doc_id", "head"))
+            .where("doc_id != head"))
+
+
 def _pivots(members: DataFrame, each: int) -> DataFrame:
     """The documents that a round compares with their whole bucket.
 
@@ -188,9 +203,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                               "print_b long, bands array<long>"), f"{folder}/sketches")
     same = ["n_shingles", "print_a", "print_b"]
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    heads = known.groupBy(*same).agg(F.min("doc_id").alias("head"))
-    copies = known.select("doc_id", *same).join(heads, same).where("doc_id != head").select("doc_id", "head")
-    copies = persist_table(copies, f"{folder}/copies")
+    heads = known.groupBy(*same).agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    copies = persist_table(_copies(known.select("doc_id", *same), persist_table(heads, f"{folder}/heads"), same),
+                           f"{folder}/copies")
 
     banded = (known.join(copies.select("doc_id"), "doc_id", "left_anti")
               .select("doc_id", "n_shingles", F.col("doc_id").alias("component"), F.explode("bands").alias("band")))

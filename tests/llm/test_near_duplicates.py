@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from rowtally.llm import near_duplicates as module
 from rowtally.llm.near_duplicates import SLOTS, near_duplicates, parity_sketch, superminhash
 
 SCHEMA = "doc_id long, text string, component_id string, band int"
@@ -52,6 +53,13 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_large_groups_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(module, "LARGE_GROUP", 20)
+    rows = [(i, f"one two three four five {i % 3 if i % 3 < 2 else i // 9}", None, 0) for i in range(90)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force([r[:2] for r in rows])
+
+
 def test_signature_estimates_similarity_with_less_variance_than_independent_hashes():
     rng = np.random.default_rng(1)
     estimates = []
