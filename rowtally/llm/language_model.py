@@ -1,13 +1,15 @@
-"""A word-pair language model in memory-mapped Elias-Fano tries.
+"""A word n-gram language model in memory-mapped Elias-Fano tries.
 
 The first level holds every training word (as a 64-bit hash) with its exact
-count, the second the words that follow each word with a quantised smoothed
-probability.  Both are cut into files of bounded size that tasks build side by
-side in a shared folder and map into memory to score texts.
+count.  Each further level holds the words that follow the entries of the level
+before it, with quantised smoothed probabilities; it names those entries by
+their numbers.  All levels are cut into files of bounded size that tasks build
+side by side in a shared folder and map into memory to score texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,27 +27,61 @@ from rowtally.llm.words import column_words, in_slices, mix64
 # Stands for the end of a text, which is also the word before its first one.
 END = np.uint64(0x1234567)
 _HASH_BITS = 62
-# Pseudo-observations of the word distribution in each context.
-PRIOR = 1000.0
+# Pseudo-observations of the shorter context's distribution, for contexts of one word and of more.
+PRIORS = (1000.0, 20.0)
 # A quantised probability p stands for 10 ** (-p / STEPS).
 STEPS = 24.0
-# Training tokens whose pairs one file of the second level holds.
-PAIRS_PER_FILE = 4_000_000
-# Bytes of text whose repeated words and pairs are added up before they are moved.
+# Training tokens whose runs one file of a further level holds.
+TOKENS_PER_FILE = 4_000_000
+# A context seen more often than this has its followers spread over several files.
+TOKENS_PER_CONTEXT = 500_000
+# Bytes of text whose repeated words and runs are added up before they are moved.
 COUNTED_TEXT = 8 << 20
 
 _SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
 
 
+class Level(NamedTuple):
+    """Runs of some number of words: entry ``e`` of file ``f`` has the number ``f << place_bits | e``."""
+
+    files: int
+    place_bits: int
+
+
 class Model(NamedTuple):
-    """Where a model lies: its folder, the words before each first-level file, and its totals."""
+    """Where a model lies: its folder, the words before each first-level file, its totals, and its further levels.
+
+    ``priors`` are those it was fitted with, and ``per_context`` is how often a
+    context may occur before its followers are spread over several files.
+    """
 
     folder: str
     firsts: list[int]
     tokens: int
     words: int
-    pair_files: int
+    levels: list[Level]
+    priors: tuple[float, ...] = PRIORS
+    per_context: int = TOKENS_PER_CONTEXT
+
+    def prior(self, level: int) -> float:
+        return self.priors[min(level, len(self.priors) - 1)]
+
+
+class Runs(NamedTuple):
+    """Distinct runs of words in some texts.
+
+    ``at`` tells which run ends at each token.  Of each run there are the number
+    and training count of its context (all but its last word; -1: unknown or
+    none), its last word's number, and, if the model has runs of this length,
+    the context's own part of the last word's probability.
+    """
+
+    at: np.ndarray
+    contexts: np.ndarray
+    seen: np.ndarray
+    words: np.ndarray
+    shares: np.ndarray | None
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +143,12 @@ class Words:
 
 @lru_cache(maxsize=2)
 def _words(folder: str, firsts: tuple[int, ...], tokens: int, words: int) -> Words:
-    return Words(Model(folder, list(firsts), tokens, words, 0))
+    return Words(Model(folder, list(firsts), tokens, words, []))
 
 
-@lru_cache(maxsize=4096)
-def _pairs(folder: str, k: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
-    arrays = _load(folder, f"pairs-{k}")
+@lru_cache(maxsize=8192)
+def _level_file(folder: str, level: int, k: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
+    arrays = _load(folder, f"level-{level}-{k}")
     return _sequence(arrays[:5]), _sequence(arrays[5:10]), _sequence(arrays[10:15]), arrays[15].view(np.uint8)
 
 
@@ -120,8 +156,55 @@ def _open(model: Model) -> Words:
     return _words(model.folder, tuple(model.firsts), model.tokens, model.words)
 
 
-def _file_of(contexts: np.ndarray, files: int) -> np.ndarray:
-    return (mix64(contexts.astype(np.uint64)) % np.uint64(files)).astype(np.int64)
+def _file_of(model: Model, contexts: np.ndarray, seen: np.ndarray, words: np.ndarray, files: int) -> np.ndarray:
+    """The file that holds a word after a context: one for rare contexts, several side by side for common ones."""
+    parts = (seen // model.per_context + 1).astype(np.uint64)
+    return ((mix64(contexts.astype(np.uint64)) + mix64(words.astype(np.uint64)) % parts) % np.uint64(files)).astype(np.int64)
+
+
+def _find(model: Model, level: int, contexts: np.ndarray, seen: np.ndarray,
+          words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number (-1: unknown), training count and share of probability of each word after its context."""
+    numbers, counts, shares = np.full(len(words), -1), np.zeros(len(words), dtype=np.int64), np.zeros(len(words))
+    files, bits = model.levels[level]
+    asked = np.flatnonzero((contexts >= 0) & (words >= 0))
+    file = _file_of(model, contexts[asked], seen[asked], words[asked], files)
+    order = np.argsort(file, kind="stable")
+    bounds = np.searchsorted(file[order], np.arange(files + 1))
+    for k in np.flatnonzero(np.diff(bounds)).tolist():
+        at = asked[order[bounds[k]:bounds[k + 1]]]
+        known, followers, totals, quantised = _level_file(model.folder, level, k)
+        place = known.find(contexts[at])
+        at, place = at[place >= 0], place[place >= 0]
+        found = followers.find(place.astype(np.uint64) * np.uint64(model.words) + words[at].astype(np.uint64))
+        at, found = at[found >= 0], found[found >= 0]
+        numbers[at] = (k << bits) | found
+        shares[at] = 10.0 ** (quantised[found] / -STEPS)
+        if totals.length:
+            counts[at] = (totals[found + 1] - totals[found]).astype(np.int64)
+    return numbers, counts, shares
+
+
+def _runs(model: Model, tokens: np.ndarray, starts: np.ndarray, levels: int) -> Iterator[Runs]:
+    """The runs of two words, of three and so on, for some number of levels: those of the model and at most one more.
+
+    The first word of a text follows an end; no longer context crosses into another text.
+    """
+    distinct, word = np.unique(tokens, return_inverse=True)
+    numbers, counts = _open(model).look_up(distinct)
+    known_words, at, before_text = numbers, word, int(np.searchsorted(distinct, END))
+    for level in range(levels):
+        before = np.roll(at, 1)
+        before[starts] = before_text
+        runs, at = np.unique((before.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64), return_inverse=True)
+        context, last = (runs >> np.uint64(32)).astype(np.int64), (runs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        asked = numbers[context], counts[context], known_words[last]
+        if level == len(model.levels):
+            yield Runs(at, *asked, None)
+            return
+        numbers, counts, shares = _find(model, level, *asked)
+        yield Runs(at, *asked, shares)
+        numbers, counts, before_text = np.append(numbers, -1), np.append(counts, 0), len(runs)
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -149,51 +232,61 @@ def _write_words(folder: str):
     return run
 
 
-def _count_pairs(model: Model):
+def _count_runs(model: Model, files: int):
+    """Counts of the runs that are one word longer than the model's longest, by the file that will hold them."""
     def run(batches):
         for batch in in_slices(batches, 0, COUNTED_TEXT):
-            tokens, _ = _tokens(batch.column(0))
-            distinct, at = np.unique(tokens, return_inverse=True)
-            numbers, _ = _open(model).look_up(distinct)
-            ends = numbers[np.searchsorted(distinct, END)] if len(tokens) else 0
-            numbers = numbers[at]
-            before = np.concatenate([[ends], numbers[:-1]])[:len(numbers)]
-            keys, counts = np.unique((before.astype(np.uint64) << np.uint64(32)) | numbers.astype(np.uint64), return_counts=True)
-            files = _file_of(keys >> np.uint64(32), model.pair_files)
-            order = np.argsort(files, kind="stable")
-            found, begins = np.unique(files[order], return_index=True)
+            tokens, firsts = _tokens(batch.column(0))
+            if not len(tokens):
+                continue
+            *_, runs = _runs(model, tokens, firsts[:-1], len(model.levels) + 1)
+            counts = np.bincount(runs.at, minlength=len(runs.words))
+            inside = np.flatnonzero(runs.contexts >= 0)
+            columns = {"contexts": runs.contexts[inside], "seen": runs.seen[inside], "words": runs.words[inside],
+                       "counts": counts[inside]}
+            file = _file_of(model, columns["contexts"], columns["seen"], columns["words"], files)
+            order = np.argsort(file, kind="stable")
+            found, begins = np.unique(file[order], return_index=True)
             parts = np.split(order, begins[1:]) if len(found) else []
-            yield pa.RecordBatch.from_pydict({
-                "file": pa.array(found, pa.int64()), "pairs": pa.array([_planes(keys[p]) for p in parts], pa.binary()),
-                "counts": pa.array([_planes(counts[p]) for p in parts], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"file": pa.array(found, pa.int64())} | {
+                name: pa.array([_planes(values[p]) for p in parts], pa.binary()) for name, values in columns.items()})
     return run
 
 
-def _write_pairs(model: Model):
+def _write_level(model: Model, above: bool):
+    """Write one file of the model's next level; with the runs' own counts if there will be a level ``above`` it."""
+    level = len(model.levels)
+    universe = model.levels[-1].files << model.levels[-1].place_bits if level else model.words
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([_from_planes(x) for x in rows["pairs"]]), return_inverse=True)
-        counts = np.bincount(at, weights=np.concatenate([_from_planes(x) for x in rows["counts"]]))
-        contexts, begins, place = np.unique(keys >> np.uint64(32), return_index=True, return_inverse=True)
-        followers = keys & np.uint64(0xFFFFFFFF)
-        totals = np.add.reduceat(counts, begins)
-        share = counts / (totals[place] + PRIOR)  # the part that is the context's own; the rest is the same for all
-        levels = np.clip(np.rint(-STEPS * np.log10(share)), 0, 255).astype(np.uint8)
+        contexts, first, place = np.unique(np.concatenate([_from_planes(x) for x in rows["contexts"]]),
+                                           return_index=True, return_inverse=True)
+        seen = np.concatenate([_from_planes(x) for x in rows["seen"]])[first]
         # A context's followers lie above those of the contexts before it, which makes all of them one sorted sequence.
-        chained = place.astype(np.uint64) * np.uint64(model.words) + followers
+        words = np.uint64(model.words)
+        runs, at = np.unique(place.astype(np.uint64) * words + np.concatenate([_from_planes(x) for x in rows["words"]]),
+                             return_inverse=True)
+        counts = np.bincount(at, weights=np.concatenate([_from_planes(x) for x in rows["counts"]]))
+        share = counts / (seen[runs // words] + model.prior(level))  # the context's own part; the rest is the shorter one's
+        quantised = np.clip(np.rint(-STEPS * np.log10(share)), 0, 255).astype(np.uint8)
+        totals = np.cumsum([0, *counts] if above else []).astype(np.uint64)
         k = int(rows["file"].iloc[0])
-        _save(model.folder, f"pairs-{k}",
-              EliasFano.build(contexts, model.words).arrays()
-              + EliasFano.build(np.cumsum([0, *totals]).astype(np.uint64), int(totals.sum()) + 1).arrays()
-              + EliasFano.build(chained, len(contexts) * model.words).arrays() + [levels])
-        return pd.DataFrame({"file": [k], "pairs": [len(keys)]})
+        _save(model.folder, f"level-{level}-{k}",
+              EliasFano.build(contexts, universe).arrays() + EliasFano.build(runs, len(contexts) * model.words).arrays()
+              + EliasFano.build(totals, int(counts.sum()) + 1 if above else 0).arrays() + [quantised])
+        return pd.DataFrame({"runs": [len(runs)]})
     return run
 
 
-def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text") -> Model:
-    """Count all words and word pairs of the texts and write the model to ``folder``, which all tasks must reach.
+def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text", order: int = 3,
+                       priors: tuple[float, ...] = PRIORS) -> Model:
+    """Count all runs of up to ``order`` words and write the model to ``folder``, which all tasks must reach.
 
     Words are lower-cased (A-Z) and split at white space; every text ends with
-    an end token.  Nothing is pruned.
+    an end token.  Nothing is pruned.  Each further word costs one more pass
+    over the texts.  ``priors`` say how many observations the shorter context's
+    probability counts for, after one word, two and so on; the last holds for
+    all longer contexts.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(text_col).cast("string").alias("text"))
@@ -205,61 +298,44 @@ def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text") ->
     before = accumulate((files[k].words if k in files else 0 for k in range(1 << bits)), initial=0)
     firsts = [n if k in files else -1 for k, n in zip(range(1 << bits), before, strict=False)]
     tokens = sum(r.tokens for r in files.values())
-    model = Model(folder, firsts, tokens, sum(r.words for r in files.values()), 1 + tokens // PAIRS_PER_FILE)
+    model = Model(folder, firsts, tokens, sum(r.words for r in files.values()), [], priors, TOKENS_PER_CONTEXT)
     if model.words >= 1 << 32:
-        raise ValueError(f"{model.words} distinct words; pairs hold word numbers of 32 bits")
-    if tokens:
-        (texts.mapInArrow(_count_pairs(model), "file long, pairs binary, counts binary")
-         .groupBy("file").applyInPandas(_write_pairs(model), "file long, pairs long").collect())
+        raise ValueError(f"{model.words} distinct words; runs hold word numbers of 32 bits")
+    parts = 1 + tokens // TOKENS_PER_FILE
+    for length in range(2, order + 1 if tokens else 2):
+        runs = texts.mapInArrow(_count_runs(model, parts), "file long, contexts binary, seen binary, words binary, counts binary")
+        largest = (runs.repartition(parts, "file").groupBy("file")
+                   .applyInPandas(_write_level(model, above=length < order), "runs long").agg(F.max("runs")).first()[0])
+        if largest is None:  # no text is that long
+            break
+        model = model._replace(levels=[*model.levels, Level(parts, int(largest).bit_length())])
     return model
 
 
-def _pair_probability(model: Model, before: np.ndarray, words: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """Smoothed probability of each word after another, both by number; unknown words (-1) are no context."""
-    out = plain.copy()
-    files = np.where(before >= 0, _file_of(before, model.pair_files), -1) if model.tokens else np.full(len(before), -1)
-    order = np.argsort(files, kind="stable")
-    bounds = np.searchsorted(files[order], np.arange(model.pair_files + 1))
-    for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        if a == b:
-            continue
-        contexts, totals, followers, levels = _pairs(model.folder, k)
-        at = order[a:b]
-        place = contexts.find(before[at])
-        at, place = at[place >= 0], place[place >= 0]
-        seen = (totals[place + 1] - totals[place]).astype(np.float64)
-        out[at] *= PRIOR / (seen + PRIOR)
-        known = words[at] >= 0
-        at, place = at[known], place[known]
-        found = followers.find(place.astype(np.uint64) * np.uint64(model.words) + words[at].astype(np.uint64))
-        at, found = at[found >= 0], found[found >= 0]
-        out[at] += 10.0 ** (levels[found] / -STEPS)
-    return out
-
-
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts by log10 probability.
 
     Returns per row ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
     (tokens seen in training), ``base_score`` (words taken alone, from exact
-    counts) and ``score`` (each word after the one before it).  Null and empty
+    counts) and ``score`` (each word after those before it, as many as the model
+    knows).  Null and empty
     texts are a lone end token.  Untrained models give unknown words
     probability 1.
     """
     def run(batches):
         for batch in in_slices(batches, 1):
             tokens, firsts = _tokens(batch.column(1))
-            distinct, at = np.unique(tokens, return_inverse=True)
-            numbers, counts = _open(model).look_up(distinct)
+            distinct, word = np.unique(tokens, return_inverse=True)
+            _, counts = _open(model).look_up(distinct)
             plain = _open(model).probability(counts)
-            ends = numbers[np.searchsorted(distinct, END)] if len(tokens) else 0
-            words = numbers[at]
-            before = np.concatenate([[ends], words[:-1]])[:len(words)]
-            pairs, pair = np.unique(((before + 1).astype(np.uint64) << np.uint64(32)) | at.astype(np.uint64), return_inverse=True)
-            word = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            smooth = _pair_probability(model, (pairs >> np.uint64(32)).astype(np.int64) - 1, numbers[word], plain[word])
+            at, smooth = word, plain
+            for level, runs in enumerate(_runs(model, tokens, firsts[:-1], len(model.levels)) if len(tokens) else ()):
+                shorter = np.empty(len(runs.words))
+                shorter[runs.at] = smooth[at]
+                prior = model.prior(level)
+                at, smooth = runs.at, np.where(runs.contexts >= 0, shorter * prior / (runs.seen + prior) + runs.shares, shorter)
             sums = [np.add.reduceat(x, firsts[:-1]) if len(tokens) else np.zeros(0)
-                    for x in ((counts[at] > 0).astype(np.int64), np.log10(plain)[at], np.log10(smooth)[pair])]
+                    for x in ((counts > 0).astype(np.int64)[word], np.log10(plain)[word], np.log10(smooth)[at])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(firsts)), pa.array(sums[0], pa.int64()),
                                               pa.array(sums[1]), pa.array(sums[2])], schema=_SCORES)
 

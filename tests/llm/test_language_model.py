@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rowtally.llm import language_model
 from rowtally.llm.elias_fano import EliasFano
-from rowtally.llm.language_model import PRIOR, STEPS, fit_language_model, score_texts
+from rowtally.llm.language_model import PRIORS, STEPS, fit_language_model, score_texts
 
 TRAINING = ["the cat sat on the mat", "The cat sat\ton a hat", "the cat", "", None, "é " * 50]
 TEXTS = ["the cat sat", "the dog sat on", None, "", "é é the THE"]
@@ -15,26 +16,40 @@ def tokens(text):
     return [*(text or "").lower().split(), "</end>"]
 
 
-def brute_force(text):
+def runs(text, length):
+    """Each token with up to length - 1 tokens before it; the first word of a text follows an end."""
+    all_tokens = ["</end>", *tokens(text)]
+    return [tuple(all_tokens[i - length + 1:i + 1]) if i >= length - 1 else None for i in range(1, len(all_tokens))]
+
+
+def brute_force(text, order):
     words = Counter(w for t in TRAINING for w in tokens(t))
-    pairs = Counter(p for t in TRAINING for p in zip(["</end>", *tokens(t)], tokens(t)))
-    contexts = Counter()
-    for (a, _), n in pairs.items():
-        contexts[a] += n
-    total, base, score = sum(words.values()), 0.0, 0.0
-    for a, b in zip(["</end>", *tokens(text)], tokens(text)):
-        plain = (words[b] + 0.5) / (total + 0.5 * (len(words) + 1))
-        base += math.log10(plain)
-        score += math.log10((pairs[a, b] + PRIOR * plain) / (contexts[a] + PRIOR)) if contexts[a] else math.log10(plain)
-    return len(tokens(text)), sum(w in words for w in tokens(text)), base, score
-
-
-def test_scores_equal_brute_force_within_quantisation(spark, tmp_path):
+    total = sum(words.values())
+    plain = [(words[w] + 0.5) / (total + 0.5 * (len(words) + 1)) for w in tokens(text)]
+    smooth = plain
+    for length in range(2, order + 1):
+        counts = Counter(r for t in TRAINING for r in runs(t, length) if r)
+        contexts = Counter()
+        for run, n in counts.items():
+            contexts[run[:-1]] += n
+        prior = PRIORS[min(length - 2, 1)]
+        smooth = [(counts[r] + prior * p) / (contexts[r[:-1]] + prior) if r else p
+                  for r, p in zip(runs(text, length), smooth, strict=True)]
+    return len(plain), sum(w in words for w in tokens(text)), sum(map(math.log10, plain)), sum(map(math.log10, smooth))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+@pytest.mark.parametrize("small_files", [False, True])
+def test_scores_equal_brute_force_within_quantisation(spark, tmp_path, monkeypatch, order, small_files):
+    if small_files:  # several files a level, and common contexts spread over them
+        monkeypatch.setattr(language_model, "TOKENS_PER_FILE", 10)
+        monkeypatch.setattr(language_model, "TOKENS_PER_CONTEXT", 2)
     training = spark.createDataFrame([(t,) for t in TRAINING], "text string").repartition(3)
-    model = fit_language_model(training, str(tmp_path / "model"))
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(TEXTS)], "doc_id long, text string, score double")
+    model = fit_language_model(training, str(tmp_path / "model"), order=order)
+    assert len(model.levels) == order - 1
     for row in score_texts(docs, model).collect():
-        n, known, base, score = brute_force(TEXTS[row.doc_id])
+        n, known, base, score = brute_force(TEXTS[row.doc_id], order)
         assert (row.n_tokens, row.n_known) == (n, known)
         assert row.base_score == pytest.approx(base)
         assert row.score == pytest.approx(score, abs=n / STEPS)
