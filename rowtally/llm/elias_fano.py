@@ -5,6 +5,19 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
+_EACH_BYTE = np.uint64(0x0101010101010101)
+# Where the r-th set bit of byte b lies, at 8 * b + r.
+_BIT_IN_BYTE = np.array([([i for i in range(8) if b >> i & 1] + [0] * 8)[r] for b in range(256) for r in range(8)])
+
+
+def _bit_places(bits: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where the set bit lies that has ``rank`` set bits below it, for each 64-bit word."""
+    ones = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _EACH_BYTE  # in each byte: set bits up to its end
+    high = _EACH_BYTE << np.uint64(7)
+    passed = ((rank * _EACH_BYTE | high) - ones) & high  # marks the bytes that end before the wanted bit
+    shift = np.bitwise_count(passed).astype(np.uint64) << np.uint64(3)
+    before = (ones << np.uint64(8)) >> shift & np.uint64(0xFF)
+    return shift.astype(np.int64) + _BIT_IN_BYTE[((bits >> shift & np.uint64(0xFF)) << np.uint64(3)) + rank - before]
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,16 +72,8 @@ class EliasFano:
         """The place of the set (or clear) bit that has ``rank`` such bits before it."""
         before = self.zeros if zeros else self.ones
         word = np.minimum(np.searchsorted(before, rank, side="right") - 1, len(self.high) - 1)
-        left = (rank - before[word]).astype(np.int64)
         bits = ~self.high[word] if zeros else self.high[word]
-        place = np.zeros(len(rank), dtype=np.int64)
-        for half in (32, 16, 8, 4, 2, 1):
-            below = np.bitwise_count(bits & ((_ONE << np.uint64(half)) - _ONE)).astype(np.int64)
-            on = left >= below
-            left -= np.where(on, below, 0)
-            place += np.where(on, half, 0)
-            bits = np.where(on, bits >> np.uint64(half), bits)
-        return word * 64 + place
+        return word * 64 + _bit_places(bits, (rank - before[word]).astype(np.uint64))
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """The numbers at the given places."""

@@ -98,7 +98,7 @@ def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
 
 
 def _load(folder: str, name: str) -> list[np.ndarray]:
-    data = mapped_numbers(folder, name, np.uint64)
+    data = np.asarray(mapped_numbers(folder, name, np.uint64))
     count = int(data[0])
     ends = list(accumulate(data[1:count + 1].tolist(), initial=count + 1))
     return [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -303,11 +303,12 @@ def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text", or
         raise ValueError(f"{model.words} distinct words; runs hold word numbers of 32 bits")
     parts = 1 + tokens // TOKENS_PER_FILE
     for length in range(2, order + 1 if tokens else 2):
-        runs = texts.mapInArrow(_count_runs(model, parts), "file long, contexts binary, seen binary, words binary, counts binary")
+        nothing = [F.lit(b"").alias(c) for c in ("contexts", "seen", "words", "counts")]
+        # Every file gets written, also where no run falls to it, so that a missing file is always an error.
+        runs = (texts.mapInArrow(_count_runs(model, parts), "file long, contexts binary, seen binary, words binary, counts binary")
+                .unionByName(spark.range(parts).select(F.col("id").alias("file"), *nothing)))
         largest = (runs.repartition(parts, "file").groupBy("file")
                    .applyInPandas(_write_level(model, above=length < order), "runs long").agg(F.max("runs")).first()[0])
-        if largest is None:  # no text is that long
-            break
         model = model._replace(levels=[*model.levels, Level(parts, int(largest).bit_length())])
     return model
 
