@@ -12,6 +12,7 @@ the folder's audit and control history, so the input folder is only read.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ from rowtally.operators.audit_migration import migrate_history
 from rowtally.plans.reconcile import Reconciler, ReconInputs
 from rowtally.session import new_work_dir, persist_table
 from rowtally.sources import config as config_src
+from rowtally.sources.footers import footer_session, stored_rows
 from rowtally.sources.store import ReconStore
-from rowtally.sources.tables import load_tables, read_table
+from rowtally.sources.tables import TABLE_NAMES, load_tables, read_table
 
 # Defaults of the commands.
 DEFAULT_TASK = "FLEET_CORE_DWH"
@@ -315,6 +317,14 @@ def unfiltered_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_ops.unfiltered_count(t.catalog, t.source_rows, t.replica_rows)
 
 
+def stored_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each input table holds, from file footers alone: a cheap look at what has arrived before a run."""
+    session = footer_session(spark)
+    return reduce(DataFrame.unionByName, [
+        stored_rows(session, f"{folder}/{name}.parquet").select(F.lit(name).alias("table_name"), "row_count")
+        for name in TABLE_NAMES])
+
+
 def lake_table_count(spark: SparkSession, folder: str) -> DataFrame:
     t, _, _, scopes = _cutoff_scopes(spark, folder)
     return count_ops.lake_table_count(t.replica_rows, scopes, _names(spark, folder))
