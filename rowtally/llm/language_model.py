@@ -174,7 +174,9 @@ def _find(model: Model, level: int, contexts: np.ndarray, seen: np.ndarray,
     for k in np.flatnonzero(np.diff(bounds)).tolist():
         at = asked[order[bounds[k]:bounds[k + 1]]]
         known, followers, totals, quantised = _level_file(model.folder, level, k)
-        place = known.find(contexts[at])
+        context = contexts[at]
+        first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))  # neighbours often share their context
+        place = np.repeat(known.find(context[first]), np.diff(first, append=len(context)))
         at, place = at[place >= 0], place[place >= 0]
         found = followers.find(place.astype(np.uint64) * np.uint64(model.words) + words[at].astype(np.uint64))
         at, found = at[found >= 0], found[found >= 0]
