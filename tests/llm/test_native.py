@@ -161,3 +161,18 @@ def test_nearest_codes_without_broadcast(spark, monkeypatch):
     expected = result()
     monkeypatch.setattr(hamming, "BROADCAST_ROWS", 0)
     assert result() == expected
+
+
+def test_look_ups_of_far_codes_are_not_broadcast(spark, monkeypatch):
+    """Random codes lie far apart, which takes thousands of look-ups a query; no table holds them."""
+    monkeypatch.setattr(hamming, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(hamming, "CODES_PER_FILE", 900, raising=False)
+    rows = spark.range(3000).select(F.col("id").alias("vec_id"), F.xxhash64("id").alias("code"))
+    codes = [r.code % 2**64 for r in rows.orderBy("vec_id").collect()]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2m")
+    try:
+        found = {tuple(r) for r in nearest_codes(rows, rows.where("vec_id % 20 = 0"), 4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {(q, rank, i, d) for q in range(0, 3000, 20) for rank, (d, i) in
+                     enumerate(sorted(((codes[q] ^ c).bit_count(), i) for i, c in enumerate(codes))[:4], 1)}
