@@ -11,6 +11,7 @@ repeated windows.  Their first document then decides what others lose.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ from rowtally.session import new_work_dir, persist_table
 
 # Bytes of text cut into pieces at once, and bytes whose keys (or keys whose pieces) one group compares.
 SLICE, BYTES_PER_GROUP, KEYS_PER_GROUP = 2 << 20, 48 << 20, 12_000
+# Keys or pieces that a task gathers before it deals them to groups.
+GATHERED = 1 << 19
 # Distinct pieces of one key beyond which each of its windows is a piece of its own, so that no group gathers them all.
 COMMON = 5000
 # Most windows of a piece; only periodic texts have longer runs of one key.
@@ -132,27 +135,42 @@ def _numbers(planes: list[bytes], low: int = 0) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _in_parts(part: np.ndarray, low: int = 0, **columns: np.ndarray):
-    """One row per part, which holds the part's share of each column as bytes."""
-    order = np.argsort(part, kind="stable")
-    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
-    for at in np.split(order, begins[1:]) if len(order) else []:
-        yield pa.RecordBatch.from_pydict({"part": pa.array([int(part[at[0]])], pa.int64())}
-                                         | {name: [_planes(values[at], low)] for name, values in columns.items()})
+def _in_parts(slices, low: int = 0):
+    """One row per part, which holds the part's share of each column as bytes.
+
+    ``slices`` are tables of numbers with a column ``part``.  They are gathered
+    first: with many parts, rows of single slices would hold next to nothing.
+    """
+    held, size = [], 0
+    for columns in chain(slices, [None]):
+        if columns is not None:
+            held.append(columns)
+            size += len(columns["part"])
+        if size >= GATHERED or (columns is None and size):
+            whole = {name: np.concatenate([c[name] for c in held]) for name in held[0]}
+            part = whole.pop("part")
+            order = np.argsort(part, kind="stable")
+            begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+            ends = np.append(begins[1:], len(order))
+            shares = {name: [_planes(values[a:b], low) for a, b in zip(begins, ends, strict=True)]
+                      for name, values in ((name, values[order]) for name, values in whole.items())}
+            yield pa.RecordBatch.from_pydict({"part": part[order[begins]]} | {
+                name: pa.array(share, pa.binary()) for name, share in shares.items()})
+            held, size = [], 0
 
 
 def _count_keys(length: int, parts: int):
     """The upper 47 bits of each slice's distinct keys; one bit more says whether several of its documents have the key."""
-    def run(batches):
+    def slices(batches):
         for _, _, pieces in _cut(batches, 1, length):
             order = np.lexsort((pieces.row, pieces.key))
             keys, rows = pieces.key[order], pieces.row[order]
             first = np.flatnonzero(_changes(keys))
             several = rows[first] != rows[np.append(first[1:], len(rows)) - 1] if len(first) else np.zeros(0, bool)
             keys = keys[first] >> np.uint64(17)
-            yield from _in_parts((keys % np.uint64(parts)).astype(np.int64), 2,
-                                 keys=(keys << np.uint64(17)) | (several.astype(np.uint64) << np.uint64(16)))
-    return run
+            yield {"part": (keys % np.uint64(parts)).astype(np.int64),
+                   "keys": (keys << np.uint64(17)) | (several.astype(np.uint64) << np.uint64(16))}
+    return lambda batches: _in_parts(slices(batches), 2)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -174,15 +192,16 @@ def _repeated_keys(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _key_pieces(length: int, repeated: KeyFilter, groups: int):
     """The distinct pieces of each slice's repeated keys, by hash, with their first document."""
-    def run(batches):
+    def slices(batches):
         for batch, _, pieces in _cut(batches, 1, length):
             pieces.select(passes(repeated, pieces.key))
             docs, prints = batch.column(0).to_numpy()[pieces.row], pieces.prints()
             order = np.lexsort((docs, prints, pieces.key))
             order = order[_changes(pieces.key[order], prints[order])]
             keys = pieces.key[order]
-            yield from _in_parts((keys // np.uint64(2) % np.uint64(groups)).astype(np.int64), keys=keys, prints=prints[order], docs=docs[order])
-    return run
+            yield {"part": (keys // np.uint64(2) % np.uint64(groups)).astype(np.int64), "keys": keys, "prints": prints[order],
+                   "docs": docs[order]}
+    return lambda batches: _in_parts(slices(batches))
 
 
 def _settled_keys(rows: pd.DataFrame) -> pd.DataFrame:
@@ -216,13 +235,14 @@ def _distinct_pieces(length: int, known: Known, groups: int):
             docs, prints = batch.column(0).to_numpy()[pieces.row], pieces.prints()
             order = np.lexsort((docs, prints))
             at = order[_changes(prints[order])]
-            if len(sent):
-                place = np.minimum(np.searchsorted(sent, prints[at]), len(sent) - 1)
-                at = at[(sent[place] != prints[at]) | (sent_docs[place] > docs[at])]
-            sent, sent_docs = np.concatenate([sent, prints[at]]), np.concatenate([sent_docs, docs[at]])
-            order = np.lexsort((sent_docs, sent))
-            order = order[_changes(sent[order])]
-            sent, sent_docs = sent[order], sent_docs[order]
+            place = np.searchsorted(sent, prints[at])
+            there = np.append(sent, np.uint64(0))[place] == prints[at]
+            there &= place < len(sent)
+            less = there & (np.append(sent_docs, 0)[place] > docs[at])
+            sent_docs[place[less]] = docs[at[less]]
+            new = at[~there]
+            sent, sent_docs = np.insert(sent, place[~there], prints[new]), np.insert(sent_docs, place[~there], docs[new])
+            at = at[~there | less]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array((pieces.key[at] // np.uint64(2) % np.uint64(groups)).astype(np.int64)), "print": prints[at].view(np.int64),
                 "piece": pa.array(pieces.texts(at), pa.binary()), "first_doc": docs[at]})

@@ -68,3 +68,11 @@ def test_odd_rows(spark):
     assert [r for r in result if r[0] == 2] == [(2, 200_001, b"!", [(0, 200_000)])]
     assert [r for r in result if r[0] not in (1, 2)] == brute(rows[:6], 50)
     assert found(spark, [], 50) == []
+
+
+def test_slices_are_gathered_before_they_are_dealt():
+    """Rows grow with the texts or with the groups, not with their product."""
+    slices = [{"part": np.arange(500), "keys": np.arange(500, dtype=np.uint64) + k} for k in range(40)]
+    batches = list(R._in_parts(iter(slices)))
+    assert sum(b.num_rows for b in batches) == 500
+    assert R._numbers(batches[0].column("keys")[7:8].to_pylist()).tolist() == [7 + k for k in range(40)]
