@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowtally import commands
 from rowtally.plans.series import grid_scopes
-from rowtally.streaming.changes import published_verdicts, start_change_stream
+from rowtally.streaming.changes import newest_changes, published_verdicts, start_change_stream
 from rowtally.streaming.counts import file_stream
 
 
@@ -44,3 +44,14 @@ def test_contributions_are_taken_back(spark, sf0001, tmp_path):
     land((2, 15, "U", late, own), (2, 14, "I", early, own))
     assert live() == [1, 3, 3]
     assert published_verdicts(spark, str(tmp_path / "out")).where(F.col("diff_count") != F.col("source_count") - F.col("live_count")).isEmpty()
+
+
+def test_newest_changes_without_a_call_per_row(spark):
+    """Made-up changes of 300,000 rows; one call of Python for each would take minutes."""
+    keyed = spark.range(300_000).select(F.lit("t").alias("task_name"), F.lit("r").alias("table_name"), F.col("id").alias("row_id"))
+    earlier = keyed.where("row_id % 2 = 0").withColumns({"change_seq": F.lit(5), "due": F.lit(10)})
+    arrived = keyed.withColumns({"change_seq": F.when(F.col("row_id") % 4 == 0, 4).otherwise(6), "due": F.when(F.col("row_id") % 3 != 0, 20)})
+    found = newest_changes(arrived, earlier)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.due, r.was): r["count"] for r in found.groupBy("due", "was").count().collect()} == {
+        (10, 10): 75_000, (20, 10): 50_000, (None, 10): 25_000, (20, None): 100_000, (None, None): 50_000}
