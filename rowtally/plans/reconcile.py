@@ -350,7 +350,7 @@ class Reconciler:
                            "recon_status")
 
     # -- requests ---------------------------------------------------------
-    def request_runs(self, requests: DataFrame) -> DataFrame:
+    def judged_requests(self, requests: DataFrame) -> DataFrame:
         """All requests with their run; ``reason`` says why some run nothing.
 
         Resubmissions (same task, arguments and start) share one run.  Besides
@@ -373,9 +373,13 @@ class Reconciler:
                   .when(F.col("run_id") != F.col("first_run"), "same_second"))
         return parsed.join(first, second, "left").withColumn("reason", reason).drop("valid", "known", "second", "first_run")
 
+    def request_runs(self, requests: DataFrame) -> DataFrame:
+        """The requests that run, with their run."""
+        return self.judged_requests(requests).where(F.col("reason").isNull()).drop("reason")
+
     def rejected_requests(self, requests: DataFrame) -> DataFrame:
         """Requests that run nothing, with the reason."""
-        return self.request_runs(requests).where(F.col("reason").isNotNull()).select("request_id", "task_name", "reason")
+        return self.judged_requests(requests).where(F.col("reason").isNotNull()).select("request_id", "task_name", "reason")
 
     def reconcile_requests(self, requests: DataFrame) -> DataFrame:
         """Execute every valid request as its own run; a task's runs follow each other by start time.
@@ -385,7 +389,7 @@ class Reconciler:
         Rejected requests and their reasons go to the store's report
         ``rejected-requests``.  Returns one row per request of a run and table of its task.
         """
-        judged = persist_table(self.request_runs(requests), f"{self.work_dir}/requests")
+        judged = persist_table(self.judged_requests(requests), f"{self.work_dir}/requests")
         self.store.write_report("rejected-requests", judged.where(F.col("reason").isNotNull()).select(
             "request_id", "task_name", "reason"))
         req = judged.where(F.col("reason").isNull())
