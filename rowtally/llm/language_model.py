@@ -31,12 +31,14 @@ _HASH_BITS = 62
 PRIORS = (1000.0, 20.0)
 # A quantised probability p stands for 10 ** (-p / STEPS).
 STEPS = 24.0
-# Training tokens whose runs one file of a further level holds.
-TOKENS_PER_FILE = 4_000_000
+# Training tokens whose runs one file of a further level holds; a task has them all in memory to write it.
+TOKENS_PER_FILE = 2_000_000
 # A context seen more often than this has its followers spread over several files.
 TOKENS_PER_CONTEXT = 500_000
-# Bytes of text whose repeated words and runs are added up before they are moved.
+# Bytes of text whose repeated words are added up before they are moved, and the same for runs, which repeat less often
+# and take much more memory.
 COUNTED_TEXT = 8 << 20
+COUNTED_RUNS = 3 << 20
 
 _SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
@@ -210,12 +212,19 @@ def _runs(model: Model, tokens: np.ndarray, starts: np.ndarray, levels: int) ->
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers by byte position: the upper bytes of sorted numbers hardly change and compress to little."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers by byte position, after how many bytes the largest has: the upper bytes of sorted numbers hardly change."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def _from_planes(data: bytes | pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8)
+    if not len(planes):
+        return np.zeros(0, dtype=np.uint64)
+    width = int(planes[0])
+    numbers = np.zeros(((len(planes) - 1) // width, 8), dtype=np.uint8)
+    numbers[:, :width] = planes[1:].reshape(width, -1).T
+    return numbers.view("<u8").ravel()
 
 
 def _count_words(batches):
@@ -227,7 +236,7 @@ def _count_words(batches):
 def _write_words(folder: str):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("word")
-        k, counts = int(rows["file"].iloc[0]), np.cumsum([0, *rows["n"]])
+        k, counts = int(rows["file"].iloc[0]), np.cumsum(np.append(0, rows["n"]))
         _save(folder, f"words-{k}", EliasFano.build(rows["word"].to_numpy(), 1 << _HASH_BITS).arrays()
               + EliasFano.build(counts, int(counts[-1]) + 1).arrays())
         return pd.DataFrame({"file": [k], "words": [len(rows)], "tokens": [int(counts[-1])]})
@@ -237,7 +246,7 @@ def _write_words(folder: str):
 def _count_runs(model: Model, files: int):
     """Counts of the runs that are one word longer than the model's longest, by the file that will hold them."""
     def run(batches):
-        for batch in in_slices(batches, 0, COUNTED_TEXT):
+        for batch in in_slices(batches, 0, COUNTED_RUNS):
             tokens, firsts = _tokens(batch.column(0))
             if not len(tokens):
                 continue
@@ -260,23 +269,27 @@ def _write_level(model: Model, above: bool):
     level = len(model.levels)
     universe = model.levels[-1].files << model.levels[-1].place_bits if level else model.words
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts, first, place = np.unique(np.concatenate([_from_planes(x) for x in rows["contexts"]]),
-                                           return_index=True, return_inverse=True)
-        seen = np.concatenate([_from_planes(x) for x in rows["seen"]])[first]
+    def run(rows: pa.Table) -> pa.Table:
+        def column(name: str) -> np.ndarray:
+            return np.concatenate([_from_planes(x.as_buffer()) for x in rows[name]])
+
+        contexts, place = np.unique(column("contexts"), return_inverse=True)
+        seen = np.zeros(len(contexts), dtype=np.uint64)
+        seen[place] = column("seen")
         # A context's followers lie above those of the contexts before it, which makes all of them one sorted sequence.
         words = np.uint64(model.words)
-        runs, at = np.unique(place.astype(np.uint64) * words + np.concatenate([_from_planes(x) for x in rows["words"]]),
-                             return_inverse=True)
-        counts = np.bincount(at, weights=np.concatenate([_from_planes(x) for x in rows["counts"]]))
+        runs, at = np.unique(place.astype(np.uint64) * words + column("words"), return_inverse=True)
+        del place
+        counts = np.bincount(at, weights=column("counts"))
+        del at
         share = counts / (seen[runs // words] + model.prior(level))  # the context's own part; the rest is the shorter one's
         quantised = np.clip(np.rint(-STEPS * np.log10(share)), 0, 255).astype(np.uint8)
-        totals = np.cumsum([0, *counts] if above else []).astype(np.uint64)
-        k = int(rows["file"].iloc[0])
+        totals = np.cumsum(np.append(0, counts) if above else []).astype(np.uint64)
+        k = rows["file"][0].as_py()
         _save(model.folder, f"level-{level}-{k}",
               EliasFano.build(contexts, universe).arrays() + EliasFano.build(runs, len(contexts) * model.words).arrays()
               + EliasFano.build(totals, int(counts.sum()) + 1 if above else 0).arrays() + [quantised])
-        return pd.DataFrame({"runs": [len(runs)]})
+        return pa.table({"runs": [len(runs)]})
     return run
 
 
@@ -310,7 +323,7 @@ def fit_language_model(texts: DataFrame, folder: str, text_col: str = "text", or
         runs = (texts.mapInArrow(_count_runs(model, parts), "file long, contexts binary, seen binary, words binary, counts binary")
                 .unionByName(spark.range(parts).select(F.col("id").alias("file"), *nothing)))
         largest = (runs.repartition(parts, "file").groupBy("file")
-                   .applyInPandas(_write_level(model, above=length < order), "runs long").agg(F.max("runs")).first()[0])
+                   .applyInArrow(_write_level(model, above=length < order), "runs long").agg(F.max("runs")).first()[0])
         model = model._replace(levels=[*model.levels, Level(parts, int(largest).bit_length())])
     return model
 

@@ -55,6 +55,14 @@ def test_scores_equal_brute_force_within_quantisation(spark, tmp_path, monkeypat
         assert row.score == pytest.approx(score, abs=n / STEPS)
 
 
+def test_moved_numbers_take_no_more_bytes_than_the_largest_needs():
+    for top in (0, 255, 256, 2**40 - 1, 2**64 - 1):
+        numbers = np.array([0, top // 3, top], dtype=np.uint64)
+        moved = language_model._planes(numbers)
+        assert language_model._from_planes(moved).tolist() == numbers.tolist()
+        assert len(moved) == 1 + 3 * max(1, (top.bit_length() + 7) // 8)
+
+
 def test_untrained_model(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = fit_language_model(none, str(tmp_path / "model"))
