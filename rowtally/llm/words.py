@@ -23,7 +23,7 @@ _LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed at once; bounds the memory that a very long text takes.
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 # Bytes of text whose words a task holds at once.
 SLICE_TEXT = 2 << 20
 _POWERS = np.cumprod(np.full(4096, _BASE, dtype=np.uint64))
