@@ -165,7 +165,7 @@ def scoped_rows(rows: DataFrame, scopes: DataFrame, side: Side, keys=KEYS, prune
                                audit_candidates(prune))
     time_v, key_v = F.col("_tv"), F.col("_kv")
     pred = _joined_scope_predicate(rows.sparkSession)
-    if side is REPLICA:
+    if side.name == REPLICA.name:
         pred = pred & replica_filters(rows, F.col("_kind"), F.col("_dsn"), F.col("_del"), delete_candidates(prune))
     kept = joined.where(pred)
     if with_values:
