@@ -38,15 +38,20 @@ def _union_find(batches):
     yield stars()
 
 
-def _signature(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
+def _finished(stars: DataFrame) -> bool:
+    """Whether every node has one link and none leads to a node that has a link itself."""
+    ends = (stars.select("node", F.lit(1).alias("links"), F.lit(0).alias("linked"))
+            .unionByName(stars.select(F.col("low").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("linked"))))
+    return (ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+            .where("links > 1 OR links = 1 AND linked = 1").isEmpty())
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Give each linked node the smallest node it can reach: columns ``node``, ``component``.
 
-    Each task first unites its own links (union-find); rounds of large-star and
-    small-star steps then join the trees across tasks until nothing changes.
+    Each task first unites its own links (union-find), and few links meet in few
+    tasks; rounds of large-star and small-star steps then join the trees across
+    tasks until each is a star.
     Every step is a grouped minimum and a join, so a node with very many links
     is aggregated before the shuffle and its join partition can be split.
     Nodes without a link to another node get no row.
@@ -54,11 +59,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     spark = links.sparkSession
     folder = new_work_dir(spark, "components")
     start = (links.select(F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("low"))
-             .where("node != low"))
+             .where("node != low").hint("rebalance"))
     stars = persist_table(start.mapInPandas(_union_find, "node long, low long").distinct(), f"{folder}/0")
-    seen = _signature(stars)
     step = 0
-    while seen[0]:
+    while not _finished(stars):
         step += 1
         both = stars.unionByName(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
         lowest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("least"))
@@ -70,8 +74,4 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
                                            F.struct(F.col("low").alias("node"), F.col("least").alias("low")))).alias("s"))
                  .select("s.*").where("node != low").distinct())
         stars = persist_table(small, f"{folder}/{step}")
-        now = _signature(stars)
-        if now == seen:
-            break
-        seen = now
     return stars.select("node", F.col("low").alias("component"))
