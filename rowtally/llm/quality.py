@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,6 +18,8 @@ BUCKETS = 1 << 20
 MAX_LABELLED = 24_000
 SHARDS = 8
 EPOCHS = 5
+# Bytes of text whose features are joined.
+_JOINED_TEXT = 1 << 20
 # Step size, its offset, and the two penalties of the leader.
 ALPHA, BETA, L1, L2 = 5.0, 1.0, 0.02, 0.0
 
@@ -59,10 +63,18 @@ def _logistic(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -35, 35))))
 
 
+def _examples(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every text's features, joined for many texts: thousands of small arrays would keep memory after their use."""
+    for batch in in_slices([pa.RecordBatch.from_arrays([texts], ["text"])], 0, _JOINED_TEXT):
+        words, firsts = column_words(batch.column(0))
+        places, values = zip(*(features(words[a:b]) for a, b in zip(firsts[:-1], firsts[1:], strict=True)), strict=True)
+        ends = np.cumsum([*map(len, places)])[:-1]
+        yield from zip(np.split(np.concatenate(places).astype(np.int32), ends), np.split(np.concatenate(values), ends), strict=True)
+
+
 def _fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["order", "text"])
-    words, firsts = column_words(pa.array(rows["text"], pa.string()))
-    examples = [features(words[a:b]) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+    examples = list(_examples(pa.array(rows["text"], pa.string())))
     labels, leader = rows["label"].tolist(), Leader()
     for _ in range(EPOCHS):
         for (at, values), label in zip(examples, labels, strict=True):

@@ -1,6 +1,10 @@
 import random
 
+import pyarrow as pa
+
+from rowtally.llm import quality
 from rowtally.llm.quality import fit_quality, keep_quality, score_quality
+from rowtally.llm.words import column_words
 
 
 def text(rng, good):
@@ -29,3 +33,12 @@ def test_without_labels_nothing_is_learnt(spark):
     weights = fit_quality(none, "doc_id", "text", "quality")
     assert not weights.any()
     assert score_quality(none, weights).count() == 0
+
+
+def test_features_of_many_texts_lie_in_one_array():
+    texts = ["", None, "a b a", "B", "a a a c"] * 40
+    examples = list(quality._examples(pa.array(texts)))
+    for text, (places, values) in zip(texts, examples, strict=True):
+        alone = quality.features(column_words(pa.array([text], pa.string()))[0])
+        assert (places.tolist(), values.tolist()) == (alone[0].tolist(), alone[1].tolist())
+    assert len({id(places.base) for places, _ in examples}) == 1
