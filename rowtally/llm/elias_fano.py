@@ -34,7 +34,7 @@ class EliasFano:
     """A sorted sequence of numbers below ``universe``.
 
     The low bits of each number are packed as they are.  The high bits are
-    written in unary: number i sets bit high(i) + i.  ``ones`` counts the set
+    written in unary: number i sets bit high(i) + i + 1.  ``ones`` counts the set
     bits before each word and ``zeros`` the clear ones, so that the i-th number,
     or all numbers with given high bits, are found without decoding others.
     """
@@ -51,8 +51,8 @@ class EliasFano:
     def build(cls, values: np.ndarray, universe: int) -> EliasFano:
         values = values.astype(np.uint64)
         width = max(0, (universe // max(1, len(values))).bit_length() - 1)
-        place = (values >> np.uint64(width)).astype(np.int64) + np.arange(len(values))
-        bits = np.zeros(((universe >> width) + len(values)) // 64 * 64 + 128, dtype=bool)
+        place = (values >> np.uint64(width)).astype(np.int64) + np.arange(1, len(values) + 1)
+        bits = np.zeros(((universe >> width) + len(values)) // 64 * 64 + 192, dtype=bool)
         bits[place] = True
         high = np.packbits(bits, bitorder="little").view(np.uint64)
         ones = np.zeros(len(high) + 1, dtype=np.int64)
@@ -75,28 +75,48 @@ class EliasFano:
         bits = ~self.high[word] if zeros else self.high[word]
         return word * 64 + _bit_places(bits, (rank - before[word]).astype(np.uint64))
 
+    def _alike(self, place: np.ndarray, zeros: bool) -> np.ndarray:
+        """How many set (or clear) bits follow each other from a place on; 64 if there may be more."""
+        word, shift = place >> 6, (place & 63).astype(np.uint64)
+        bits = (self.high[word] >> shift) | (self.high[word + 1] << (np.uint64(63) - shift) << _ONE)
+        if zeros:
+            bits = ~bits
+        return np.bitwise_count(bits & ~(bits + _ONE)).astype(np.int64)
+
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """The numbers at the given places."""
-        high = (self._select(at, zeros=False) - at).astype(np.uint64)
+        high = (self._select(at, zeros=False) - at - 1).astype(np.uint64)
         return (high << np.uint64(self.width)) | self._lows(at)
 
+    def steps(self, at: np.ndarray) -> np.ndarray:
+        """By how much the number after each given place is larger."""
+        place = self._select(at, zeros=False)
+        high = self._alike(place + 1, zeros=True)
+        far = np.flatnonzero(high == 64)
+        high[far] = self._select(at[far] + 1, zeros=False) - place[far] - 1
+        return (high << self.width) + self._lows(at + 1).astype(np.int64) - self._lows(at).astype(np.int64)
+
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The first place of each value, or -1 where the sequence lacks it."""
+        """The first place of each value, or -1 where the sequence lacks it; fastest for sorted values."""
+        out = np.full(len(values), -1)
         if not self.length or not len(values):
-            return np.full(len(values), -1)
+            return out
         values = values.astype(np.uint64)
         high = (values >> np.uint64(self.width)).astype(np.int64)
-        wanted = values & ((_ONE << np.uint64(self.width)) - _ONE)
-        begin = np.where(high > 0, self._select(np.maximum(high - 1, 0), zeros=True) + 1 - high, 0)
-        end = self._select(high, zeros=True) - high
-        stop = end.copy()
-        open_ = np.flatnonzero(begin < end)
-        while len(open_):  # binary search for the first low part that is not smaller
-            middle = (begin[open_] + end[open_]) // 2
-            smaller = self._lows(middle) < wanted[open_]
-            begin[open_[smaller]] = middle[smaller] + 1
-            end[open_[~smaller]] = middle[~smaller]
-            open_ = open_[begin[open_] < end[open_]]
-        there = begin < stop
-        there[there] = self._lows(begin[there]) == wanted[there]
-        return np.where(there, begin, -1)
+        place = self._select(high, zeros=True)
+        size = self._alike(place + 1, zeros=False)
+        many = np.flatnonzero(size == 64)
+        size[many] = self._select(high[many] + 1, zeros=True) - place[many] - 1
+        asked = np.flatnonzero(size)
+        begin, size = (place - high)[asked], size[asked]
+        wanted = values[asked] & ((_ONE << np.uint64(self.width)) - _ONE)
+        open_ = np.flatnonzero(size > 1)
+        while len(open_):  # binary search for the first low part that is not smaller, until one place is left
+            half = size[open_] // 2
+            smaller = self._lows(begin[open_] + half - 1) < wanted[open_]
+            begin[open_] += np.where(smaller, half, 0)
+            size[open_] = np.where(smaller, size[open_] - half, half)
+            open_ = open_[size[open_] > 1]
+        there = self._lows(begin) == wanted
+        out[asked[there]] = begin[there]
+        return out

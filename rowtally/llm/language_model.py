@@ -3,7 +3,9 @@
 The first level holds every training word (as a 64-bit hash) with its exact
 count.  Each further level holds the words that follow the entries of the level
 before it, with quantised smoothed probabilities; it names those entries by
-their numbers.  All levels are cut into files of bounded size that tasks build
+their numbers.  Such pairs of an entry and a word are stored under scrambled
+keys, as common entries have so many followers that these would lie crowded in
+a sequence ordered by entry, which makes it slow to search.  All levels are cut into files of bounded size that tasks build
 side by side in a shared folder and map into memory to score texts.
 """
 
@@ -31,6 +33,7 @@ _HASH_BITS = 62
 PRIORS = (1000.0, 20.0)
 # A quantised probability p stands for 10 ** (-p / STEPS).
 STEPS = 24.0
+_PROBABILITIES = 10.0 ** (np.arange(256) / -STEPS)
 # Training tokens whose runs one file of a further level holds; a task has them all in memory to write it.
 TOKENS_PER_FILE = 2_000_000
 # A context seen more often than this has its followers spread over several files.
@@ -69,6 +72,20 @@ class Model(NamedTuple):
     def prior(self, level: int) -> float:
         return self.priors[min(level, len(self.priors) - 1)]
 
+    def key_bits(self, level: int) -> int:
+        """How many bits tell apart all pairs of an entry of the level before and a word: 64 at most."""
+        contexts = self.levels[level - 1].files << self.levels[level - 1].place_bits if level else self.words
+        return min(64, (contexts * self.words).bit_length())
+
+
+class Found(NamedTuple):
+    """Distinct words of some texts, which of them each token is, and their numbers (-1: unknown) and training counts."""
+
+    distinct: np.ndarray
+    at: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
 
 class Runs(NamedTuple):
     """Distinct runs of words in some texts.
@@ -136,7 +153,7 @@ class Words:
             place = known.find(hashes[a:b])
             there = np.flatnonzero(place >= 0)
             numbers[a + there] = place[there] + self.model.firsts[k]
-            counts[a + there] = (totals[place[there] + 1] - totals[place[there]]).astype(np.int64)
+            counts[a + there] = totals.steps(place[there])
         return numbers, counts
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
@@ -149,9 +166,9 @@ def _words(folder: str, firsts: tuple[int, ...], tokens: int, words: int) -> Wor
 
 
 @lru_cache(maxsize=8192)
-def _level_file(folder: str, level: int, k: int) -> tuple[EliasFano, EliasFano, EliasFano, np.ndarray]:
+def _level_file(folder: str, level: int, k: int) -> tuple[EliasFano, EliasFano, np.ndarray]:
     arrays = _load(folder, f"level-{level}-{k}")
-    return _sequence(arrays[:5]), _sequence(arrays[5:10]), _sequence(arrays[10:15]), arrays[15].view(np.uint8)
+    return _sequence(arrays[:5]), _sequence(arrays[5:10]), arrays[10].view(np.uint8)
 
 
 def _open(model: Model) -> Words:
@@ -164,6 +181,23 @@ def _file_of(model: Model, contexts: np.ndarray, seen: np.ndarray, words: np.nda
     return ((mix64(contexts.astype(np.uint64)) + mix64(words.astype(np.uint64)) % parts) % np.uint64(files)).astype(np.int64)
 
 
+def _keys(model: Model, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A key for each word after its context, spread evenly; all pairs have different keys while 64 bits can tell them apart."""
+    bits = model.key_bits(level)
+    most, half = np.uint64((1 << bits) - 1), np.uint64((bits + 1) // 2)
+    keys = contexts.astype(np.uint64) * np.uint64(model.words) + words.astype(np.uint64)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        keys = keys * np.uint64(factor) & most
+        keys ^= keys >> half
+    return keys
+
+
+def _by_file(file: np.ndarray, keys: np.ndarray, files: int) -> np.ndarray:
+    """The order by file and then by key."""
+    order = np.argsort(keys)
+    return order[np.argsort(file[order].astype(np.min_scalar_type(files)), kind="stable")]
+
+
 def _find(model: Model, level: int, contexts: np.ndarray, seen: np.ndarray,
           words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number (-1: unknown), training count and share of probability of each word after its context."""
@@ -171,31 +205,33 @@ def _find(model: Model, level: int, contexts: np.ndarray, seen: np.ndarray,
     files, bits = model.levels[level]
     asked = np.flatnonzero((contexts >= 0) & (words >= 0))
     file = _file_of(model, contexts[asked], seen[asked], words[asked], files)
-    order = np.argsort(file, kind="stable")
-    bounds = np.searchsorted(file[order], np.arange(files + 1))
+    keys = _keys(model, level, contexts[asked], words[asked])
+    order = _by_file(file, keys, files)
+    asked, keys = asked[order], keys[order]
+    bounds = np.append(0, np.cumsum(np.bincount(file, minlength=files)))
     for k in np.flatnonzero(np.diff(bounds)).tolist():
-        at = asked[order[bounds[k]:bounds[k + 1]]]
-        known, followers, totals, quantised = _level_file(model.folder, level, k)
-        context = contexts[at]
-        first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))  # neighbours often share their context
-        place = np.repeat(known.find(context[first]), np.diff(first, append=len(context)))
-        at, place = at[place >= 0], place[place >= 0]
-        found = followers.find(place.astype(np.uint64) * np.uint64(model.words) + words[at].astype(np.uint64))
-        at, found = at[found >= 0], found[found >= 0]
+        known, totals, quantised = _level_file(model.folder, level, k)
+        found = known.find(keys[bounds[k]:bounds[k + 1]])
+        there = np.flatnonzero(found >= 0)
+        at, found = asked[bounds[k] + there], found[there]
         numbers[at] = (k << bits) | found
-        shares[at] = 10.0 ** (quantised[found] / -STEPS)
+        shares[at] = _PROBABILITIES[quantised[found]]
         if totals.length:
-            counts[at] = (totals[found + 1] - totals[found]).astype(np.int64)
+            counts[at] = totals.steps(found)
     return numbers, counts, shares
 
 
-def _runs(model: Model, tokens: np.ndarray, starts: np.ndarray, levels: int) -> Iterator[Runs]:
+def _find_words(model: Model, tokens: np.ndarray) -> Found:
+    distinct, at = np.unique(tokens, return_inverse=True)
+    return Found(distinct, at, *_open(model).look_up(distinct))
+
+
+def _runs(model: Model, found: Found, starts: np.ndarray, levels: int) -> Iterator[Runs]:
     """The runs of two words, of three and so on, for some number of levels: those of the model and at most one more.
 
     The first word of a text follows an end; no longer context crosses into another text.
     """
-    distinct, word = np.unique(tokens, return_inverse=True)
-    numbers, counts = _open(model).look_up(distinct)
+    distinct, word, numbers, counts = found
     known_words, at, before_text = numbers, word, int(np.searchsorted(distinct, END))
     for level in range(levels):
         before = np.roll(at, 1)
@@ -250,13 +286,13 @@ def _count_runs(model: Model, files: int):
             tokens, firsts = _tokens(batch.column(0))
             if not len(tokens):
                 continue
-            *_, runs = _runs(model, tokens, firsts[:-1], len(model.levels) + 1)
+            *_, runs = _runs(model, _find_words(model, tokens), firsts[:-1], len(model.levels) + 1)
             counts = np.bincount(runs.at, minlength=len(runs.words))
             inside = np.flatnonzero(runs.contexts >= 0)
-            columns = {"contexts": runs.contexts[inside], "seen": runs.seen[inside], "words": runs.words[inside],
-                       "counts": counts[inside]}
-            file = _file_of(model, columns["contexts"], columns["seen"], columns["words"], files)
-            order = np.argsort(file, kind="stable")
+            contexts, seen, words = runs.contexts[inside], runs.seen[inside], runs.words[inside]
+            columns = {"contexts": contexts, "seen": seen, "words": words, "counts": counts[inside]}
+            file = _file_of(model, contexts, seen, words, files)
+            order = _by_file(file, contexts, files)  # sorted contexts take less room when moved
             found, begins = np.unique(file[order], return_index=True)
             parts = np.split(order, begins[1:]) if len(found) else []
             yield pa.RecordBatch.from_pydict({"file": pa.array(found, pa.int64())} | {
@@ -267,29 +303,24 @@ def _count_runs(model: Model, files: int):
 def _write_level(model: Model, above: bool):
     """Write one file of the model's next level; with the runs' own counts if there will be a level ``above`` it."""
     level = len(model.levels)
-    universe = model.levels[-1].files << model.levels[-1].place_bits if level else model.words
 
     def run(rows: pa.Table) -> pa.Table:
         def column(name: str) -> np.ndarray:
             return np.concatenate([_from_planes(x.as_buffer()) for x in rows[name]])
 
-        contexts, place = np.unique(column("contexts"), return_inverse=True)
-        seen = np.zeros(len(contexts), dtype=np.uint64)
-        seen[place] = column("seen")
-        # A context's followers lie above those of the contexts before it, which makes all of them one sorted sequence.
-        words = np.uint64(model.words)
-        runs, at = np.unique(place.astype(np.uint64) * words + column("words"), return_inverse=True)
-        del place
+        keys, at = np.unique(_keys(model, level, column("contexts"), column("words")), return_inverse=True)
         counts = np.bincount(at, weights=column("counts"))
+        seen = np.zeros(len(keys), dtype=np.uint64)
+        seen[at] = column("seen")
         del at
-        share = counts / (seen[runs // words] + model.prior(level))  # the context's own part; the rest is the shorter one's
+        share = counts / (seen + model.prior(level))  # the context's own part; the rest is the shorter one's
         quantised = np.clip(np.rint(-STEPS * np.log10(share)), 0, 255).astype(np.uint8)
         totals = np.cumsum(np.append(0, counts) if above else []).astype(np.uint64)
         k = rows["file"][0].as_py()
         _save(model.folder, f"level-{level}-{k}",
-              EliasFano.build(contexts, universe).arrays() + EliasFano.build(runs, len(contexts) * model.words).arrays()
+              EliasFano.build(keys, 1 << model.key_bits(level)).arrays()
               + EliasFano.build(totals, int(counts.sum()) + 1 if above else 0).arrays() + [quantised])
-        return pa.table({"runs": [len(runs)]})
+        return pa.table({"runs": [len(keys)]})
     return run
 
 
@@ -341,17 +372,16 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     def run(batches):
         for batch in in_slices(batches, 1):
             tokens, firsts = _tokens(batch.column(1))
-            distinct, word = np.unique(tokens, return_inverse=True)
-            _, counts = _open(model).look_up(distinct)
-            plain = _open(model).probability(counts)
-            at, smooth = word, plain
-            for level, runs in enumerate(_runs(model, tokens, firsts[:-1], len(model.levels)) if len(tokens) else ()):
+            found = _find_words(model, tokens)
+            plain = _open(model).probability(found.counts)
+            at, smooth = found.at, plain
+            for level, runs in enumerate(_runs(model, found, firsts[:-1], len(model.levels)) if len(tokens) else ()):
                 shorter = np.empty(len(runs.words))
                 shorter[runs.at] = smooth[at]
                 prior = model.prior(level)
                 at, smooth = runs.at, np.where(runs.contexts >= 0, shorter * prior / (runs.seen + prior) + runs.shares, shorter)
             sums = [np.add.reduceat(x, firsts[:-1]) if len(tokens) else np.zeros(0)
-                    for x in ((counts > 0).astype(np.int64)[word], np.log10(plain)[word], np.log10(smooth)[at])]
+                    for x in ((found.counts > 0).astype(np.int64)[found.at], np.log10(plain)[found.at], np.log10(smooth)[at])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(firsts)), pa.array(sums[0], pa.int64()),
                                               pa.array(sums[1]), pa.array(sums[2])], schema=_SCORES)
 

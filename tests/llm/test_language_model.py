@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowtally.llm import language_model
@@ -80,3 +81,31 @@ def test_elias_fano_finds_and_returns_numbers():
         wanted = np.concatenate([values, rng.integers(0, universe, 300, dtype=np.uint64)])
         first = {int(v): i for i, v in reversed(list(enumerate(values)))}
         assert packed.find(wanted).tolist() == [first.get(int(v), -1) for v in wanted]
+
+
+def test_elias_fano_searches_crowded_numbers_and_wide_gaps():
+    values = np.sort(np.concatenate([np.arange(300), np.full(100, 7), np.arange(90_000, 90_010), [2**30]])).astype(np.uint64)
+    packed = EliasFano.build(values, 2**31)
+    assert (packed[np.arange(len(values))] == values).all()
+    assert packed.find(np.array([7, 299, 300, 90_009, 2**30, 2**30 + 1])).tolist() == [7, 399, -1, 409, 410, -1]
+    assert packed.steps(np.arange(len(values) - 1)).tolist() == np.diff(values).tolist()
+
+
+def test_keys_tell_all_pairs_apart():
+    for words in (1, 2, 37):
+        model = language_model.Model("", [0], 100, words, [])
+        contexts, last = np.divmod(np.arange(words * words), words)
+        assert len(np.unique(language_model._keys(model, 0, contexts, last))) == words * words
+
+
+def test_words_after_a_common_one_are_found_in_few_steps(spark, tmp_path, monkeypatch):
+    text = " ".join(f"a w{i}" for i in range(3000))
+    model = fit_language_model(spark.createDataFrame([(text,)], "text string"), str(tmp_path / "model"), order=2)
+    words = np.unique(language_model._tokens(pa.array([text]))[0])
+    numbers, counts = language_model._open(model).look_up(words)
+    common = np.argmax(counts)
+    reads, lows = [], EliasFano._lows
+    monkeypatch.setattr(EliasFano, "_lows", lambda self, at: reads.append(len(at)) or lows(self, at))
+    _, _, shares = language_model._find(model, 0, np.full(len(words), numbers[common]), np.full(len(words), counts[common]), numbers)
+    assert (shares > 0).sum() == 3000
+    assert len(reads) < 8
